@@ -63,13 +63,20 @@ def combine_window_partials(partials: DataFrame, cfg: MonitorConfig = DEFAULT_CO
         (F.lit(cfg.fleet_size) - F.col("online_count")).alias("offline"),
         avg.alias("avg_speed"),
         traffic_status(avg, cfg).alias("traffic_status"),
+        F.col("_n").alias("moving_pings"),
     )
 
 
+WINDOW_METRIC_COLUMNS = [
+    "window_start", "window_end", "online_count", "moving", "parking", "offline", "avg_speed", "traffic_status",
+]
+
+
 def window_metrics(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG, time_col: str = "gps_time",
                    order: tuple[str, ...] = ("gps_time", "msg_offset")) -> DataFrame:
     """Online, moving, parked, offline and average moving speed per window, in one pass."""
-    return combine_window_partials(vehicle_window_partials(pings, cfg, time_col, order), cfg)
+    return combine_window_partials(vehicle_window_partials(pings, cfg, time_col, order), cfg) \
+        .select(*WINDOW_METRIC_COLUMNS)
 
 
 def online_count_by_window(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -131,4 +131,17 @@ def read_ping_stream(spark: SparkSession, source: str, options: dict[str, str] |
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").alias("payload"),
         )
-    return spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**options).load(source)
+    return read_file_stream(spark, source, MESSAGE_SCHEMA, fmt, options)
+
+
+def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """A file stream of ``source``: a folder, or a single file read through its folder's glob filter."""
+    options = dict(options or {})
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        options.setdefault("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
+    return spark.readStream.format(fmt).schema(schema).options(**options).load(source)
