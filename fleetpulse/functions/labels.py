@@ -36,10 +36,9 @@ def status_color(status: Column) -> Column:
     return F.when(status == F.lit(MOVING), F.lit(GREEN)).otherwise(F.lit(RED))
 
 
-def route_label(route_text: Column) -> Column:
-    """Archive route number (``7``, ``7.0``) as ``7路``; anything else is unknown."""
-    number = integer_text(route_text)
-    return F.when(number.isNotNull(), F.concat(number, F.lit(ROUTE_SUFFIX))).otherwise(F.lit(UNKNOWN))
+def route_label(route_number: Column) -> Column:
+    """A parsed archive route number (7.0) as ``7路``; null (unparseable) is unknown."""
+    return F.coalesce(F.concat(integer_text(route_number), F.lit(ROUTE_SUFFIX)), F.lit(UNKNOWN))
 
 
 def station_label(station: Column) -> Column:

@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def finite_number(text: Column) -> Column:
-    """The value of ``text`` as a finite double, else null.
+def decimal_value(text: Column) -> Column:
+    """The value of plain decimal text as a double (``1e400`` overflows to infinity), else null.
 
-    NaN, infinities (including overflow such as ``1e400``) and anything that
-    is not a plain decimal number give null.
+    The pattern admits no letters besides the exponent, so NaN and infinity
+    spelled out never parse. Use :func:`finite` on the materialised result.
     """
-    value = F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value`` unless it is infinite."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def finite_number(text: Column) -> Column:
+    """The value of ``text`` as a finite double, else null (one expression, for single use)."""
+    return finite(decimal_value(text))
 
 
-def integer_text(text: Column) -> Column:
-    """Decimal text truncated toward zero to an integer, as text (``7.0`` -> ``7``)."""
-    value = finite_number(text)
-    return F.when(value.isNotNull(), value.cast("long").cast("string"))
+def integer_text(value: Column) -> Column:
+    """A finite double truncated toward zero to an integer, as text (7.0 -> ``7``)."""
+    return value.cast("long").cast("string")

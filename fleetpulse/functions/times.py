@@ -16,27 +16,26 @@ ARCHIVE_TIME_PATTERN = (
 )
 
 
-def _from_groups(text: Column, pattern: str) -> Column:
-    part = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
-    valid = text.rlike(pattern) & (part[5] < 60)
-    return F.when(
-        valid, F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    )
-
-
 def parse_ping_time(text: Column) -> Column:
-    """Local ``yyyy-MM-dd HH:mm:ss[.fff]`` as timestamp_ntz, fraction dropped; else null."""
-    return _from_groups(text, PING_TIME_PATTERN)
+    """Local ``yyyy-MM-dd HH:mm:ss[.fff]`` as timestamp_ntz, fraction dropped; else null.
+
+    The shape is checked by pattern; the cast then validates the calendar
+    (no 30 February, no second 60) without depending on the session zone.
+    """
+    return F.when(text.rlike(PING_TIME_PATTERN), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def parse_cut_time(text: Column) -> Column:
     """Text cut at the first '.' and read as local ``yyyy-MM-dd HH:mm:ss``; else null."""
-    return _from_groups(F.substring_index(text, ".", 1), EXACT_TIME_PATTERN)
+    cut = F.substring_index(text, ".", 1)
+    return F.when(cut.rlike(EXACT_TIME_PATTERN), cut.try_cast("timestamp_ntz"))
 
 
 def parse_archive_time(text: Column) -> Column:
     """Archive time ``y-M-d H:m:s`` (``-`` or ``/``), trimmed first; else null."""
-    return _from_groups(F.trim(text), ARCHIVE_TIME_PATTERN)
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(ARCHIVE_TIME_PATTERN),
+                  F.regexp_replace(trimmed, "/", "-").try_cast("timestamp_ntz"))
 
 
 def instant_to_local(instant: Column, zone: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.functions.labels import route_label, station_label
-from fleetpulse.functions.numbers import finite_number, integer_text
+from fleetpulse.functions.numbers import decimal_value, finite, integer_text
 from fleetpulse.functions.times import parse_archive_time
 
 RAW_COLUMNS = [
@@ -48,26 +48,34 @@ def read_archive_csv(spark: SparkSession, path: str, encoding: str = "GB18030")
 
 def classify_archive(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds parsed columns and ``reason`` (null when the line parses) to raw lines."""
-    vehicle = integer_text(F.col("chehao"))
-    gps = parse_archive_time(F.col("gpsshijian_"))
-    lat = finite_number(F.col("weidu"))
-    lng = finite_number(F.col("jingdu"))
-    speed = finite_number(F.col("sudu"))
+    # Stage 1 parses each text field once; stage 2 checks and derives.
+    staged = raw.select(
+        *RAW_COLUMNS,
+        decimal_value(F.col("chehao")).alias("_vehicle"),
+        parse_archive_time(F.col("gpsshijian_")).alias("_gps"),
+        decimal_value(F.col("weidu")).alias("_lat"),
+        decimal_value(F.col("jingdu")).alias("_lng"),
+        decimal_value(F.col("sudu")).alias("_speed"),
+        decimal_value(F.col("xianlu")).alias("_line"),
+    ).select(*RAW_COLUMNS, "_gps", *[finite(F.col(c)).alias(c) for c in ("_vehicle", "_lat", "_lng", "_speed", "_line")])
+    vehicle = F.col("_vehicle")
+    gps = F.col("_gps")
+    lat, lng, speed = F.col("_lat"), F.col("_lng"), F.col("_speed")
     reason = (
         F.when(vehicle.isNull(), F.lit(BAD_VEHICLE))
         .when(gps.isNull(), F.lit(BAD_TIME))
         .when(lat.isNull() | lng.isNull(), F.lit(BAD_COORDINATE))
         .when(speed.isNull(), F.lit(BAD_SPEED))
     )
-    return raw.select(
+    return staged.select(
         *RAW_COLUMNS,
         reason.alias("reason"),
-        vehicle.alias("vehicle_id"),
+        integer_text(vehicle).alias("vehicle_id"),
         gps.alias("gps_time"),
         (lat / cfg.coordinate_scale).alias("lat"),
         (lng / cfg.coordinate_scale).alias("lng"),
         speed.alias("speed"),
-        route_label(F.col("xianlu")).alias("line"),
+        route_label(F.col("_line")).alias("line"),
         station_label(F.col("zhandianmingcheng")).alias("station"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
-from fleetpulse.functions.numbers import finite_number
+from fleetpulse.functions.numbers import decimal_value, finite
 from fleetpulse.functions.times import instant_to_local, parse_ping_time, truncate_seconds
 
 MESSAGE_SCHEMA = T.StructType([
@@ -63,8 +63,17 @@ def classify_ping_messages(messages: DataFrame, cfg: MonitorConfig = DEFAULT_CON
         F.json_object_keys(text).alias("_keys"),
         F.from_json(text, PAYLOAD_SCHEMA).alias("_j"),
     )
+    # Stage 1: every text field is parsed exactly once into its own column.
+    staged = parsed.select(
+        "msg_offset", "arrival_time", "payload", "_utf8", "_keys",
+        strip_blank(F.col("_j.chehao")).alias("_vehicle"),
+        parse_ping_time(F.col("_j.gpsTime")).alias("_gps"),
+        *[decimal_value(F.col(f"_j.{k}")).alias(f"_{k}") for k in ("lat", "lng", "speed")],
+        F.col("_j.line").alias("_line"), F.col("_j.station").alias("_station"),
+    )
+    # Stage 2: reasons, replacements and flags from the parsed columns.
     keys = F.col("_keys")
-    vehicle = strip_blank(F.col("_j.chehao"))
+    vehicle = F.col("_vehicle")
     has_all = F.lit(True)
     for key in REQUIRED_KEYS:
         has_all = has_all & F.array_contains(keys, key)
@@ -74,21 +83,21 @@ def classify_ping_messages(messages: DataFrame, cfg: MonitorConfig = DEFAULT_CON
         .when(~has_all, F.lit(MISSING_KEY))
         .when(vehicle.isNull() | (vehicle == ""), F.lit(MISSING_VEHICLE))
     )
-    lat, lng, speed = (finite_number(F.col(f"_j.{k}")) for k in ("lat", "lng", "speed"))
-    gps = parse_ping_time(F.col("_j.gpsTime"))
+    numbers = staged.select(
+        "*", *[finite(F.col(f"_{k}")).alias(f"_{k}_ok") for k in ("lat", "lng", "speed")])
     arrival_local = truncate_seconds(instant_to_local(F.col("arrival_time"), cfg.local_zone))
-    return parsed.select(
+    return numbers.select(
         "msg_offset", "arrival_time", "payload",
         reason.alias("reason"),
         vehicle.alias("vehicle_id"),
-        F.coalesce(gps, arrival_local).alias("gps_time"),
-        F.coalesce(lat, F.lit(0.0)).alias("lat"),
-        F.coalesce(lng, F.lit(0.0)).alias("lng"),
-        F.coalesce(speed, F.lit(0.0)).alias("speed"),
-        F.coalesce(F.col("_j.line"), F.lit(UNKNOWN)).alias("line"),
-        F.coalesce(F.col("_j.station"), F.lit(UNKNOWN)).alias("station"),
-        gps.isNull().alias("time_replaced"),
-        (lat.isNull() | lng.isNull() | speed.isNull()).alias("number_replaced"),
+        F.coalesce(F.col("_gps"), arrival_local).alias("gps_time"),
+        F.coalesce(F.col("_lat_ok"), F.lit(0.0)).alias("lat"),
+        F.coalesce(F.col("_lng_ok"), F.lit(0.0)).alias("lng"),
+        F.coalesce(F.col("_speed_ok"), F.lit(0.0)).alias("speed"),
+        F.coalesce(F.col("_line"), F.lit(UNKNOWN)).alias("line"),
+        F.coalesce(F.col("_station"), F.lit(UNKNOWN)).alias("station"),
+        F.col("_gps").isNull().alias("time_replaced"),
+        (F.col("_lat_ok").isNull() | F.col("_lng_ok").isNull() | F.col("_speed_ok").isNull()).alias("number_replaced"),
     )
 
 

@@ -108,7 +108,9 @@ def run_windowed(spark: SparkSession, source: str, root: str, views: list[Window
 
 # --- alerts ----------------------------------------------------------------------------------
 
-FEED_ORDER = [F.desc("arrival_time"), F.desc("msg_offset")]
+def _feed_order():
+    return [F.desc("arrival_time"), F.desc("msg_offset")]
+
 STREAM_ALERT_COLUMNS = ["msg_offset", "alert_time", "alert_type", "plate", "speed", "line", "lng", "lat"]
 
 
@@ -130,10 +132,10 @@ def alert_batch_step(pings: DataFrame, batch_id: int, root: str, cfg: MonitorCon
         candidates = alerts.select(*STREAM_ALERT_COLUMNS, "arrival_time")
         if prev_v is not None:
             candidates = candidates.unionByName(spark.read.parquet(version_path(feed_path, prev_v)).drop("position"))
-        top = candidates.orderBy(*FEED_ORDER).limit(cfg.feed_size)
+        top = candidates.orderBy(*_feed_order()).limit(cfg.feed_size)
         from pyspark.sql import Window
 
-        ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*FEED_ORDER)).cast("int"))
+        ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*_feed_order())).cast("int"))
         write_version(ranked, feed_path, batch_id)
     finally:
         alerts.unpersist()
