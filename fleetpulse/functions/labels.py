@@ -50,3 +50,8 @@ def station_label(station: Column) -> Column:
 def strip_route_suffix(line: Column) -> Column:
     """Route label without its trailing suffix (``7路`` -> ``7``); other text unchanged."""
     return F.regexp_replace(line, ROUTE_SUFFIX + "$", "")
+
+
+def legacy_route_label(route_text: Column, route_number: Column) -> Column:
+    """The older cleaning: a numeric route keeps its integer text with no suffix, other text is kept."""
+    return F.coalesce(integer_text(route_number), route_text)

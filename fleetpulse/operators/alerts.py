@@ -90,6 +90,7 @@ def backfill_alerts(archive_pings: DataFrame, history: DataFrame, cfg: MonitorCo
         p = p.filter(F.col("gps_time") >= F.lit(first_date).cast("date").cast("timestamp_ntz"))
     if last_date:
         p = p.filter(F.col("gps_time") < F.date_add(F.lit(last_date).cast("date"), 1).cast("timestamp_ntz"))
+    # Both bounds are half-open on whole days, the shape that prunes date partitions.
     typed = p.select(
         F.col("vehicle_id").alias("plate"), F.col("gps_time").alias("alert_time"),
         alert_type(F.col("speed"), cfg).alias("alert_type"), "speed", "lat", "lng", "line",

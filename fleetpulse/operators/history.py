@@ -18,6 +18,7 @@ from fleetpulse.functions.labels import marker_color, strip_route_suffix
 from fleetpulse.functions.rounding import round_tenths_exact
 from fleetpulse.functions.times import epoch_micros_local
 from fleetpulse.operators.alerts import alert_type
+from fleetpulse.operators.filters import around_instant
 from fleetpulse.operators.positions import geojson_feature
 from fleetpulse.sources.board import TOP_LINES_TYPE
 
@@ -58,9 +59,7 @@ def instants_grid(spark: SparkSession, start: str, end: str, step_seconds: int =
 
 
 def _candidates_at(pings: DataFrame, at: Column, tol_seconds: int) -> DataFrame:
-    lo = F.timestamp_add("SECOND", F.lit(-tol_seconds), at)
-    hi = F.timestamp_add("SECOND", F.lit(tol_seconds), at)
-    return pings.filter((F.col("gps_time") >= lo) & (F.col("gps_time") <= hi)).withColumn("at", at)
+    return around_instant(pings, at, tol_seconds).withColumn("at", at)
 
 
 def snapshots(candidates: DataFrame) -> DataFrame:

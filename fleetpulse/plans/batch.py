@@ -18,6 +18,7 @@ from fleetpulse.operators import history as hi
 from fleetpulse.operators import positions as po
 from fleetpulse.operators import summaries as su
 from fleetpulse.operators import windows as wi
+from fleetpulse.operators.filters import time_range
 from fleetpulse.operators.ordering import sequence_by_time
 from fleetpulse.plans.tables import archive_pings, classified_messages, pings, table
 from fleetpulse.sinks.tables import fresh_dir, write_date_partitions, write_next_version
@@ -181,11 +182,7 @@ def archive_daily_partitions(spark: SparkSession, data_dir: str, cfg: MonitorCon
 def time_ordered_export(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                         cfg: MonitorConfig = CFG, target: str | None = None) -> DataFrame:
     """Archive pings between two local instants in GPS-time order, numbered, written once."""
-    p = archive_pings(spark, data_dir, cfg)
-    if start is not None:
-        p = p.filter(F.col("gps_time") >= F.lit(start).cast("timestamp_ntz"))
-    if end is not None:
-        p = p.filter(F.col("gps_time") <= F.lit(end).cast("timestamp_ntz"))
+    p = time_range(archive_pings(spark, data_dir, cfg), start, end)
     numbered = sequence_by_time(p, "gps_time", ["vehicle_id", "lat", "lng", "speed", "line", "station"])
     out = numbered.select("seq", *ar.PING_COLUMNS).orderBy("seq")
     path = target or fresh_dir(spark, "time_ordered_export")
