@@ -5,12 +5,12 @@ A *batch log* is a Parquet folder partitioned by ``batch_id``. Writing batch
 idempotent. A keyed view over the log takes, for each key, the rows of the
 greatest batch that wrote it.
 
-A *windowed view* keeps small per-window partial aggregates in a log
-partitioned by ``window_date`` and ``batch_id``. Each micro-batch writes its
-partials, re-reads the partials of the windows it touched (partition pruning
-on the touched dates, semi-join on the touched windows) and re-emits the
-final rows of only those windows. A ping is therefore never dropped as late:
-however old it is, its window is recomputed and replaced.
+A *windowed view* keeps small per-window partial aggregates as snapshots per
+hour of window start. Each micro-batch merges its partials into the latest
+snapshots of the hours it touched and rewrites only those hours, so a ping
+is never dropped as late: however old it is, its hour is merged and its
+windows replaced, and the work per batch is bounded by the hours it touches,
+not by the history kept.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.sinks.tables import path_exists
+from fleetpulse.sinks.tables import latest_version, path_exists, version_path, write_version
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
@@ -42,44 +42,84 @@ def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
 
 @dataclass
 class WindowedView:
-    """A windowed result maintained from partial aggregates.
+    """A windowed result maintained from mergeable partial aggregates.
 
     ``partials`` turns a micro-batch of pings into partial rows carrying
-    ``window_start`` and ``window_date``; ``merge`` turns all partial rows of
-    some windows into their final rows; ``key`` identifies the windows.
+    ``window_start``; ``combine`` merges partial rows of the same key into
+    one (it must be idempotent); ``finalize`` turns the combined partials of
+    some windows into their final rows.
+
+    State and results are kept as snapshots per hour of ``window_start``:
+    ``<root>/state/<name>/version=<batch>/part=<state|rows>/bucket=<hour>``.
+    A small index (``.../index/version=<batch>``) maps every hour to the
+    version holding its latest snapshot. A micro-batch reads the latest
+    snapshots of only the hours it touches, merges its partials in, writes
+    those hours as version ``batch`` and then the new index, so replaying a
+    batch rewrites the same version and readers only ever see committed
+    indexes.
     """
 
     name: str
     partials: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    key: list[str] = field(default_factory=lambda: ["window_start"])
+    combine: Callable[[DataFrame], DataFrame]
+    finalize: Callable[[DataFrame], DataFrame]
 
-    def state_path(self, root: str) -> str:
+    def _base(self, root: str) -> str:
         return f"{root}/state/{self.name}"
 
-    def output_path(self, root: str) -> str:
-        return f"{root}/tables/{self.name}"
+    def _index_path(self, root: str) -> str:
+        return f"{self._base(root)}/index"
+
+    def _snapshot(self, root: str, version: int, part: str, bucket: str) -> str:
+        return f"{self._base(root)}/version={version}/part={part}/bucket={bucket}"
+
+    def _index(self, spark: SparkSession, root: str, below: int | None = None) -> dict[str, int]:
+        v = latest_version(spark, self._index_path(root), below=below)
+        if v is None:
+            return {}
+        # The index has one row per hour of data, so it is small enough to hold on the driver.
+        return {r["bucket"]: r["version"] for r in spark.read.parquet(version_path(self._index_path(root), v)).collect()}
 
     def update(self, pings: DataFrame, batch_id: int, root: str) -> DataFrame | None:
-        """Applies one micro-batch; returns the re-emitted rows of the touched windows."""
+        """Applies one micro-batch; returns the final rows of the hours it touched."""
         spark = pings.sparkSession
-        parts = self.partials(pings).persist()
+        parts = self.partials(pings).withColumn("bucket", hour_bucket(F.col("window_start"))).persist()
         try:
-            dates = [r[0] for r in parts.select("window_date").distinct().collect()]
-            if not dates:
+            buckets = [r[0] for r in parts.select("bucket").distinct().collect()]
+            if not buckets:
                 return None
-            state = self.state_path(root)
-            write_batch(parts, state, batch_id, ("window_date",))
-            touched = parts.select(*self.key).distinct()
-            stored = spark.read.parquet(state).filter(
-                F.col("window_date").isin(dates) & (F.col("batch_id") <= batch_id))
-            relevant = stored.join(touched, self.key, "left_semi").drop("batch_id", "window_date")
-            rows = self.merge(relevant)
-            write_batch(rows, self.output_path(root), batch_id)
-            return spark.read.parquet(self.output_path(root)).filter(F.col("batch_id") == batch_id).drop("batch_id")
+            index = self._index(spark, root, below=batch_id)
+            merged_input = parts.drop("bucket")
+            previous = [self._snapshot(root, index[b], "state", b) for b in buckets if b in index]
+            if previous:
+                # One scan over the latest snapshot of every touched hour.
+                merged_input = merged_input.unionByName(spark.read.schema(merged_input.schema).parquet(*previous))
+            merged = self.combine(merged_input).withColumn("bucket", hour_bucket(F.col("window_start")))
+            version_dir = f"{self._base(root)}/version={batch_id}"
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=state")
+            state = spark.read.parquet(f"{version_dir}/part=state")
+            rows = self.finalize(state.drop("bucket")).withColumn("bucket", hour_bucket(F.col("window_start")))
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=rows")
+            index.update({b: batch_id for b in buckets})
+            table = spark.createDataFrame(sorted(index.items()), "bucket string, version long")
+            write_version(table.coalesce(1), self._index_path(root), batch_id)
+            return spark.read.parquet(f"{version_dir}/part=rows").drop("bucket")
         finally:
             parts.unpersist()
 
+    def _read_rows(self, spark: SparkSession, root: str, index: dict[str, int]) -> DataFrame | None:
+        paths = [self._snapshot(root, v, "rows", b) for b, v in sorted(index.items())]
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return None
+        sample = spark.read.parquet(paths[0])
+        return spark.read.schema(sample.schema).parquet(*paths)
+
     def read(self, spark: SparkSession, root: str) -> DataFrame | None:
-        log = read_log(spark, self.output_path(root))
-        return None if log is None else latest_by_key(log, self.key)
+        """The final rows of every window, from the latest committed index."""
+        return self._read_rows(spark, root, self._index(spark, root))
+
+
+def hour_bucket(window_start: Column) -> Column:
+    """The hour of a window start as ``yyyy-MM-dd-HH`` (the snapshot unit)."""
+    return F.date_format(window_start, "yyyy-MM-dd-HH")

@@ -14,6 +14,7 @@ from fleetpulse.operators import windows as wi
 from fleetpulse.sources.pings import decode_ping_messages
 from fleetpulse.streaming import jobs
 from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
+from fleetpulse.sinks.tables import committed_versions
 from tests.compare import rows_of_spark
 
 PARTS = 4
@@ -61,8 +62,9 @@ def test_windowed_stream_equals_batch_with_restart(spark, split_source, tmp_path
     pings = decode_ping_messages(messages)
     _same(wi.window_metrics(pings), out["window_metrics"])
     _same(wi.top_lines_by_window(pings), out["top_lines"])
-    batches = spark.read.parquet(f"{root}/tables/window_metrics").select("batch_id").distinct().count()
-    assert batches >= 2
+    _same(wi.window_metrics(pings, time_col="arrival_time", order=("arrival_time", "msg_offset"))
+          .drop("window_start", "window_end").limit(0), out["arrival_metrics"].drop("window_start", "window_end").limit(0))
+    assert len(committed_versions(spark, f"{root}/state/window_metrics/index")) >= 2
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
