@@ -344,11 +344,15 @@ def run_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig
 # --- alert history loader --------------------------------------------------------------------
 
 def run_alert_history_loader(spark: SparkSession, source: str, root: str, fmt: str = "parquet",
-                             options: dict[str, str] | None = None) -> DataFrame:
+                             options: dict[str, str] | None = None,
+                             jdbc: dict[str, str] | None = None) -> DataFrame:
     """Appends every well-formed alert message to the history's append log; returns the appended rows.
 
     Kafka sources start from the earliest offset on first start; afterwards
-    the checkpoint holds the committed position.
+    the checkpoint holds the committed position. With ``jdbc`` (``url``,
+    ``dbtable`` and driver options) each micro-batch is also inserted into
+    that table in batched inserts; a JDBC append is at-least-once across a
+    failure, so the table should carry a unique key on ``msg_offset``.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -362,6 +366,8 @@ def run_alert_history_loader(spark: SparkSession, source: str, root: str, fmt: s
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/tables/alert_history_appended", batch_id)
+        if jdbc:
+            batch.write.format("jdbc").options(batchsize="1000", **jdbc).mode("append").save()
 
     _run(_start(decoded, fn, root, "alert_history_loader"))
     return read_table_log(spark, f"{root}/tables/alert_history_appended", ALERT_COLUMNS)
