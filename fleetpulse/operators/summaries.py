@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
@@ -83,3 +83,18 @@ def data_clock(pings: DataFrame) -> DataFrame:
         F.max_by("gps_time", F.struct("arrival_time", "msg_offset")).alias("latest_gps_time"),
         F.count("*").alias("_n"),
     ).filter(F.col("_n") > 0).select("latest_gps_time")
+
+
+def vehicle_offline_gaps(pings: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
+    """Stretches of a service day in which a vehicle sent no ping for at least ``min_gap_seconds``.
+
+    Consecutive pings of one vehicle and day are paired with ``lag``; the
+    window is partitioned by vehicle *and* day, so even the busiest vehicle
+    contributes one bounded partition per day.
+    """
+    day = pings.select("vehicle_id", F.to_date("gps_time").alias("service_date"), "gps_time").distinct()
+    w = Window.partitionBy("vehicle_id", "service_date").orderBy("gps_time")
+    paired = day.withColumn("gap_start", F.lag("gps_time").over(w))
+    gap = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gps_time"))
+    return paired.filter(F.col("gap_start").isNotNull() & (gap >= min_gap_seconds)).select(
+        "vehicle_id", "service_date", "gap_start", F.col("gps_time").alias("gap_end"), gap.cast("long").alias("gap_s"))

@@ -153,6 +153,12 @@ def feed_latency_profile(spark: SparkSession, data_dir: str, cfg: MonitorConfig
     return su.feed_latency_profile(pings(spark, data_dir, cfg), cfg)
 
 
+def vehicle_offline_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 600,
+                         cfg: MonitorConfig = CFG) -> DataFrame:
+    """Per vehicle and day, the gaps of at least ten minutes between consecutive pings."""
+    return su.vehicle_offline_gaps(pings(spark, data_dir, cfg), min_gap_seconds)
+
+
 def resent_ping_report(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
     return su.resent_ping_report(classified_messages(spark, data_dir, cfg))
 

@@ -35,6 +35,7 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "line_switch_vehicles": _PINGS,
     "feed_latency_profile": _PINGS,
     "resent_ping_report": _PINGS,
+    "vehicle_offline_gaps": _PINGS,
     "speed_alerts": _BD09,
     "reproject_wgs84_to_gcj02": _BD09,
     "reproject_wgs84_to_bd09": _BD09,

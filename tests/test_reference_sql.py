@@ -25,6 +25,7 @@ JOBS = {
     "line_switch_vehicles": B.line_switch_vehicles,
     "feed_latency_profile": B.feed_latency_profile,
     "resent_ping_report": B.resent_ping_report,
+    "vehicle_offline_gaps": B.vehicle_offline_gaps,
     "speed_alerts": B.speed_alerts,
     "reproject_wgs84_to_gcj02": B.reproject_wgs84_to_gcj02_job,
     "reproject_wgs84_to_bd09": B.reproject_wgs84_to_bd09_job,
