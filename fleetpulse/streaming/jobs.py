@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.config import (
-    DEFAULT_CONFIG, KEY_AVG_SPEED, KEY_ONLINE, KEY_STATUS, KEY_TOP_LINES, MonitorConfig,
-)
+from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.operators import alerts as al
 from fleetpulse.operators import positions as po
 from fleetpulse.operators.board import speed_payload
@@ -239,21 +237,21 @@ def _indicator_rows(metrics: DataFrame | None, tops: DataFrame | None, cfg: Moni
     parts = []
     ttl = F.expr(f"INTERVAL {cfg.indicator_ttl_seconds} SECONDS")
     if metrics is not None:
-        parts.append(metrics.select(F.lit(KEY_ONLINE).alias("indicator"), "window_start",
+        parts.append(metrics.select(F.lit("online_count").alias("indicator"), "window_start",
                                     F.col("online_count").cast("string").alias("value"),
                                     (F.col("window_end") + ttl).alias("expires_at")))
-        parts.append(metrics.select(F.lit(KEY_STATUS).alias("indicator"), "window_start",
+        parts.append(metrics.select(F.lit("status_dist").alias("indicator"), "window_start",
                                     F.to_json(F.struct("moving", "parking", "offline")).alias("value"),
                                     (F.col("window_end") + ttl).alias("expires_at")))
         parts.append(metrics.filter(F.col("avg_speed").isNotNull()).select(
-            F.lit(KEY_AVG_SPEED).alias("indicator"), "window_start",
+            F.lit("avg_speed").alias("indicator"), "window_start",
             speed_payload(F.col("avg_speed"), F.col("traffic_status")).alias("value"),
             (F.col("window_end") + ttl).alias("expires_at")))
     if tops is not None:
         grouped = tops.groupBy("window_start", "window_end").agg(
             F.sort_array(F.collect_list(F.struct("rank", "line", "vehicle_count"))).alias("r"))
         parts.append(grouped.select(
-            F.lit(KEY_TOP_LINES).alias("indicator"), "window_start",
+            F.lit("top5_lines").alias("indicator"), "window_start",
             F.to_json(F.transform("r", lambda e: F.struct(e["line"].alias("line"),
                                                            e["vehicle_count"].alias("count")))).alias("value"),
             (F.col("window_end") + ttl).alias("expires_at")))

@@ -86,8 +86,7 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     _same(po.latest_positions(pings), jobs.read_positions(spark, root))
     _same(su.data_clock(pings), jobs.read_clock(spark, root))
     views = {r["indicator"] for r in jobs.read_indicator_views(spark, root).collect()}
-    assert views == {"bus:indicators:online_count", "bus:indicators:status_dist", "bus:indicators:avg_speed",
-                     "bus:indicators:top5_lines"}
+    assert views == {"online_count", "status_dist", "avg_speed", "top5_lines"}
 
 
 def test_ingest_stream_splits_every_message_once(spark, split_source, tmp_path):
