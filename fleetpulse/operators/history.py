@@ -63,11 +63,15 @@ def _candidates_at(pings: DataFrame, at: Column, tol_seconds: int) -> DataFrame:
 
 
 def snapshots(candidates: DataFrame) -> DataFrame:
-    """Per instant and vehicle, the nearest candidate (ties: earlier, slower, smaller lat, lng)."""
+    """Per instant and vehicle, the nearest candidate (ties: earlier, slower, smaller lat, lng, line).
+
+    The route text is the last tie-break only so that repeated reports that
+    differ in nothing else resolve the same way on every run.
+    """
     diff = F.abs(F.timestamp_diff("MICROSECOND", F.col("at"), F.col("gps_time")))
     nearest = candidates.groupBy("at", "vehicle_id").agg(F.min_by(
         F.struct("gps_time", "lat", "lng", "speed", "line"),
-        F.struct(diff.alias("d"), F.col("gps_time"), F.col("speed"), F.col("lat"), F.col("lng")),
+        F.struct(diff.alias("d"), F.col("gps_time"), F.col("speed"), F.col("lat"), F.col("lng"), F.col("line")),
     ).alias("p"))
     flat = nearest.select("at", "vehicle_id", "p.*")
     bd = reproject_wgs84_to_bd09(flat, "lng", "lat", "bd_lng", "bd_lat")

@@ -17,6 +17,18 @@ _PINGS = [("classified", "classified_pings"),
           ("pings", None)]
 _BD09 = _PINGS + [("bd09", "bd09")]
 _ARCHIVE = [("archive_classified", "classified_archive")]
+_ARCHIVE_PINGS = _ARCHIVE + [
+    ("archive_pings", "SELECT vehicle_id, gps_time, lat, lng, speed, line, station FROM archive_classified "
+                      "WHERE reason IS NULL"),
+    ("archive_bd09", "bd09:archive_pings"),
+]
+# Instants: 08:00 on the archive's first day; every minute of its span; the stored requests.
+_FIRST_MORNING = ("instants", "SELECT CAST(CAST(min(gps_time) AS DATE) AS TIMESTAMP) + INTERVAL 8 HOUR AS \"at\" "
+                              "FROM archive_pings")
+_SPAN = ("instants", "SELECT unnest(generate_series(date_trunc('minute', min(gps_time)), "
+                     "date_trunc('minute', max(gps_time)), INTERVAL 1 MINUTE)) AS \"at\" FROM archive_pings")
+_REQUESTS = [("playback_instants", "playback_instants"),
+             ("instants", "SELECT DISTINCT \"at\" FROM playback_instants")]
 
 NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "decode_ping_messages": _PINGS,
@@ -52,6 +64,11 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "current_indicators": [],
     "dashboard_clock": [],
     "stale_vehicle_positions": [],
+    "snapshot_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("snapshot_rows", "snapshot_rows")],
+    "alerts_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("alert_rows", "alert_rows")],
+    "snapshot_series": _ARCHIVE_PINGS + [_SPAN, ("snapshot_rows", "snapshot_rows")],
+    "playback_snapshots": _ARCHIVE_PINGS + _REQUESTS + [("snapshot_rows", "snapshot_rows")],
+    "playback_alerts": _ARCHIVE_PINGS + _REQUESTS + [("alert_rows", "alert_rows")],
 }
 
 _ACCEPTED = ("SELECT msg_offset, arrival_time, vehicle_id, gps_time, lat, lng, speed, line, station, "
@@ -66,7 +83,16 @@ def statement(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     ctes = []
     for alias, file in NEEDS[name]:
-        body = _ACCEPTED if file is None else _read(file)
+        if file is None:
+            body = _ACCEPTED
+        elif file.upper().startswith("SELECT "):
+            body = file
+        elif ":" in file:
+            # A shared step over another input: ``file:source`` reads ``source`` instead of ``pings``.
+            base, source = file.split(":", 1)
+            body = _read(base).replace("FROM pings)", f"FROM {source})")
+        else:
+            body = _read(file)
         ctes.append(f"{alias} AS (\n{body}\n)")
     body = "\n".join(line for line in _read(name).splitlines() if not line.lstrip().startswith("--")).strip()
     if not ctes:
