@@ -69,6 +69,9 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "snapshot_series": _ARCHIVE_PINGS + [_SPAN, ("snapshot_rows", "snapshot_rows")],
     "playback_snapshots": _ARCHIVE_PINGS + _REQUESTS + [("snapshot_rows", "snapshot_rows")],
     "playback_alerts": _ARCHIVE_PINGS + _REQUESTS + [("alert_rows", "alert_rows")],
+    "indicators_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("legacy_indicator_rows", "legacy_indicator_rows")],
+    "indicator_series": _ARCHIVE_PINGS + [_SPAN, ("legacy_indicator_rows", "legacy_indicator_rows")],
+    "playback_indicators": _ARCHIVE_PINGS + _REQUESTS + [("legacy_indicator_rows", "legacy_indicator_rows")],
 }
 
 _ACCEPTED = ("SELECT msg_offset, arrival_time, vehicle_id, gps_time, lat, lng, speed, line, station, "

@@ -37,3 +37,24 @@ def test_sequence_by_time_is_a_global_order(spark):
     times = [r["gps_time"] for r in out]
     assert times == sorted(times)
     assert sorted((r["vehicle_id"], r["gps_time"]) for r in out) == sorted(rows)
+
+
+def test_exact_mean_rounding_matches_fractions(spark):
+    from fractions import Fraction
+
+    from fleetpulse.functions.rounding import mean_tenths_half_even, speed_units
+
+    rnd = random.Random(11)
+    groups = []
+    for g in range(400):
+        n = rnd.randint(1, 12)
+        groups += [(g, rnd.randint(1, 1200) / 10) for _ in range(n)]
+    groups += [(1000, 30.0), (1000, 30.1), (1001, 22.4), (1001, 22.5), (1002, 22.3), (1002, 22.5)]
+    df = spark.createDataFrame(groups, "g long, speed double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(
+        mean_tenths_half_even(F.sum(speed_units(F.col("speed"))), F.count("*")).alias("m")).collect()}
+    for g in got:
+        speeds = [Fraction(str(s)) for k, s in groups if k == g]
+        mean = sum(speeds) / len(speeds)
+        assert got[g] == float(round(mean, 1)), g
+    assert got[1000] == 30.0 and got[1001] == 22.4 and got[1002] == 22.4
