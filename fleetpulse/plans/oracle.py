@@ -30,6 +30,9 @@ _SPAN = ("instants", "SELECT unnest(generate_series(date_trunc('minute', min(gps
 _REQUESTS = [("playback_instants", "playback_instants"),
              ("instants", "SELECT DISTINCT \"at\" FROM playback_instants")]
 
+_ALERTS = [("decoded_alerts", "decoded_alerts")]
+_BOARD = [("decoded_board", "decoded_board")]
+
 NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "decode_ping_messages": _PINGS,
     "ping_message_rejects": _PINGS,
@@ -69,6 +72,14 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "snapshot_series": _ARCHIVE_PINGS + [_SPAN, ("snapshot_rows", "snapshot_rows")],
     "playback_snapshots": _ARCHIVE_PINGS + _REQUESTS + [("snapshot_rows", "snapshot_rows")],
     "playback_alerts": _ARCHIVE_PINGS + _REQUESTS + [("alert_rows", "alert_rows")],
+    "upsert_positions": _BD09,
+    "alert_history_merge": _ALERTS,
+    "update_alert_feed": _ALERTS,
+    "backfill_alerts_from_archive": _ARCHIVE_PINGS,
+    "time_ordered_export": _ARCHIVE_PINGS,
+    "archive_window_metrics": _ARCHIVE_PINGS,
+    "decode_board_payloads": _BOARD,
+    "dashboard_indicators": _BOARD,
     "indicators_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "indicator_series": _ARCHIVE_PINGS + [_SPAN, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "playback_indicators": _ARCHIVE_PINGS + _REQUESTS + [("legacy_indicator_rows", "legacy_indicator_rows")],
