@@ -80,11 +80,31 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "archive_window_metrics": _ARCHIVE_PINGS,
     "decode_board_payloads": _BOARD,
     "dashboard_indicators": _BOARD,
+    "status_shares": _PINGS,
+    "geojson_features_by_line": [],
+    "dashboard_vehicle_map": [],
+    "arrival_time_metrics": _PINGS,
+    "stream_alert_feed": _BD09,
     "indicators_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "indicator_series": _ARCHIVE_PINGS + [_SPAN, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "playback_indicators": _ARCHIVE_PINGS + _REQUESTS + [("legacy_indicator_rows", "legacy_indicator_rows")],
 }
 
+# Streams and batch jobs with the same final result share one statement.
+SAME_AS = {
+    "ping_ingest_stream": "decode_ping_messages",
+    "stream_online_count": "online_count_by_window",
+    "stream_average_speed": "average_speed_by_window",
+    "stream_status_distribution": "status_distribution_by_window",
+    "stream_window_metrics": "window_metrics",
+    "stream_top_lines": "top_lines_by_window",
+    "stream_speed_alerts": "speed_alerts",
+    "stream_latest_positions": "latest_positions",
+    "stream_data_clock": "data_clock",
+    "alert_history_loader": "decode_alert_messages",
+    "stream_arrival_time_metrics": "arrival_time_metrics",
+}
+
 _ACCEPTED = ("SELECT msg_offset, arrival_time, vehicle_id, gps_time, lat, lng, speed, line, station, "
              "time_replaced, number_replaced FROM classified WHERE reason IS NULL")
 
@@ -95,6 +115,7 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
+    name = SAME_AS.get(name, name)
     ctes = []
     for alias, file in NEEDS[name]:
         if file is None:
@@ -117,4 +138,10 @@ def statement(name: str) -> str:
 
 
 def reference_sql() -> dict[str, str]:
-    return {name: statement(name) for name in NEEDS}
+    """Statements keyed by query name (helper statements that are not queries are left out)."""
+    names = [n for n in NEEDS if n not in HELPERS] + list(SAME_AS)
+    return {name: statement(name) for name in names}
+
+
+# Statements that only exist to be shared under another name.
+HELPERS = {"arrival_time_metrics"}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from fleetpulse.plans import batch as B
-from fleetpulse.plans.oracle import NEEDS, statement
+from fleetpulse.plans import streams as S
+from fleetpulse.plans.oracle import HELPERS, NEEDS, SAME_AS, statement
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -55,14 +56,34 @@ JOBS = {
     "archive_window_metrics": B.archive_window_metrics,
     "decode_board_payloads": B.decode_board_payloads,
     "dashboard_indicators": B.dashboard_indicators,
+    "status_shares": B.status_shares,
+    "geojson_features_by_line": B.geojson_features_by_line,
+    "dashboard_vehicle_map": B.dashboard_vehicle_map,
+    "stream_alert_feed": S.stream_alert_feed,
     "indicators_at_instant": B.indicators_at_instant,
     "indicator_series": B.indicator_series,
     "playback_indicators": B.playback_indicators,
 }
 
 
+STREAMS = {
+    "ping_ingest_stream": S.ping_ingest_stream,
+    "stream_online_count": S.stream_online_count,
+    "stream_average_speed": S.stream_average_speed,
+    "stream_status_distribution": S.stream_status_distribution,
+    "stream_window_metrics": S.stream_window_metrics,
+    "stream_top_lines": S.stream_top_lines,
+    "stream_speed_alerts": S.stream_speed_alerts,
+    "stream_latest_positions": S.stream_latest_positions,
+    "stream_data_clock": S.stream_data_clock,
+    "alert_history_loader": S.alert_history_loader,
+    "stream_arrival_time_metrics": S.stream_arrival_time_metrics,
+}
+JOBS.update(STREAMS)
+
+
 def test_every_reference_statement_has_a_job():
-    assert set(NEEDS) == set(JOBS)
+    assert (set(NEEDS) - HELPERS) | set(SAME_AS) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
