@@ -81,6 +81,8 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "decode_board_payloads": _BOARD,
     "dashboard_indicators": _BOARD,
     "status_shares": _PINGS,
+    "archive_daily_partitions": _ARCHIVE_PINGS,
+    "playback_feature_collections": _ARCHIVE_PINGS + _REQUESTS + [("snapshot_rows", "snapshot_rows")],
     "geojson_features_by_line": [],
     "dashboard_vehicle_map": [],
     "arrival_time_metrics": _PINGS,
