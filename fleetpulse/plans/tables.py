@@ -9,8 +9,27 @@ from fleetpulse.sources.archive import normalize_gps_archive
 from fleetpulse.sources.pings import classify_ping_messages, decode_ping_messages
 
 
+# Raw tables whose rows are parsed (JSON payloads, CSV text) before anything else happens.
+PARSED_TABLES = frozenset({"ping_messages", "alert_messages", "gps_archive"})
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if name in PARSED_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when the files split into fewer tasks than that.
+
+    Parquet splits by row group, so a small table can arrive in one or two
+    tasks while parsing its rows is the expensive step. Large inputs already
+    split into at least as many tasks as there are cores and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def pings(spark: SparkSession, base: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:

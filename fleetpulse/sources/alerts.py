@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from fleetpulse.functions.numbers import finite_number
 from fleetpulse.functions.times import parse_cut_time
+from fleetpulse.sources.staging import parse_once
 
 ALERT_MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -32,16 +33,17 @@ def decode_alert_messages(messages: DataFrame, keep_arrival: bool = False) -> Da
     become 0.0.
     """
     text = F.col("payload").cast("string")
-    parsed = messages.select(
-        "msg_offset", "arrival_time",
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.json_object_keys(text).alias("_keys"),
-        F.from_json(text, ALERT_PAYLOAD_SCHEMA).alias("_j"),
-    )
+    parsed = parse_once(messages, ["msg_offset", "arrival_time"], {
+        "_utf8": F.is_valid_utf8(text),
+        "_keys": F.json_object_keys(text),
+        "_j": F.from_json(text, ALERT_PAYLOAD_SCHEMA),
+    })
     has_all = F.col("_keys").isNotNull()
     for key in ALERT_KEYS:
         has_all = has_all & F.array_contains(F.col("_keys"), key)
-    alert_time = parse_cut_time(F.col("_j.time"))
+    parsed = parse_once(parsed, ["msg_offset", "arrival_time", "_utf8", "_keys", "_j"],
+                        {"_time": parse_cut_time(F.col("_j.time"))})
+    alert_time = F.col("_time")
 
     def text_field(name: str):
         return F.coalesce(F.col(f"_j.{name}"), F.lit("null"))

@@ -14,6 +14,7 @@ from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.functions.labels import route_label, station_label
 from fleetpulse.functions.numbers import decimal_value, finite, integer_text
 from fleetpulse.functions.times import parse_archive_time
+from fleetpulse.sources.staging import parse_once
 
 RAW_COLUMNS = [
     "chehao", "gpsshijian_", "weidu", "jingdu", "sudu", "xianlu", "zhandianmingcheng", "jiashiyuan",
@@ -49,15 +50,14 @@ def read_archive_csv(spark: SparkSession, path: str, encoding: str = "GB18030")
 def classify_archive(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds parsed columns and ``reason`` (null when the line parses) to raw lines."""
     # Stage 1 parses each text field once; stage 2 checks and derives.
-    staged = raw.select(
-        *RAW_COLUMNS,
-        decimal_value(F.col("chehao")).alias("_vehicle"),
-        parse_archive_time(F.col("gpsshijian_")).alias("_gps"),
-        decimal_value(F.col("weidu")).alias("_lat"),
-        decimal_value(F.col("jingdu")).alias("_lng"),
-        decimal_value(F.col("sudu")).alias("_speed"),
-        decimal_value(F.col("xianlu")).alias("_line"),
-    ).select(*RAW_COLUMNS, "_gps", *[finite(F.col(c)).alias(c) for c in ("_vehicle", "_lat", "_lng", "_speed", "_line")])
+    staged = parse_once(raw.select(*RAW_COLUMNS), RAW_COLUMNS, {
+        "_vehicle": decimal_value(F.col("chehao")),
+        "_gps": parse_archive_time(F.col("gpsshijian_")),
+        "_lat": decimal_value(F.col("weidu")),
+        "_lng": decimal_value(F.col("jingdu")),
+        "_speed": decimal_value(F.col("sudu")),
+        "_line": decimal_value(F.col("xianlu")),
+    }).select(*RAW_COLUMNS, "_gps", *[finite(F.col(c)).alias(c) for c in ("_vehicle", "_lat", "_lng", "_speed", "_line")])
     vehicle = F.col("_vehicle")
     gps = F.col("_gps")
     lat, lng, speed = F.col("_lat"), F.col("_lng"), F.col("_speed")

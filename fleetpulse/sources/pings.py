@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
 from fleetpulse.functions.numbers import decimal_value, finite
 from fleetpulse.functions.times import instant_to_local, parse_ping_time, truncate_seconds
+from fleetpulse.sources.staging import parse_once
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -57,20 +58,19 @@ def classify_ping_messages(messages: DataFrame, cfg: MonitorConfig = DEFAULT_CON
     one scan feeds :func:`decode_ping_messages` and :func:`ping_message_rejects`.
     """
     text = F.col("payload").cast("string")
-    parsed = messages.select(
-        "msg_offset", "arrival_time", "payload",
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.json_object_keys(text).alias("_keys"),
-        F.from_json(text, PAYLOAD_SCHEMA).alias("_j"),
-    )
+    parsed = parse_once(messages, ["msg_offset", "arrival_time", "payload"], {
+        "_utf8": F.is_valid_utf8(text),
+        "_keys": F.json_object_keys(text),
+        "_j": F.from_json(text, PAYLOAD_SCHEMA),
+    })
     # Stage 1: every text field is parsed exactly once into its own column.
-    staged = parsed.select(
-        "msg_offset", "arrival_time", "payload", "_utf8", "_keys",
-        strip_blank(F.col("_j.chehao")).alias("_vehicle"),
-        parse_ping_time(F.col("_j.gpsTime")).alias("_gps"),
-        *[decimal_value(F.col(f"_j.{k}")).alias(f"_{k}") for k in ("lat", "lng", "speed")],
-        F.col("_j.line").alias("_line"), F.col("_j.station").alias("_station"),
-    )
+    staged = parse_once(parsed, ["msg_offset", "arrival_time", "payload", "_utf8", "_keys"], {
+        "_vehicle": strip_blank(F.col("_j.chehao")),
+        "_gps": parse_ping_time(F.col("_j.gpsTime")),
+        **{f"_{k}": decimal_value(F.col(f"_j.{k}")) for k in ("lat", "lng", "speed")},
+        "_line": F.col("_j.line"),
+        "_station": F.col("_j.station"),
+    })
     # Stage 2: reasons, replacements and flags from the parsed columns.
     keys = F.col("_keys")
     vehicle = F.col("_vehicle")
