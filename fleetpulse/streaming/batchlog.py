@@ -89,17 +89,25 @@ class WindowedView:
             if not buckets:
                 return None
             index = self._index(spark, root, below=batch_id)
-            merged_input = parts.drop("bucket")
+            batch_parts = parts.drop("bucket")
             previous = [self._snapshot(root, index[b], "state", b) for b in buckets if b in index]
             if previous:
-                # One scan over the latest snapshot of every touched hour.
-                merged_input = merged_input.unionByName(spark.read.schema(merged_input.schema).parquet(*previous))
-            merged = self.combine(merged_input).withColumn("bucket", hour_bucket(F.col("window_start")))
-            version_dir = f"{self._base(root)}/version={batch_id}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=state")
-            state = spark.read.parquet(f"{version_dir}/part=state")
-            rows = self.finalize(state.drop("bucket")).withColumn("bucket", hour_bucket(F.col("window_start")))
-            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=rows")
+                # One scan over the latest snapshot of every touched hour, merged with the batch.
+                stored = spark.read.schema(batch_parts.schema).parquet(*previous)
+                merged = self.combine(batch_parts.unionByName(stored))
+            else:
+                merged = batch_parts  # partials of one batch are already one row per key
+            # Clustering by hour before the partitioned write gives one file per hour and
+            # version; an hour holds one fleet-hour of partials, so no task gets more.
+            merged = merged.withColumn("bucket", hour_bucket(F.col("window_start"))).repartition("bucket").persist()
+            try:
+                version_dir = f"{self._base(root)}/version={batch_id}"
+                merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=state")
+                rows = self.finalize(merged.drop("bucket")) \
+                    .withColumn("bucket", hour_bucket(F.col("window_start"))).repartition("bucket")
+                rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=rows")
+            finally:
+                merged.unpersist()
             index.update({b: batch_id for b in buckets})
             table = spark.createDataFrame(sorted(index.items()), "bucket string, version long")
             write_version(table.coalesce(1), self._index_path(root), batch_id)

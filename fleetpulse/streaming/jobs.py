@@ -49,19 +49,31 @@ def _run(query: StreamingQuery) -> None:
 
 def ping_stream(spark: SparkSession, source: str, cfg: MonitorConfig = DEFAULT_CONFIG, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> DataFrame:
-    """The ping topic as classified messages (decoded columns plus ``reason``)."""
-    return classify_ping_messages(read_ping_stream(spark, source, options, fmt), cfg)
+    """The ping topic as raw messages with the message schema; batch functions classify them."""
+    return read_ping_stream(spark, source, options, fmt)
+
+
+def classified(batch: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A micro-batch of raw messages, spread over the cores and classified once."""
+    return classify_ping_messages(_spread(batch), cfg)
 
 
 def _accepted(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*PING_COLUMNS)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch spread over all cores when its files split into fewer tasks."""
+    from fleetpulse.plans.tables import spread_small_scan
+
+    return spread_small_scan(batch)
+
+
 # --- ingest ----------------------------------------------------------------------------------
 
-def ingest_batch(root: str) -> BatchFn:
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+def ingest_batch(root: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> BatchFn:
+    def fn(raw: DataFrame, batch_id: int) -> None:
+        batch = classified(raw, cfg).persist()
         try:
             write_batch(batch.filter(F.col("reason").isNull()).select(*PING_COLUMNS), f"{root}/tables/pings", batch_id)
             write_batch(batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
@@ -74,7 +86,7 @@ def ingest_batch(root: str) -> BatchFn:
 def run_ping_ingest(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
                     **kw) -> DataFrame:
     """Decodes the ping topic into a ping table and a quarantine table; returns the ping table."""
-    _run(_start(ping_stream(spark, source, cfg, **kw), ingest_batch(root), root, "ping_ingest"))
+    _run(_start(ping_stream(spark, source, cfg, **kw), ingest_batch(root, cfg), root, "ping_ingest"))
     return read_table_log(spark, f"{root}/tables/pings", PING_COLUMNS)
 
 
@@ -85,9 +97,10 @@ def read_table_log(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 # --- windowed indicators ---------------------------------------------------------------------
 
-def windows_batch(views: list[WindowedView], root: str, after: Callable | None = None) -> BatchFn:
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        pings = _accepted(batch).persist()
+def windows_batch(views: list[WindowedView], root: str, after: Callable | None = None,
+                  cfg: MonitorConfig = DEFAULT_CONFIG) -> BatchFn:
+    def fn(raw: DataFrame, batch_id: int) -> None:
+        pings = _accepted(classified(raw, cfg)).persist()
         try:
             emitted = {v.name: v.update(pings, batch_id, root) for v in views}
             if after is not None:
@@ -100,7 +113,7 @@ def windows_batch(views: list[WindowedView], root: str, after: Callable | None =
 def run_windowed(spark: SparkSession, source: str, root: str, views: list[WindowedView],
                  cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> dict[str, DataFrame | None]:
     """Maintains the given windowed views over the ping topic; returns each final view."""
-    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root), root, "windows"))
+    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, cfg=cfg), root, "windows"))
     return {v.name: v.read(spark, root) for v in views}
 
 
@@ -142,8 +155,8 @@ def alert_batch_step(pings: DataFrame, batch_id: int, root: str, cfg: MonitorCon
 def run_speed_alerts(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
                      **kw) -> DataFrame:
     """Raises alerts from the ping stream, publishes them and keeps the feed; returns all alerts."""
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        pings = _accepted(batch).persist()
+    def fn(raw: DataFrame, batch_id: int) -> None:
+        pings = _accepted(classified(raw, cfg)).persist()
         try:
             alert_batch_step(pings, batch_id, root, cfg)
         finally:
@@ -214,7 +227,7 @@ def read_clock(spark: SparkSession, root: str) -> DataFrame | None:
 
 def run_positions(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
     def fn(batch: DataFrame, batch_id: int) -> None:
-        position_batch_step(_accepted(batch), batch_id, root)
+        position_batch_step(_accepted(classified(batch, cfg)), batch_id, root)
 
     _run(_start(ping_stream(spark, source, cfg, **kw), fn, root, "positions"))
     return read_positions(spark, root)
@@ -222,7 +235,7 @@ def run_positions(spark: SparkSession, source: str, root: str, cfg: MonitorConfi
 
 def run_clock(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
     def fn(batch: DataFrame, batch_id: int) -> None:
-        clock_batch_step(_accepted(batch), batch_id, root)
+        clock_batch_step(_accepted(classified(batch, cfg)), batch_id, root)
 
     _run(_start(ping_stream(spark, source, cfg, **kw), fn, root, "clock"))
     return read_clock(spark, root)
@@ -297,7 +310,8 @@ def run_indicator_views(spark: SparkSession, source: str, root: str, cfg: Monito
     def after(pings, batch_id, emitted):
         views_batch_step(emitted, batch_id, root, cfg)
 
-    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, after), root, "indicator_views"))
+    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, after, cfg), root,
+                "indicator_views"))
     return read_indicator_views(spark, root)
 
 
@@ -307,8 +321,8 @@ def monitor_batch(root: str, cfg: MonitorConfig) -> BatchFn:
     """One micro-batch of the monitor: every product from one read of the source."""
     views = [window_metrics_view(cfg), top_lines_view(cfg)]
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def fn(raw: DataFrame, batch_id: int) -> None:
+        batch = classified(raw, cfg).persist()
         try:
             write_batch(batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
                         f"{root}/tables/quarantine", batch_id)

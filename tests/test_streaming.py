@@ -70,9 +70,7 @@ def test_windowed_stream_equals_batch_with_restart(spark, split_source, tmp_path
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     root = str(tmp_path / "r")
     messages = spark.read.parquet(os.path.join(small_dir, "ping_messages.parquet"))
-    from fleetpulse.sources.pings import classify_ping_messages
-
-    batch = classify_ping_messages(messages)
+    batch = messages
     fn = jobs.monitor_batch(root, jobs.DEFAULT_CONFIG)
     fn(batch, 0)
     first = {p: jobs.read_table_log(spark, f"{root}/tables/{p}", ["msg_offset"]).count()
