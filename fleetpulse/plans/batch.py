@@ -197,14 +197,19 @@ def time_ordered_export(spark: SparkSession, data_dir: str, start: str | None =
 
 
 def archive_replay_publish(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                           cfg: MonitorConfig = CFG, target: str | None = None) -> DataFrame:
-    """Archive pings as ping-topic messages in GPS-time order, written to a folder."""
+                           cfg: MonitorConfig = CFG, target: str | None = None,
+                           kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Archive pings as ping-topic messages in GPS-time order, to a folder or a Kafka topic.
+
+    Lines that do not parse are left to the archive quarantine instead of stopping the job.
+    """
     from fleetpulse.sinks.topics import encode_ping_messages, publish_messages
 
     path = target or fresh_dir(spark, "replay")
     exported = time_ordered_export(spark, data_dir, start, end, cfg, target=f"{path}/export")
     messages = encode_ping_messages(exported)
-    publish_messages(messages.select(F.col("vehicle_id").alias("key"), "value", "seq"), f"{path}/messages")
+    publish_messages(messages.select(F.col("vehicle_id").alias("key"), "value", "seq", "gps_time"),
+                     f"{path}/messages", kafka_options)
     return messages.select("seq", "vehicle_id", "gps_time", "value").orderBy("seq")
 
 

@@ -33,7 +33,13 @@ def publish_messages(messages: DataFrame, target: str, kafka_options: dict[str,
     written as one ordered Parquet data set, replacing an earlier attempt.
     """
     if kafka_options:
-        messages.select(F.col("key").cast("string"), F.col("value").cast("string")) \
+        # Messages of one key and day are written by one task in ``seq`` order, so each
+        # vehicle's pings of a day reach its topic partition in order, and no task holds
+        # more than one vehicle-day, however busy the vehicle.
+        ordered = messages
+        if "seq" in messages.columns and "gps_time" in messages.columns:
+            ordered = messages.repartition("key", F.to_date("gps_time")).sortWithinPartitions("seq")
+        ordered.select(F.col("key").cast("string"), F.col("value").cast("string")) \
             .write.format("kafka").options(**kafka_options).save()
         return
     messages.write.mode("overwrite").parquet(target)

@@ -1,4 +1,7 @@
-"""Board defaults and expiry, key/value delivery, versioned tables."""
+"""Board defaults and expiry, key/value delivery, versioned tables.
+
+The key/value writes and stored positions here are made up for the test.
+"""
 
 from __future__ import annotations
 
