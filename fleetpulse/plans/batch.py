@@ -48,54 +48,67 @@ def ping_message_rejects(spark: SparkSession, data_dir: str, cfg: MonitorConfig
 # --- windowed indicators --------------------------------------------------------------------
 
 def online_count_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Distinct vehicles reporting in each one-minute GPS-time window."""
     return wi.online_count_by_window(pings(spark, data_dir, cfg), cfg)
 
 
 def average_speed_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Mean speed of moving pings per one-minute window, with its congestion label."""
     return wi.average_speed_by_window(pings(spark, data_dir, cfg), cfg)
 
 
 def last_status_per_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Each vehicle's status in each one-minute window, from its last ping there."""
     return wi.last_status_per_window(pings(spark, data_dir, cfg), cfg)
 
 
 def status_distribution_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Moving, parked and offline vehicles per one-minute window against the fleet size."""
     return wi.status_distribution_by_window(pings(spark, data_dir, cfg), cfg)
 
 
 def status_shares(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Each window's status counts as a total and percentages, as the dashboard ring shows them."""
     return wi.status_shares(wi.status_distribution_by_window(pings(spark, data_dir, cfg), cfg))
 
 
 def window_metrics(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Online, moving, parked, offline and average speed with label per one-minute window, in one pass."""
     return wi.window_metrics(pings(spark, data_dir, cfg), cfg)
 
 
 def line_vehicle_counts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Distinct vehicles per route in six-minute windows sliding every two minutes."""
     return wi.line_vehicle_counts(pings(spark, data_dir, cfg), cfg)
 
 
 def top_lines_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """The five routes with the most vehicles in each sliding window, unknown route excluded."""
     return wi.top_lines_by_window(pings(spark, data_dir, cfg), cfg)
 
 
 def approx_online_count_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """HyperLogLog estimate of vehicles online per window, for fleets too large to count exactly."""
     return wi.approx_online_count_by_window(pings(spark, data_dir, cfg), cfg)
 
 
 def approx_line_vehicle_counts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """HyperLogLog estimate of vehicles per route and sliding window, from mergeable sketches."""
     return wi.approx_line_vehicle_counts(pings(spark, data_dir, cfg), cfg)
 
 
 def congestion_minutes_by_day(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Per service day, how many one-minute windows were free-flowing, slow or congested."""
     return wi.congestion_minutes_by_day(wi.average_speed_by_window(pings(spark, data_dir, cfg), cfg))
 
 
 def data_clock(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """The GPS time of the ping that arrived last (a late ping sets the clock back)."""
     return su.data_clock(pings(spark, data_dir, cfg))
 
 
 def encode_indicator_payloads(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Window results rendered as the key/value texts the live dashboard reads."""
     p = pings(spark, data_dir, cfg)
     return bo.encode_indicator_payloads(wi.window_metrics(p, cfg), wi.top_lines_by_window(p, cfg))
 
@@ -103,27 +116,33 @@ def encode_indicator_payloads(spark: SparkSession, data_dir: str, cfg: MonitorCo
 # --- positions, reprojection and alerts from the ping topic ----------------------------------
 
 def reproject_wgs84_to_gcj02_job(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every ping's WGS-84 position shifted to GCJ-02."""
     return reproject_wgs84_to_gcj02(pings(spark, data_dir, cfg)).select("msg_offset", "gcj_lng", "gcj_lat")
 
 
 def reproject_gcj02_to_bd09_job(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """GCJ-02 positions of every ping with the BD-09 polar offset applied."""
     gcj = reproject_wgs84_to_gcj02(pings(spark, data_dir, cfg))
     return reproject_gcj02_to_bd09(gcj).select("msg_offset", "bd_lng", "bd_lat")
 
 
 def reproject_wgs84_to_bd09_job(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every ping's position in the BD-09 coordinates the map and alerts use."""
     return reproject_wgs84_to_bd09(pings(spark, data_dir, cfg)).select("msg_offset", "bd_lng", "bd_lat")
 
 
 def speed_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """One over-speed or low-speed alert per qualifying ping, with its BD-09 position."""
     return al.speed_alerts(pings(spark, data_dir, cfg), cfg)
 
 
 def vehicle_positions_bd09(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every ping as a BD-09 map position with motion status and marker colour."""
     return po.vehicle_positions(pings(spark, data_dir, cfg))
 
 
 def latest_positions(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """The last known map position of every vehicle ever seen."""
     return po.latest_positions(pings(spark, data_dir, cfg))
 
 
@@ -138,18 +157,22 @@ def upsert_positions(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CF
 # --- summaries and feed quality --------------------------------------------------------------
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Per vehicle and day: pings, first and last report, movement, top speed, alerts, routes."""
     return su.vehicle_daily_summary(pings(spark, data_dir, cfg), cfg)
 
 
 def line_daily_summary(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Per route and day: vehicles, pings, average moving speed and speed alerts."""
     return su.line_daily_summary(pings(spark, data_dir, cfg), cfg)
 
 
 def line_switch_vehicles(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Vehicles that reported on two or more known routes in one service day."""
     return su.line_switch_vehicles(pings(spark, data_dir, cfg))
 
 
 def feed_latency_profile(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """How late pings reach the broker, per GPS date and hour."""
     return su.feed_latency_profile(pings(spark, data_dir, cfg), cfg)
 
 
@@ -160,20 +183,24 @@ def vehicle_offline_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: in
 
 
 def resent_ping_report(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Payloads delivered more than once, with copies, first offset and arrival span."""
     return su.resent_ping_report(classified_messages(spark, data_dir, cfg))
 
 
 # --- archive ---------------------------------------------------------------------------------
 
 def normalize_gps_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Archive lines as typed pings; lines that do not parse go to the quarantine."""
     return archive_pings(spark, data_dir, cfg)
 
 
 def gps_archive_rejects(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Archive lines that do not parse, raw text kept, with the first failing field."""
     return ar.gps_archive_rejects(table(spark, data_dir, "gps_archive"), cfg)
 
 
 def normalize_gps_archive_lenient(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Preview cleaning of the archive: bad coordinates or speed become zero, flagged."""
     return ar.normalize_gps_archive_lenient(table(spark, data_dir, "gps_archive"), cfg)
 
 
@@ -250,12 +277,14 @@ def snapshot_at_instant(spark: SparkSession, data_dir: str, date: str | None = N
 
 def indicators_at_instant(spark: SparkSession, data_dir: str, date: str | None = None, clock: str | None = None,
                           cfg: MonitorConfig = CFG) -> DataFrame:
+    """Dashboard indicators for a past instant under the older centred-window rules."""
     p = archive_pings(spark, data_dir, cfg)
     return hi.indicators_at(spark, p, _instant(p, date, clock), cfg)
 
 
 def alerts_at_instant(spark: SparkSession, data_dir: str, date: str | None = None, clock: str | None = None,
                       cfg: MonitorConfig = CFG) -> DataFrame:
+    """The first 50 speed alerts within 30 seconds of a past instant, oldest first."""
     p = archive_pings(spark, data_dir, cfg)
     return hi.alerts_at(p, F.lit(_instant(p, date, clock)).cast("timestamp_ntz"), cfg)
 
@@ -298,18 +327,22 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playback_snapshots(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every stored playback request answered with its fleet snapshot."""
     return hi.playback_snapshots(archive_pings(spark, data_dir, cfg), _requests(spark, data_dir), cfg)
 
 
 def playback_indicators(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every stored playback request answered with the indicators of its instant."""
     return hi.playback_indicators(archive_pings(spark, data_dir, cfg), _requests(spark, data_dir), cfg)
 
 
 def playback_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every stored playback request answered with the first 50 alerts around its instant."""
     return hi.playback_alerts(archive_pings(spark, data_dir, cfg), _requests(spark, data_dir), cfg)
 
 
 def playback_feature_collections(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Every stored playback request answered with one GeoJSON collection of its snapshot."""
     req = _requests(spark, data_dir)
     snaps = hi.playback_snapshots(archive_pings(spark, data_dir, cfg), req, cfg)
     return hi.playback_feature_collections(snaps, req)
@@ -337,6 +370,7 @@ def legacy_playback_query(spark: SparkSession, data_dir: str, cfg: MonitorConfig
 # --- alert topic and history -----------------------------------------------------------------
 
 def decode_alert_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert messages decoded into history rows; malformed messages are skipped."""
     return decode_alert_messages(table(spark, data_dir, "alert_messages"))
 
 
@@ -347,10 +381,12 @@ def alert_history_dedup(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def alerts_by_line_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert and vehicle counts per route, hour and alert type, duplicates removed."""
     return al.alerts_by_line_hour(al.alert_history_dedup(table(spark, data_dir, "alert_history")))
 
 
 def dashboard_alert_feed(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """The 50 most recently stored alerts, newest first."""
     return al.recent_alerts(table(spark, data_dir, "alert_history"), cfg.feed_size)
 
 
@@ -375,10 +411,12 @@ def alert_history_merge(spark: SparkSession, data_dir: str, target: str | None =
 # --- stored positions ------------------------------------------------------------------------
 
 def dashboard_vehicle_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored vehicle position as one GeoJSON point collection."""
     return po.feature_collection(po.stored_features(table(spark, data_dir, "vehicle_latest")))
 
 
 def geojson_features_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vehicle positions as one GeoJSON collection per route."""
     return po.feature_collections_by(po.stored_features(table(spark, data_dir, "vehicle_latest")), "line",
                                      "feature_count")
 
@@ -395,6 +433,7 @@ def publish_position_kv(spark: SparkSession, data_dir: str, client_factory=None)
 
 def stale_vehicle_positions(spark: SparkSession, data_dir: str, as_of: str | None = None,
                             max_age_seconds: int = 1800) -> DataFrame:
+    """Stored positions older than a threshold that the live map still shows."""
     stored = table(spark, data_dir, "vehicle_latest")
     t = F.lit(as_of).cast("timestamp_ntz") if as_of else stored.agg(F.max("gps_time")).scalar()
     return po.stale_positions(stored, t, max_age_seconds)
@@ -403,19 +442,23 @@ def stale_vehicle_positions(spark: SparkSession, data_dir: str, as_of: str | Non
 # --- dashboard key/value log -----------------------------------------------------------------
 
 def current_indicators(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The live value of each dashboard key at an instant, honouring time to live."""
     t = F.lit(as_of).cast("timestamp") if as_of else None
     return bo.current_indicators(table(spark, data_dir, "board_writes"), t)
 
 
 def dashboard_indicators(spark: SparkSession, data_dir: str, as_of: str | None = None,
                          cfg: MonitorConfig = CFG) -> DataFrame:
+    """The indicator board at an instant, with defaults for missing or unreadable values."""
     t = F.lit(as_of).cast("timestamp") if as_of else None
     return bo.dashboard_indicators(table(spark, data_dir, "board_writes"), t, cfg)
 
 
 def dashboard_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data clock shown on the dashboard, from the key/value log."""
     return bo.dashboard_clock(table(spark, data_dir, "board_writes"))
 
 
 def decode_board_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard key/value write decoded into typed fields, unreadable ones marked."""
     return bd.decode_board_payloads(table(spark, data_dir, "board_writes"))
