@@ -95,3 +95,26 @@ def test_ingest_stream_splits_every_message_once(spark, split_source, tmp_path):
     offsets = pings.select("msg_offset").union(rejects)
     assert offsets.count() == messages.count() == offsets.distinct().count()
     _same(decode_ping_messages(messages), pings)
+
+
+def test_alert_loader_appends_each_message_once_across_restarts(spark, small_dir, tmp_path):
+    from fleetpulse.sources.alerts import decode_alert_messages
+
+    messages = spark.read.parquet(os.path.join(small_dir, "alert_messages.parquet"))
+    src = str(tmp_path / "alerts")
+    for i in range(3):
+        messages.filter(F.col("msg_offset") % 3 == i).coalesce(1).write.parquet(f"{src}/p{i}")
+    flat = str(tmp_path / "flat_alerts")
+    os.makedirs(flat)
+    for i in range(3):
+        for n in os.listdir(f"{src}/p{i}"):
+            if n.endswith(".parquet"):
+                os.link(f"{src}/p{i}/{n}", f"{flat}/{i}-{n}")
+    root = str(tmp_path / "loader")
+    opts = {"maxFilesPerTrigger": "1"}
+    first = jobs.run_alert_history_loader(spark, flat, root, options=opts)
+    n = first.count()
+    again = jobs.run_alert_history_loader(spark, flat, root, options=opts)  # resumes: nothing new
+    assert again.count() == n
+    expected = decode_alert_messages(messages)
+    _same(expected, again)
