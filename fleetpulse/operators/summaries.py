@@ -59,17 +59,22 @@ def feed_latency_profile(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
     )
 
 
-def resent_ping_report(classified: DataFrame) -> DataFrame:
+def resent_ping_report(messages: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payloads delivered two or more times, with copies, first offset and arrival span.
 
-    A first pass groups only a 64-bit hash and the length of each payload, so
-    the shuffle carries a few bytes per message; only messages whose hash
-    repeats are then grouped by their exact bytes.
+    A first pass groups only a 64-bit hash and the length of each raw
+    payload, so the shuffle carries a few bytes per message and nothing is
+    parsed; only messages whose hash repeats are then decoded (for their
+    vehicle) and grouped by their exact bytes.
     """
-    keyed = classified.withColumns({"_h": F.xxhash64("payload"), "_len": F.length("payload")})
+    from fleetpulse.sources.pings import classify_ping_messages
+
+    keyed = messages.select("msg_offset", "arrival_time", "payload",
+                            F.xxhash64("payload").alias("_h"), F.length("payload").alias("_len"))
     repeated = keyed.groupBy("_h", "_len").agg(F.count("*").alias("_c")).filter(F.col("_c") >= 2).select("_h", "_len")
     candidates = keyed.join(repeated, ["_h", "_len"], "left_semi")
-    return candidates.groupBy("payload").agg(
+    decoded = classify_ping_messages(candidates.select("msg_offset", "arrival_time", "payload"), cfg)
+    return decoded.groupBy("payload").agg(
         F.count("*").alias("copies"),
         F.min_by("msg_offset", F.struct("arrival_time", "msg_offset")).alias("first_offset"),
         F.min("arrival_time").alias("first_arrival"),

@@ -184,7 +184,7 @@ def vehicle_offline_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: in
 
 def resent_ping_report(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
     """Payloads delivered more than once, with copies, first offset and arrival span."""
-    return su.resent_ping_report(classified_messages(spark, data_dir, cfg))
+    return su.resent_ping_report(table(spark, data_dir, "ping_messages"), cfg)
 
 
 # --- archive ---------------------------------------------------------------------------------
