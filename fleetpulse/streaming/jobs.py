@@ -317,22 +317,34 @@ def run_indicator_views(spark: SparkSession, source: str, root: str, cfg: Monito
 
 # --- the whole monitor -----------------------------------------------------------------------
 
-def monitor_batch(root: str, cfg: MonitorConfig) -> BatchFn:
-    """One micro-batch of the monitor: every product from one read of the source."""
+def monitor_batch(root: str, cfg: MonitorConfig, parallelism: int = 4) -> BatchFn:
+    """One micro-batch of the monitor: every product from one read of the source.
+
+    The products do not depend on each other (except the indicator views,
+    which follow the two windowed views), so their Spark jobs are submitted
+    from a small thread pool and run side by side on the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     views = [window_metrics_view(cfg), top_lines_view(cfg)]
 
     def fn(raw: DataFrame, batch_id: int) -> None:
         batch = classified(raw, cfg).persist()
         try:
-            write_batch(batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                        f"{root}/tables/quarantine", batch_id)
             pings = _accepted(batch).persist()
             try:
-                emitted = {v.name: v.update(pings, batch_id, root) for v in views}
-                views_batch_step(emitted, batch_id, root, cfg)
-                alert_batch_step(pings, batch_id, root, cfg)
-                position_batch_step(pings, batch_id, root)
-                clock_batch_step(pings, batch_id, root)
+                with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                    quarantine = pool.submit(
+                        write_batch, batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
+                        f"{root}/tables/quarantine", batch_id)
+                    updates = {v.name: pool.submit(v.update, pings, batch_id, root) for v in views}
+                    others = [pool.submit(alert_batch_step, pings, batch_id, root, cfg),
+                              pool.submit(position_batch_step, pings, batch_id, root),
+                              pool.submit(clock_batch_step, pings, batch_id, root)]
+                    emitted = {name: f.result() for name, f in updates.items()}
+                    views_batch_step(emitted, batch_id, root, cfg)
+                    for f in [quarantine, *others]:
+                        f.result()
             finally:
                 pings.unpersist()
         finally:
