@@ -180,23 +180,26 @@ def candidates_for_requests(pings: DataFrame, requests: DataFrame, cfg: MonitorC
     return expanded.join(requests.select("at").distinct(), "at", "left_semi")
 
 
-def playback_snapshots(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every valid request with its fleet snapshot."""
-    snaps = snapshots(candidates_for_requests(pings, requests, cfg))
-    return requests.join(snaps, "at").select("request_id", *SNAPSHOT_COLUMNS)
+def playback_snapshots(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
+                       candidates: DataFrame | None = None) -> DataFrame:
+    """Every valid request with its fleet snapshot (``candidates`` may be precomputed)."""
+    cands = candidates if candidates is not None else candidates_for_requests(pings, requests, cfg)
+    return requests.join(snapshots(cands), "at").select("request_id", *SNAPSHOT_COLUMNS)
 
 
-def playback_indicators(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+def playback_indicators(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
+                        candidates: DataFrame | None = None) -> DataFrame:
     """Every valid request with the legacy indicators of its instant."""
-    instants = requests.select("at").distinct()
-    ind = indicators_for(candidates_for_requests(pings, requests, cfg), instants, cfg)
+    cands = candidates if candidates is not None else candidates_for_requests(pings, requests, cfg)
+    ind = indicators_for(cands, requests.select("at").distinct(), cfg)
     return requests.join(ind, "at").select("request_id", *INDICATOR_COLUMNS)
 
 
-def playback_alerts(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+def playback_alerts(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Every valid request with the first 50 alerts around its instant."""
-    alerts = alerts_for(candidates_for_requests(pings, requests, cfg), cfg)
-    return requests.join(alerts, "at").select("request_id", *ALERT_COLUMNS)
+    cands = candidates if candidates is not None else candidates_for_requests(pings, requests, cfg)
+    return requests.join(alerts_for(cands, cfg), "at").select("request_id", *ALERT_COLUMNS)
 
 
 def playback_feature_collections(snaps: DataFrame, requests: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetpulse.operators import windows as wi
 from fleetpulse.operators.filters import time_range
 from fleetpulse.operators.ordering import sequence_by_time
 from fleetpulse.plans.tables import archive_pings, classified_messages, pings, table
-from fleetpulse.sinks.tables import fresh_dir, write_date_partitions, write_next_version
+from fleetpulse.sinks.tables import fresh_dir, work_root, write_date_partitions, write_next_version
 from fleetpulse.sources import archive as ar
 from fleetpulse.sources.alerts import decode_alert_messages
 from fleetpulse.sources import board as bd
@@ -352,10 +352,14 @@ def legacy_playback_query(spark: SparkSession, data_dir: str, cfg: MonitorConfig
     """Per valid request: map features, indicators and alerts of its instant in one row."""
     req = _requests(spark, data_dir)
     p = archive_pings(spark, data_dir, cfg)
-    snaps = hi.playback_snapshots(p, req, cfg)
+    # The archive is parsed once: the pings near a requested instant are checkpointed
+    # to the shared work folder and all three answers are derived from them.
+    work_root(spark)
+    cands = hi.candidates_for_requests(p, req, cfg).checkpoint(eager=True)
+    snaps = hi.playback_snapshots(p, req, cfg, candidates=cands)
     feats = hi.playback_feature_collections(snaps, req)
-    ind = hi.playback_indicators(p, req, cfg)
-    alerts = hi.playback_alerts(p, req, cfg).groupBy("request_id").agg(
+    ind = hi.playback_indicators(p, req, cfg, candidates=cands)
+    alerts = hi.playback_alerts(p, req, cfg, candidates=cands).groupBy("request_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "time", "alert_type", "plate", "speed", "line"))),
                     lambda e: e.dropFields("position")).alias("alerts"))
     out = feats.join(ind, "request_id").join(alerts, "request_id", "left")
