@@ -139,10 +139,8 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
 
 
 def indicators_at(spark: SparkSession, pings: DataFrame, at: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row of legacy indicators for the local instant ``at``."""
-    t = F.lit(at).cast("timestamp_ntz")
-    instants = spark.range(1).select(t.alias("at"))
-    return indicators_for(_candidates_at(pings, t, cfg.tolerance_seconds), instants, cfg).select(*INDICATOR_COLUMNS)
+    """One row of legacy indicators for the local instant ``at`` (a one-point series)."""
+    return indicator_series(spark, pings, at, at, 60, cfg).select(*INDICATOR_COLUMNS)
 
 
 def indicator_series(spark: SparkSession, pings: DataFrame, start: str, end: str, step_seconds: int = 60,
