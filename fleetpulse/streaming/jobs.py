@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.operators import alerts as al
-from fleetpulse.operators import positions as po
 from fleetpulse.operators.board import speed_payload
 from fleetpulse.sinks.tables import latest_version, read_latest, version_path, write_version
 from fleetpulse.sinks.topics import encode_alert_messages
@@ -26,7 +25,7 @@ from fleetpulse.sources.pings import (
     PING_COLUMNS, REJECT_COLUMNS, classify_ping_messages, read_file_stream, read_ping_stream,
 )
 from fleetpulse.streaming.batchlog import WindowedView, read_log, write_batch
-from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
+from fleetpulse.streaming.views import top_lines_view, window_metrics_view
 
 BatchFn = Callable[[DataFrame, int], None]
 

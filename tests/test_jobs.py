@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import reproject_wgs84_to_bd09
