@@ -27,7 +27,9 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "data_dir"]:
-                found[name.removesuffix("_job")] = fn
+                # A "_job" suffix only avoids a clash with an operator of the same name.
+                base = name.removesuffix("_job")
+                found[base if base != name and hasattr(module, base) else name] = fn
     return found
 
 
