@@ -163,8 +163,13 @@ def alerts_for(candidates: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> Da
 
 
 def alerts_at(pings: DataFrame, at: Column, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The first 50 speed alerts around instant ``at``."""
-    return alerts_for(_candidates_at(pings, at, cfg.tolerance_seconds), cfg).select(*ALERT_COLUMNS)
+    """The first 50 speed alerts around instant ``at``.
+
+    Candidates come from a one-point grid, so the ranking keeps the instant
+    as its partition key rather than a constant the optimizer would drop.
+    """
+    cands = expand_to_grid(pings, at, 60, cfg.tolerance_seconds, F.lit(0))
+    return alerts_for(cands, cfg).select(*ALERT_COLUMNS)
 
 
 def candidates_for_requests(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
