@@ -26,10 +26,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     split into at least as many tasks as there are cores and are left as
     they are, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 def pings(spark: SparkSession, base: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
