@@ -118,3 +118,25 @@ def test_alert_loader_appends_each_message_once_across_restarts(spark, small_dir
     assert again.count() == n
     expected = decode_alert_messages(messages)
     _same(expected, again)
+
+
+def test_indicator_views_hold_the_newest_windows(spark, small_dir, tmp_path):
+    import json
+
+    messages = spark.read.parquet(os.path.join(small_dir, "ping_messages.parquet"))
+    pings = decode_ping_messages(messages)
+    views = {r["indicator"]: r for r in jobs.run_indicator_views(
+        spark, os.path.join(small_dir, "ping_messages.parquet"), str(tmp_path / "v")).collect()}
+    metrics = wi.window_metrics(pings).orderBy(F.desc("window_start")).first()
+    assert views["online_count"]["window_start"] == metrics["window_start"]
+    assert views["online_count"]["value"] == str(metrics["online_count"])
+    assert json.loads(views["status_dist"]["value"]) == {
+        "moving": metrics["moving"], "parking": metrics["parking"], "offline": metrics["offline"]}
+    moving = wi.window_metrics(pings).filter(F.col("avg_speed").isNotNull()).orderBy(F.desc("window_start")).first()
+    avg, label = views["avg_speed"]["value"].split("|")
+    assert float(avg) == moving["avg_speed"] and label == moving["traffic_status"]
+    top = wi.top_lines_by_window(pings)
+    newest = top.agg(F.max("window_start")).first()[0]
+    expected = [{"line": r["line"], "count": r["vehicle_count"]}
+                for r in top.filter(F.col("window_start") == newest).orderBy("rank").collect()]
+    assert json.loads(views["top5_lines"]["value"]) == expected
