@@ -7,7 +7,7 @@ the text by index.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +67,23 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.R
     cuts = np.flatnonzero(np.diff(part)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
         yield batch.slice(a, b - a)
+
+
+class Remembered:
+    """Results by word, of which the last ``most`` to twice as many are kept."""
+
+    def __init__(self, most: int):
+        self.most, self.recent, self.older = most, {}, {}
+
+    def look_up(self, words: list[str], work_out: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+        """The result of every word; ``work_out`` gives those of the words that are not remembered."""
+        if len(self.recent) > self.most:
+            self.recent, self.older = {}, self.recent
+        recent, new = self.recent, []
+        for w in words:
+            if w not in recent:
+                recent[w] = self.older.get(w)
+                if recent[w] is None:
+                    new.append(w)
+        recent.update(zip(new, work_out(new)))
+        return [recent[w] for w in words]
