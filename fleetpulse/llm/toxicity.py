@@ -22,6 +22,7 @@ toxic if one of them is; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -65,6 +66,7 @@ def _beginnings(word: str) -> list[str]:
 
 def _dictionary(windows: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the windows themselves where they are too few to train on."""
+    random.Random(0).shuffle(windows)  # training reads stretches of neighbouring windows
     try:
         return zstandard.train_dictionary(size, windows).as_bytes()
     except zstandard.ZstdError:
@@ -127,10 +129,10 @@ def fit(texts: list[tuple[str, bool]]) -> ToxicityModel | None:
                 ordinary_words[w] += k
     if not toxic_words:
         return None
-    shuffled = lambda c, most: [_window(w) for turn in range(most) for w, k in sorted(c.items()) if k > turn]
+    repeated = lambda c, most: [_window(w) for turn in range(most) for w, k in sorted(c.items()) if k > turn]
     model = ToxicityModel(
-        _dictionary(shuffled(toxic_words, 200) * 3, DICTIONARY_BYTES["toxic"]),
-        _dictionary(shuffled(Counter({w: k for w, k in ordinary_words.items() if w not in toxic_words}), 5), DICTIONARY_BYTES["ordinary"]))
+        _dictionary(repeated(toxic_words, 200) * 3, DICTIONARY_BYTES["toxic"]),
+        _dictionary(repeated(Counter({w: k for w, k in ordinary_words.items() if w not in toxic_words}), 5), DICTIONARY_BYTES["ordinary"]))
     names = list({w for words, _ in split for w in words})
     saved = dict(zip(names, model.savings(names)))
     label, total = np.array([t for _, t in split]), np.array([w.total() for w, _ in split])
