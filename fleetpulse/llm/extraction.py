@@ -186,8 +186,8 @@ def choose(order: list[Element], odds: np.ndarray) -> set[int]:
 
 def compose_page(rng: random.Random, paragraphs: list[str]) -> tuple[str, list[str]]:
     """A page for training, and its main blocks."""
-    some = lambda a, b: [rng.choice(paragraphs) for _ in range(rng.randint(a, b))]
-    few = lambda: " ".join(rng.choice(paragraphs).split()[:rng.randint(1, 15)])
+    some = lambda a, b: [rng.choice(paragraphs) for _ in range(rng.randint(a, b))]
+    few = lambda: " ".join(rng.choice(paragraphs).split()[:rng.randint(1, 15)])
 
     def named(names: list[str]) -> str:
         tag, name = rng.choice(["div", "div", "section", rng.choice(names)]), rng.choice(names)

@@ -184,7 +184,7 @@ def _score(filters, n_train: int, n_distinct: int):
                 pair = np.where(level > 1, LEVEL_BASE ** (level - 0.5), level)
                 pair = np.minimum(pair, np.minimum(count, before))
                 chance = (pair + PRIOR * share[tokens]) / (before + PRIOR)
-                sums = lambda x: np.diff(np.cumsum(x)[ends - 1], prepend=0)
+                sums = lambda x: np.diff(np.cumsum(x)[ends - 1], prepend=0)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": np.diff(ends, prepend=0), "n_known": sums((count > 0).astype(np.int64)),
                     "train_tokens": np.full(len(ends), n_train), "base_score": sums(np.log10(share)[tokens]), "score": sums(np.log10(chance))})

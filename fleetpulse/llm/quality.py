@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     kept_row = docs.select(F.struct(*others).alias("row"))
     m = parse_once(kept_row, ["row"], measures(F.col(f"row.`{text}`")))
     m = m.select("row", "words.*", "lines.*", "word_chars", "n_symbols", "n_marks", "n_upper")
-    per_word = lambda c: F.col(c) / F.greatest(F.col("n_words"), F.lit(1))
+    per_word = lambda c: F.col(c) / F.greatest(F.col("n_words"), F.lit(1))
     ratios = m.select(
         "*",
         per_word("word_chars").alias("mean_word_chars"),

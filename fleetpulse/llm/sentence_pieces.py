@@ -36,8 +36,10 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.batches import Remembered, slices, spread, texts_of
 
 MARK = "▁"
-STEP_BYTES = 8 << 20
-MAX_KNOWN_WORDS = 400_000
+STEP_BYTES = 4 << 20
+#: So many new words share a suffix array, which takes some hundred bytes a character.
+WORDS_AT_ONCE = 30_000
+MAX_KNOWN_WORDS = 200_000
 NEVER = 1 << 40
 
 
@@ -167,11 +169,12 @@ class Pieces:
         return found, ids_ends
 
     def _new_words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        ids, ends = self.encode_words(words)
-        ids = ids.astype(np.uint32).tobytes()
-        return [ids[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            ids, ends = self.encode_words(words[at:at + WORDS_AT_ONCE])
+            data = ids.astype(np.uint32).tobytes()
+            out += [data[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return out
 
     def _merge_marks(self, run: int) -> list[int]:
         sizes, k = [1] * run, 0

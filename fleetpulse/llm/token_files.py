@@ -23,9 +23,12 @@ an empty table gives no documents.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.batches import slices, spread, texts_of, words_of
+from fleetpulse.llm.batches import Remembered, slices, spread, texts_of, words_of
 from fleetpulse.sinks.tables import fresh_dir
 
 END_ID = 1
@@ -42,8 +45,10 @@ BLOCK = 2048
 PACKED_SHARE = 0.95
 SEGMENT_TOKENS = 1 << 20
 #: Texts of about so many bytes are encoded at a time.
-STEP_BYTES = 8 << 20
-MAX_KNOWN_WORDS = 300_000
+STEP_BYTES = 4 << 20
+MAX_KNOWN_WORDS = 200_000
+#: Latin letters and at most one mark after them: the tokenizer lowers the letters and splits off the mark.
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)").fullmatch
 
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK_HEADER = struct.Struct("<IHB")
@@ -97,7 +102,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so each distinct word
-    is encoded once and remembered, up to ``MAX_KNOWN_WORDS``.
+    is encoded once, whatever its case and the mark after it. The last
+    ``MAX_KNOWN_WORDS`` to twice as many words are remembered.
     """
 
     def __init__(self, definition: str):
@@ -105,23 +111,39 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.known = Remembered(MAX_KNOWN_WORDS)
+
+    def _new_ids(self, words: list[str]) -> Iterator[bytes]:
+        # Lower-case ASCII letters are one piece as they stand, so they go straight to the vocabulary's merges.
+        others = [w for w in words if not (w.isascii() and w.isalpha() and w.islower())]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for w in words:
+            letters = w.isascii() and w.isalpha() and w.islower()
+            yield array("I", [t.id for t in self.merges.tokenize(w)] if letters else next(encoded).ids).tobytes()
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        parts = [(m[1].lower(), m[2]) if (m := SIMPLE_WORD(w)) else (w, "") for w in words]
+        letters = self.known.look_up([p[0] for p in parts], self._new_ids)
+        marks = {m: b"".join(self._new_ids([m])) for m in {p[1] for p in parts}}
+        return [ids + marks[mark] for ids, (_, mark) in zip(letters, parts)]
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``END_ID``, and the number of ids per text."""
         names, index, starts = words_of(texts)
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in names if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        coded = [self.known[w] for w in names]
+        coded = self._ids_of_words(names)
         ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
         ids, word_ends = spread(np.frombuffer(b"".join(coded), "<u4"), ends, index)
         text_ends = np.concatenate([[0], word_ends])[starts]
         return np.insert(ids, text_ends[1:], END_ID), np.diff(text_ends) + 1
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share the remembered words."""
+    return WordEncoder(definition)
+
+
 SEGMENT_SCHEMA = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, segment binary"
 
 
@@ -131,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seq = WordEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, seq = worker_encoder(definition.value), TaskContext.get().partitionId(), 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:

@@ -45,7 +45,7 @@ LEAST_LIFT, LEAST_DEVIATIONS, LEAST_DOCUMENTS = 6.0, 5.0, 4
 DICTIONARY_BYTES = {"toxic": 16_000, "ordinary": 110_000}
 SAVINGS = (0.25, 0.3, 0.35, 0.4, 0.45)
 STEP_BYTES = 8 << 20
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 200_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = ".,;:!?()\"'*#$%&|<>"
@@ -129,7 +129,7 @@ def fit(texts: list[tuple[str, bool]]) -> ToxicityModel | None:
                 ordinary_words[w] += k
     if not toxic_words:
         return None
-    repeated = lambda c, most: [_window(w) for turn in range(most) for w, k in sorted(c.items()) if k > turn]
+    repeated = lambda c, most: [_window(w) for turn in range(most) for w, k in sorted(c.items()) if k > turn]
     model = ToxicityModel(
         _dictionary(repeated(toxic_words, 200) * 3, DICTIONARY_BYTES["toxic"]),
         _dictionary(repeated(Counter({w: k for w, k in ordinary_words.items() if w not in toxic_words}), 5), DICTIONARY_BYTES["ordinary"]))

@@ -133,7 +133,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     numbered = packed.withColumn("block", F.row_number().over(Window.orderBy("block_id")) - 1)
     blocks = packed.count()
     cells = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 2 // max(1, blocks))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = numbered.drop("block_id").withColumn("cell", every(cells))
     shards = usable(vectors).mapInArrow(_pack_rows(SHARD), _PACKED).withColumn(
         "cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int")).withColumn("block", every(max(1, blocks)))

@@ -31,7 +31,7 @@ def expected(rows, trained):
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None] for _, t in rows]
     count = Counter(w for t, ok in zip(tokens, trained) if ok for w in t)
     n = sum(count.values())
-    base = lambda w: math.log10((count[w] + 0.5) / (n + 0.5 * (len(count) + 1)))
+    base = lambda w: math.log10((count[w] + 0.5) / (n + 0.5 * (len(count) + 1)))
     return [(i, len(t), sum(count[w] > 0 for w in t), n, sum(map(base, t))) for (i, _), t in zip(rows, tokens)]
 
 

@@ -28,7 +28,7 @@ def test_alignment():
 def corpus():
     """Made-up texts: one large group edited apart from its base, pairs, exact copies and lone texts."""
     rng = random.Random(7)
-    word = lambda: "w" + str(rng.randrange(5000))
+    word = lambda: "w" + str(rng.randrange(5000))
     rows, of = [], {}
     for group in range(120):
         base = [word() for _ in range(rng.randrange(60, 400))]

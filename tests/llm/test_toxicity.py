@@ -20,7 +20,7 @@ def test_held_out_documents(spark, data_root):
 def corpus():
     """Made-up texts; the toxic ones hold invented insults."""
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice(["ba", "re", "ti", "on", "al", "es", "um"]) for _ in range(rng.randrange(1, 5)))
+    word = lambda: "".join(rng.choice(["ba", "re", "ti", "on", "al", "es", "um"]) for _ in range(rng.randrange(1, 5)))
     rows = []
     for i in range(400):
         words = [word() for _ in range(rng.randrange(20, 200))]
