@@ -36,9 +36,9 @@ def status_color(status: Column) -> Column:
     return F.when(status == F.lit(MOVING), F.lit(GREEN)).otherwise(F.lit(RED))
 
 
-def route_label(route_number: Column) -> Column:
-    """A parsed archive route number (7.0) as ``7路``; null (unparseable) is unknown."""
-    return F.coalesce(F.concat(integer_text(route_number), F.lit(ROUTE_SUFFIX)), F.lit(UNKNOWN))
+def route_label(route_text: Column) -> Column:
+    """An archive route number (``7.0``) as ``7路``; text that is no number is unknown."""
+    return F.coalesce(F.concat(integer_text(route_text), F.lit(ROUTE_SUFFIX)), F.lit(UNKNOWN))
 
 
 def station_label(station: Column) -> Column:
@@ -50,8 +50,3 @@ def station_label(station: Column) -> Column:
 def strip_route_suffix(line: Column) -> Column:
     """Route label without its trailing suffix (``7路`` -> ``7``); other text unchanged."""
     return F.regexp_replace(line, ROUTE_SUFFIX + "$", "")
-
-
-def legacy_route_label(route_text: Column, route_number: Column) -> Column:
-    """The older cleaning: a numeric route keeps its integer text with no suffix, other text is kept."""
-    return F.coalesce(integer_text(route_number), route_text)

@@ -29,6 +29,7 @@ def finite_number(text: Column) -> Column:
     return finite(decimal_value(text))
 
 
-def integer_text(value: Column) -> Column:
-    """A finite double truncated toward zero to an integer, as text (7.0 -> ``7``)."""
-    return value.cast("long").cast("string")
+def integer_text(text: Column) -> Column:
+    """Decimal text truncated toward zero to an integer, as text (``7.0`` -> ``7``), exact to 32 digits; else null."""
+    value = F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("decimal(38,6)"))
+    return F.regexp_replace(F.regexp_replace(value.cast("string"), r"\..*$", ""), "^-0$", "0")

@@ -31,26 +31,6 @@ def round_tenths_exact(x: Column, ties: str = "even") -> Column:
     return F.when(x.isNotNull(), rounded / 10.0)
 
 
-# Speeds are summed in whole millionths of a km/h, so sums are exact integers
-# whatever the order of summation, and means are one correctly rounded division.
-UNITS_PER_KMH = 1000000
-
-
-def speed_units(speed: Column) -> Column:
-    """A speed in whole millionths (exact for speeds written with up to six decimals)."""
-    return F.round(speed * float(UNITS_PER_KMH)).try_cast("long")
-
-
-def exact_mean(units_sum: Column, count: Column) -> Column:
-    """The mean speed from a sum of :func:`speed_units`, correctly rounded to a double."""
-    return F.when(count > 0, units_sum / (count * float(UNITS_PER_KMH)))
-
-
-def mean_tenths_half_even(units_sum: Column, count: Column) -> Column:
-    """The exact mean rounded to tenths, exact ties to even, in integer arithmetic."""
-    d = count * (UNITS_PER_KMH // 10)
-    r = units_sum % d
-    q = ((units_sum - r) / d).cast("long")
-    tie = F.when(q % 2 == 0, q).otherwise(q + 1)
-    rounded = F.when(2 * r > d, q + 1).when(2 * r < d, q).otherwise(tie)
-    return F.when(count > 0, rounded / 10.0)
+def mean_of(total: Column, count: Column) -> Column:
+    """The mean from a sum and a count; null without values."""
+    return F.when(count > 0, total / count)

@@ -19,14 +19,14 @@ def alert_type(speed, cfg: MonitorConfig = DEFAULT_CONFIG):
             .when((speed > 0) & (speed < cfg.low_speed), F.lit(LOW_SPEED)))
 
 
-def speed_alerts(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+def speed_alerts(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG, keep_arrival: bool = False) -> DataFrame:
     """One alert per qualifying ping with its BD-09 position; no de-duplication."""
     typed = pings.withColumn("alert_type", alert_type(F.col("speed"), cfg)).filter(F.col("alert_type").isNotNull())
     bd = reproject_wgs84_to_bd09(typed, "lng", "lat", "bd_lng", "bd_lat")
     return bd.select(
         "msg_offset", F.col("gps_time").alias("alert_time"), "alert_type",
         F.col("vehicle_id").alias("plate"), "speed", "line",
-        F.col("bd_lng").alias("lng"), F.col("bd_lat").alias("lat"),
+        F.col("bd_lng").alias("lng"), F.col("bd_lat").alias("lat"), *["arrival_time"] * keep_arrival,
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import CONGESTED, DEFAULT_CONFIG, FREE_FLOW, SLOW, MonitorConfig
 from fleetpulse.functions.geo import reproject_wgs84_to_bd09
 from fleetpulse.functions.labels import marker_color, strip_route_suffix
-from fleetpulse.functions.rounding import mean_tenths_half_even, speed_units
+from fleetpulse.functions.rounding import mean_of, round_tenths_exact
 from fleetpulse.functions.times import epoch_micros_local
 from fleetpulse.operators.alerts import alert_type
 from fleetpulse.operators.filters import around_instant
@@ -103,14 +103,14 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
     moving = F.col("speed") > 0
     per_vehicle = candidates.groupBy("at", "vehicle_id").agg(
         F.max_by("speed", F.struct("gps_time", "speed")).alias("last_speed"),
-        F.sum(F.when(moving, speed_units(F.col("speed")))).alias("_sum"),
+        F.sum(F.when(moving, F.col("speed"))).alias("_sum"),
         F.count_if(moving).alias("_n"),
     )
     per_instant = per_vehicle.groupBy("at").agg(
         F.count("*").alias("online_count"),
         F.count_if(F.col("last_speed") > 0).alias("moving"),
         F.count_if(F.col("last_speed") == 0).alias("parking"),
-        mean_tenths_half_even(F.sum("_sum"), F.sum("_n")).alias("_avg"),
+        mean_of(F.sum("_sum"), F.sum("_n")).alias("_mean"),
     )
     lines = candidates.select("at", strip_route_suffix(F.col("line")).alias("line"), "vehicle_id") \
         .groupBy("at", "line").agg(F.count_distinct("vehicle_id").alias("count"))
@@ -118,7 +118,7 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
     top = lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= cfg.top_k) \
         .groupBy("at").agg(F.sort_array(F.collect_list(F.struct("_r", "line", "count"))).alias("_top"))
     joined = instants.join(per_instant, "at", "left").join(top, "at", "left")
-    rounded = F.col("_avg")
+    rounded = round_tenths_exact(F.col("_mean"))
     avg = F.when(F.col("online_count").isNull(), F.lit(0.0)).otherwise(F.coalesce(rounded, F.lit(0.0)))
     status = (F.when(F.col("online_count").isNull(), F.lit(FREE_FLOW))
               .when(avg > cfg.free_flow_above, F.lit(FREE_FLOW))

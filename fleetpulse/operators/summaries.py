@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
-from fleetpulse.functions.rounding import exact_mean, speed_units
+from fleetpulse.functions.rounding import mean_of
 from fleetpulse.functions.times import instant_to_local
 
 
@@ -31,7 +31,7 @@ def line_daily_summary(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) ->
     return pings.groupBy("line", F.to_date("gps_time").alias("service_date")).agg(
         F.count_distinct("vehicle_id").alias("vehicle_count"),
         F.count("*").alias("ping_count"),
-        exact_mean(F.sum(F.when(s > 0, speed_units(s))), F.count_if(s > 0)).alias("avg_moving_speed"),
+        mean_of(F.sum(F.when(s > 0, s)), F.count_if(s > 0)).alias("avg_moving_speed"),
         F.count_if(s > cfg.high_speed).alias("over_speed_pings"),
         F.count_if((s > 0) & (s < cfg.low_speed)).alias("low_speed_pings"),
     )

@@ -18,7 +18,7 @@ from fleetpulse.config import (
     DEFAULT_CONFIG, MOVING, OFFLINE, PARKING, UNKNOWN, MonitorConfig,
 )
 from fleetpulse.functions.labels import motion_status, traffic_status
-from fleetpulse.functions.rounding import exact_mean, speed_units
+from fleetpulse.functions.rounding import mean_of
 from fleetpulse.functions.times import floor_to_step
 
 
@@ -44,7 +44,7 @@ def vehicle_window_partials(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFI
     moving = F.col("speed") > 0
     return w.groupBy("window_start", "window_end", "vehicle_id").agg(
         F.max_by(F.struct(F.col(time_col).alias("t"), F.col("speed").alias("s")), _order_key(order)).alias("last"),
-        F.sum(F.when(moving, speed_units(F.col("speed")))).alias("moving_speed_sum"),
+        F.sum(F.when(moving, F.col("speed"))).alias("moving_speed_sum"),
         F.count_if(moving).alias("moving_pings"),
     )
 
@@ -57,7 +57,7 @@ def combine_window_partials(partials: DataFrame, cfg: MonitorConfig = DEFAULT_CO
         F.sum("moving_speed_sum").alias("_sum"),
         F.sum("moving_pings").alias("_n"),
     )
-    avg = exact_mean(F.col("_sum"), F.col("_n"))
+    avg = mean_of(F.col("_sum"), F.col("_n"))
     return agg.select(
         "window_start", "window_end", "online_count", "moving",
         (F.col("online_count") - F.col("moving")).alias("parking"),
@@ -90,7 +90,7 @@ def average_speed_by_window(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFI
     """Mean speed of moving pings per window, labelled; windows without movement give no row."""
     moving = with_window(pings.filter(F.col("speed") > 0), cfg)
     agg = moving.groupBy("window_start", "window_end").agg(
-        exact_mean(F.sum(speed_units(F.col("speed"))), F.count("*")).alias("avg_speed"),
+        mean_of(F.sum(F.col("speed")), F.count("*")).alias("avg_speed"),
         F.count("*").alias("moving_pings"))
     return agg.select("window_start", "window_end", "avg_speed",
                       traffic_status(F.col("avg_speed"), cfg).alias("traffic_status"), "moving_pings")

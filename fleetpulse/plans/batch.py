@@ -21,12 +21,12 @@ from fleetpulse.operators import windows as wi
 from fleetpulse.operators.filters import time_range
 from fleetpulse.operators.ordering import sequence_by_time
 from fleetpulse.plans.tables import archive_pings, classified_messages, pings, table
-from fleetpulse.sinks.tables import fresh_dir, work_root, write_date_partitions, write_next_version
+from fleetpulse.sinks.tables import fresh_dir, path_exists, work_root, write_date_partitions, write_next_version
 from fleetpulse.sources import archive as ar
 from fleetpulse.sources.alerts import decode_alert_messages
 from fleetpulse.sources import board as bd
 from fleetpulse.sources.pings import pings_from_classified, rejects_from_classified
-from fleetpulse.sources.playback import valid_requests
+from fleetpulse.sources.playback import request_instant, valid_requests
 
 CFG = DEFAULT_CONFIG
 
@@ -250,15 +250,12 @@ def archive_window_metrics(spark: SparkSession, data_dir: str, cfg: MonitorConfi
                          "avg_speed", "traffic_status")
 
 
-def _default_instant(p: DataFrame, clock: str = "08:00") -> str:
-    first = p.agg(F.min("gps_time").alias("t")).select(F.date_format(F.to_date("t"), "yyyy-MM-dd")).first()[0]
-    return f"{first} {clock}:00"
-
-
-def _instant(p: DataFrame, date: str | None, clock: str | None) -> str:
-    if date is None:
-        return _default_instant(p, clock or "08:00")
-    return f"{date} {clock or '08:00'}:00"
+def _instant(p: DataFrame, date: str | None, clock: str | None) -> str | None:
+    """The local instant of a date and a clock text, whose seconds are ignored; null without a valid one."""
+    first = F.date_format(F.to_date(F.min("gps_time")), "yyyy-MM-dd")
+    date = date or p.agg(first).first()[0]
+    at = request_instant(F.lit(date).cast("string"), F.lit(clock or "08:00"))
+    return p.sparkSession.range(1).select(F.date_format(at, "yyyy-MM-dd HH:mm:ss")).first()[0]
 
 
 def _span(p: DataFrame) -> tuple[str, str]:
@@ -309,13 +306,21 @@ def indicator_series(spark: SparkSession, data_dir: str, start: str | None = Non
     return hi.indicator_series(spark, p, start, end, step_seconds, cfg)
 
 
+def _stored_alerts(spark: SparkSession, data_dir: str, appended: str) -> DataFrame:
+    """The identities of all stored alerts: the history's and those that earlier runs put in its append folder."""
+    history = table(spark, data_dir, "alert_history").select(*al.IDENTITY)
+    if not path_exists(spark, appended):
+        return history
+    return history.unionByName(spark.read.schema(history.schema).parquet(appended))
+
+
 def backfill_alerts_from_archive(spark: SparkSession, data_dir: str, first_date: str | None = None,
                                  last_date: str | None = None, cfg: MonitorConfig = CFG,
                                  target: str | None = None) -> DataFrame:
     """Archive alerts missing from the history, appended to the history's append folder."""
-    fresh = al.backfill_alerts(archive_pings(spark, data_dir, cfg), table(spark, data_dir, "alert_history"),
-                               cfg, first_date, last_date)
     path = target or fresh_dir(spark, "alert_history_backfill")
+    fresh = al.backfill_alerts(archive_pings(spark, data_dir, cfg), _stored_alerts(spark, data_dir, path),
+                               cfg, first_date, last_date)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -406,8 +411,8 @@ def update_alert_feed(spark: SparkSession, data_dir: str, cfg: MonitorConfig = C
 def alert_history_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decoded alerts not yet in the history, inserted into the history's append folder."""
     decoded = decode_alert_messages(table(spark, data_dir, "alert_messages"), keep_arrival=True)
-    fresh = al.alert_history_merge(decoded, table(spark, data_dir, "alert_history"))
     path = target or fresh_dir(spark, "alert_history_merge")
+    fresh = al.alert_history_merge(decoded, _stored_alerts(spark, data_dir, path))
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -1,6 +1,5 @@
 -- Legacy indicators for every instant in `instants`: a closed window of 30 s either side, lines ranked
--- with the unknown line included, the exact moving average (speeds summed in millionths) rounded to
--- tenths with exact ties to even, and defaults for instants without pings.
+-- with the unknown line included, the moving average rounded to tenths, and defaults for instants without pings.
 WITH cand AS (
   SELECT i."at" AS "at", p.* FROM instants i JOIN archive_pings p
     ON p.gps_time >= i."at" - INTERVAL 30 SECOND AND p.gps_time <= i."at" + INTERVAL 30 SECOND
@@ -12,11 +11,10 @@ WITH cand AS (
          count(*) FILTER (WHERE speed = 0) AS parking
   FROM last GROUP BY "at"
 ), speeds AS (
-  SELECT "at", sum(CAST(round(speed * 1e6) AS BIGINT)) AS u, count(*) AS n FROM cand WHERE speed > 0 GROUP BY "at"
+  SELECT "at", avg(speed) AS mean FROM cand WHERE speed > 0 GROUP BY "at"
 ), rounded AS (
-  SELECT "at", (CASE WHEN 2 * r > d THEN q + 1 WHEN 2 * r < d THEN q WHEN q % 2 = 0 THEN q ELSE q + 1 END) / 10e0
-           AS avg_speed
-  FROM (SELECT "at", d, r, (u - r) // d AS q FROM (SELECT "at", u, n * 100000 AS d, u % (n * 100000) AS r FROM speeds))
+  -- Formatting rounds the double's exact value to the nearest tenth.
+  SELECT "at", CAST(format('{:.1f}', mean) AS DOUBLE) AS avg_speed FROM speeds
 ), lines AS (
   SELECT "at", regexp_replace(line, '路$', '') AS line, count(DISTINCT vehicle_id) AS cnt FROM cand GROUP BY 1, 2
 ), top AS (

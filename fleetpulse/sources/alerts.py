@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fleetpulse.functions.numbers import finite_number
 from fleetpulse.functions.times import parse_cut_time
-from fleetpulse.sources.staging import parse_once
+from fleetpulse.sources.staging import object_keys, parse_once
 
 ALERT_MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -35,7 +35,7 @@ def decode_alert_messages(messages: DataFrame, keep_arrival: bool = False) -> Da
     text = F.col("payload").cast("string")
     parsed = parse_once(messages, ["msg_offset", "arrival_time"], {
         "_utf8": F.is_valid_utf8(text),
-        "_keys": F.json_object_keys(text),
+        "_keys": object_keys(text),
         "_j": F.from_json(text, ALERT_PAYLOAD_SCHEMA),
     })
     has_all = F.col("_keys").isNotNull()

@@ -56,8 +56,7 @@ def classify_archive(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> Dat
         "_lat": decimal_value(F.col("weidu")),
         "_lng": decimal_value(F.col("jingdu")),
         "_speed": decimal_value(F.col("sudu")),
-        "_line": decimal_value(F.col("xianlu")),
-    }).select(*RAW_COLUMNS, "_gps", *[finite(F.col(c)).alias(c) for c in ("_vehicle", "_lat", "_lng", "_speed", "_line")])
+    }).select(*RAW_COLUMNS, "_gps", *[finite(F.col(c)).alias(c) for c in ("_vehicle", "_lat", "_lng", "_speed")])
     vehicle = F.col("_vehicle")
     gps = F.col("_gps")
     lat, lng, speed = F.col("_lat"), F.col("_lng"), F.col("_speed")
@@ -70,12 +69,12 @@ def classify_archive(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> Dat
     return staged.select(
         *RAW_COLUMNS,
         reason.alias("reason"),
-        integer_text(vehicle).alias("vehicle_id"),
+        integer_text(F.col("chehao")).alias("vehicle_id"),
         gps.alias("gps_time"),
         (lat / cfg.coordinate_scale).alias("lat"),
         (lng / cfg.coordinate_scale).alias("lng"),
         speed.alias("speed"),
-        route_label(F.col("_line")).alias("line"),
+        route_label(F.col("xianlu")).alias("line"),
         station_label(F.col("zhandianmingcheng")).alias("station"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from fleetpulse.config import FREE_FLOW, KEY_AVG_SPEED, KEY_CLOCK, KEY_ONLINE, KEY_STATUS, KEY_TOP_LINES
 from fleetpulse.functions.numbers import finite_number
 from fleetpulse.functions.times import parse_cut_time
+from fleetpulse.sources.staging import object_keys
 
 TOP_LINES_TYPE = T.ArrayType(T.StructType([
     T.StructField("line", T.StringType()), T.StructField("count", T.LongType()),
@@ -39,10 +40,13 @@ def board_fields(key: Column, value: Column) -> dict[str, Column]:
                    F.substring_index(F.substring(value, F.instr(value, "|") + 1, 1 << 30), "|", 1)) \
         .otherwise(F.lit(FREE_FLOW))
     status = F.from_json(value, STATUS_TYPE)
-    status_ok = (F.json_object_keys(value).isNotNull() & status.moving.isNotNull()
+    status_ok = (object_keys(value).isNotNull() & status.moving.isNotNull()
                  & status.parking.isNotNull() & status.offline.isNotNull())
     top = F.from_json(value, TOP_LINES_TYPE)
+    # Reading a number as text succeeds, so the lines' quotes are counted; nothing may follow the list.
     top_ok = (F.json_array_length(value).isNotNull() & top.isNotNull()
+              & (F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2)
+              & (F.regexp_count(value, F.lit(r'"line"\s*:\s*"')) >= F.size(top))
               & (F.size(top) == F.json_array_length(value))
               & F.forall(top, lambda e: e.line.isNotNull() & e["count"].isNotNull()))
     clock = parse_cut_time(value)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
 from fleetpulse.functions.numbers import decimal_value, finite
 from fleetpulse.functions.times import instant_to_local, parse_ping_time, truncate_seconds
-from fleetpulse.sources.staging import parse_once
+from fleetpulse.sources.staging import object_keys, parse_once
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -60,7 +60,7 @@ def classify_ping_messages(messages: DataFrame, cfg: MonitorConfig = DEFAULT_CON
     text = F.col("payload").cast("string")
     parsed = parse_once(messages, ["msg_offset", "arrival_time", "payload"], {
         "_utf8": F.is_valid_utf8(text),
-        "_keys": F.json_object_keys(text),
+        "_keys": object_keys(text),
         "_j": F.from_json(text, PAYLOAD_SCHEMA),
     })
     # Stage 1: every text field is parsed exactly once into its own column.

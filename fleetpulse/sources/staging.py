@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def object_keys(text: Column) -> Column:
+    """The keys of ``text`` if all of it is one JSON object, else null.
+
+    The JSON functions stop at the end of the first value; as an element of a list the
+    text must be a single value with nothing behind it.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.json_object_keys(text))
+
+
 def parse_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
     """``keep`` columns plus ``parsed`` fields, each parse evaluated once per row."""
     fields = F.struct(*[c.alias(name) for name, c in parsed.items()])

@@ -54,20 +54,13 @@ def ping_stream(spark: SparkSession, source: str, cfg: MonitorConfig = DEFAULT_C
 
 def classified(batch: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """A micro-batch of raw messages, spread over the cores and classified once."""
-    return classify_ping_messages(_spread(batch), cfg)
+    return classify_ping_messages(batch, cfg)
 
 
 def _accepted(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*PING_COLUMNS)
 
 
-def _spread(batch: DataFrame) -> DataFrame:
-    """A micro-batch spread over all cores when its files split into fewer tasks."""
-    from fleetpulse.plans.tables import spread_small_scan
-
-    return spread_small_scan(batch)
-
-
 # --- ingest ----------------------------------------------------------------------------------
 
 def ingest_batch(root: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> BatchFn:
@@ -125,8 +118,7 @@ STREAM_ALERT_COLUMNS = ["msg_offset", "alert_time", "alert_type", "plate", "spee
 
 
 def _alerts_with_arrival(pings: DataFrame, cfg: MonitorConfig) -> DataFrame:
-    arrivals = pings.select("msg_offset", "arrival_time")
-    return al.speed_alerts(pings, cfg).join(arrivals, "msg_offset")
+    return al.speed_alerts(pings, cfg, keep_arrival=True)
 
 
 def alert_batch_step(pings: DataFrame, batch_id: int, root: str, cfg: MonitorConfig) -> None:
@@ -284,10 +276,12 @@ def views_batch_step(emitted: dict, batch_id: int, root: str, cfg: MonitorConfig
     spark = fresh.sparkSession
     path = f"{root}/tables/indicator_views"
     prev_v = latest_version(spark, path, below=batch_id)
-    rows = fresh
+    rows = fresh.withColumn("newer", F.lit(1))
     if prev_v is not None:
-        rows = rows.unionByName(spark.read.parquet(version_path(path, prev_v)))
-    best = rows.groupBy("indicator").agg(F.max_by(F.struct(*VIEW_COLUMNS[1:]), F.col("window_start")).alias("v")) \
+        rows = rows.unionByName(spark.read.parquet(version_path(path, prev_v)).withColumn("newer", F.lit(0)))
+    # A window that gets more pings in a later batch replaces its own earlier value.
+    best = rows.groupBy("indicator") \
+        .agg(F.max_by(F.struct(*VIEW_COLUMNS[1:]), F.struct("window_start", "newer")).alias("v")) \
         .select("indicator", "v.*")
     write_version(best, path, batch_id)
 

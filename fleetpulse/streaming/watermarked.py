@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.functions.labels import traffic_status
-from fleetpulse.functions.rounding import exact_mean, speed_units
+from fleetpulse.functions.rounding import mean_of
 from fleetpulse.functions.times import instant_to_local, local_to_instant
 
 
@@ -46,7 +46,7 @@ def watermarked_window_metrics(pings: DataFrame, mode: str = "event", lateness:
     per_vehicle = timed.groupBy(F.window("event_time", f"{cfg.window_seconds} seconds").alias("window"),
                                 "vehicle_id").agg(
         F.max_by("speed", F.struct("event_time", "msg_offset")).alias("last_speed"),
-        F.sum(F.when(moving, speed_units(F.col("speed")))).alias("s"),
+        F.sum(F.when(moving, F.col("speed"))).alias("s"),
         F.count_if(moving).alias("n"),
     )
     per_window = per_vehicle.groupBy("window").agg(
@@ -54,7 +54,7 @@ def watermarked_window_metrics(pings: DataFrame, mode: str = "event", lateness:
         F.count_if(F.col("last_speed") > 0).alias("moving"),
         F.sum("s").alias("_sum"), F.sum("n").alias("_n"),
     )
-    avg = exact_mean(F.col("_sum"), F.col("_n"))
+    avg = mean_of(F.col("_sum"), F.col("_n"))
     if mode == "event":
         start = instant_to_local(F.col("window.start"), cfg.local_zone)
         end = instant_to_local(F.col("window.end"), cfg.local_zone)

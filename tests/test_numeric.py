@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.rounding import round_tenths_exact
+from fleetpulse.functions.rounding import mean_of, round_tenths_exact
 from fleetpulse.operators.ordering import sequence_by_time
 
 
@@ -39,22 +39,13 @@ def test_sequence_by_time_is_a_global_order(spark):
     assert sorted((r["vehicle_id"], r["gps_time"]) for r in out) == sorted(rows)
 
 
-def test_exact_mean_rounding_matches_fractions(spark):
-    from fractions import Fraction
-
-    from fleetpulse.functions.rounding import mean_tenths_half_even, speed_units
-
-    rnd = random.Random(11)
-    groups = []
-    for g in range(400):
-        n = rnd.randint(1, 12)
-        groups += [(g, rnd.randint(1, 1200) / 10) for _ in range(n)]
-    groups += [(1000, 30.0), (1000, 30.1), (1001, 22.4), (1001, 22.5), (1002, 22.3), (1002, 22.5)]
-    df = spark.createDataFrame(groups, "g long, speed double")
-    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(
-        mean_tenths_half_even(F.sum(speed_units(F.col("speed"))), F.count("*")).alias("m")).collect()}
-    for g in got:
-        speeds = [Fraction(str(s)) for k, s in groups if k == g]
-        mean = sum(speeds) / len(speeds)
-        assert got[g] == float(round(mean, 1)), g
-    assert got[1000] == 30.0 and got[1001] == 22.4 and got[1002] == 22.4
+def test_means_keep_every_speed_and_round_their_own_value(spark):
+    groups = {1: [1e13, 30.0], 2: [1e-7], 3: [9e12, 9e12], 4: [1.0, 19.7], 5: [30.0, 30.1], 6: [22.4, 22.5]}
+    df = spark.createDataFrame([(g, s) for g, speeds in groups.items() for s in speeds], "g long, speed double")
+    mean = mean_of(F.sum("speed"), F.count("*"))
+    got = {r["g"]: (r["m"], r["t"]) for r in df.groupBy("g").agg(mean.alias("m")).select(
+        "g", "m", round_tenths_exact(F.col("m")).alias("t")).collect()}
+    for g, speeds in groups.items():
+        assert got[g] == (sum(speeds) / len(speeds), round(sum(speeds) / len(speeds), 1))
+    assert got[4][1] == 10.3
+
