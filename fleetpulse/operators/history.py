@@ -101,16 +101,21 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
     counts and speeds, one by (instant, line) for the ranked lines.
     """
     moving = F.col("speed") > 0
+    # Summed as decimals, so that a mean close to a half tenth doesn't depend on the order of the rows.
+    written = F.when(moving, F.col("speed").try_cast("decimal(28,9)"))
     per_vehicle = candidates.groupBy("at", "vehicle_id").agg(
         F.max_by("speed", F.struct("gps_time", "speed")).alias("last_speed"),
         F.sum(F.when(moving, F.col("speed"))).alias("_sum"),
+        F.sum(written).alias("_written"),
+        F.count(written).alias("_fit"),
         F.count_if(moving).alias("_n"),
     )
     per_instant = per_vehicle.groupBy("at").agg(
         F.count("*").alias("online_count"),
         F.count_if(F.col("last_speed") > 0).alias("moving"),
         F.count_if(F.col("last_speed") == 0).alias("parking"),
-        mean_of(F.sum("_sum"), F.sum("_n")).alias("_mean"),
+        mean_of(F.when(F.sum("_fit") == F.sum("_n"), F.sum("_written").cast("double")).otherwise(F.sum("_sum")),
+                F.sum("_n")).alias("_mean"),
     )
     lines = candidates.select("at", strip_route_suffix(F.col("line")).alias("line"), "vehicle_id") \
         .groupBy("at", "line").agg(F.count_distinct("vehicle_id").alias("count"))

@@ -11,7 +11,7 @@ WITH cand AS (
          count(*) FILTER (WHERE speed = 0) AS parking
   FROM last GROUP BY "at"
 ), speeds AS (
-  SELECT "at", avg(speed) AS mean FROM cand WHERE speed > 0 GROUP BY "at"
+  SELECT "at", CAST(sum(CAST(speed AS DECIMAL(28, 9))) AS DOUBLE) / count(*) AS mean FROM cand WHERE speed > 0 GROUP BY "at"
 ), rounded AS (
   -- Formatting rounds the double's exact value to the nearest tenth.
   SELECT "at", CAST(format('{:.1f}', mean) AS DOUBLE) AS avg_speed FROM speeds
