@@ -46,6 +46,7 @@ BLOCK_BYTES = 8 << 20
 #: So many words of all blocks are merged by one task.
 SLICE_WORDS = 1 << 21
 LEAST_SLICES = 128
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: The end of a text; a word's hash is never this value.
 END = np.uint64(2**64 - 1)
 
@@ -106,8 +107,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         for part in slices(batch, sizes, BLOCK_BYTES):
-            names, index, starts = words_of(pc.ascii_lower(texts_of(part["text"])))
-            hashes = np.fromiter((min(xxh64_intdigest(w), 2**64 - 2) for w in names), np.uint64, len(names))
+            names, index, starts = words_of(texts_of(part["text"]))
+            hashes = np.fromiter((min(xxh64_intdigest(w.translate(LOWER)), 2**64 - 2) for w in names), np.uint64, len(names))
             words, place = np.unique(np.append(hashes, END), return_inverse=True)
             tokens = np.insert(place[index], starts[1:], place[-1]).astype("<u4")
             ends = starts[1:] + np.arange(1, len(starts))
