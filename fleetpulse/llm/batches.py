@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: ASCII white space; words are the runs of all other characters.
 SPACES = "\t\n\v\f\r"
@@ -59,6 +60,18 @@ def spread(values: np.ndarray, ends: np.ndarray, index: np.ndarray) -> tuple[np.
     return values[np.arange(total) + shift], out_ends
 
 
+def packed(values: np.ndarray) -> bytes:
+    """``values`` compressed by byte position, so that the mostly equal high bytes take little room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, dtype: str | type) -> np.ndarray:
+    """The values that ``packed`` was given."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose ``sizes`` add up to about ``most``; a single larger row is a part of its own."""
     if batch.num_rows == 0:

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetpulse.llm.batches import slices, texts_of, words_of
+from fleetpulse.llm.batches import packed, slices, texts_of, unpacked, words_of
 from fleetpulse.sinks.tables import fresh_dir
 
 PRIOR = 300.0
@@ -115,11 +115,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([seq]), pa.ListArray.from_arrays([0, part.num_rows], part["doc_id"]),
                  pa.ListArray.from_arrays([0, part.num_rows], part["trained"]), pa.array([ends.astype("<i8").tobytes()]),
-                 pa.array([tokens.tobytes()]), pa.array([words.tobytes()]), pa.array([len(tokens)])],
+                 pa.array([packed(tokens)]), pa.array([packed(np.diff(words, prepend=np.uint64(0)))]), pa.array([len(tokens)])],
                 names=[c.split()[0] for c in _BLOCKS.split(", ")])
             seq += 1
 
 
+def _sorted_keys(data: bytes) -> np.ndarray:
+    """Ascending keys from their packed differences, which take less room in a shuffle."""
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _trained_tokens(row: dict) -> np.ndarray:
     """Whether each token of a block belongs to a training document."""
     return np.repeat(np.array(row["trained"], bool), np.diff(np.frombuffer(row["ends"], "<i8"), prepend=0))
@@ -130,7 +135,7 @@ def _send(n: int, pairs: bool):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, tokens, trained = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], "<u4"), _trained_tokens(row)
+                words, tokens, trained = _sorted_keys(row["words"]), unpacked(row["tokens"], "<u4"), _trained_tokens(row)
                 if pairs:
                     keys, counts = np.unique(_pairs(words[tokens])[trained], return_counts=True)
                 else:
@@ -138,23 +143,22 @@ def _send(n: int, pairs: bool):
                 cuts = np.searchsorted(_slice(keys, n), np.arange(n + 1))
                 parts = list(zip(cuts[:-1], cuts[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * n), pa.array(range(n), pa.int32()), pa.array([keys[a:b].tobytes() for a, b in parts]),
-                     pa.array([counts[a:b].astype("<u4").tobytes() for a, b in parts])], names=["block", "slice", "keys", "counts"])
+                    [pa.array([row["block"]] * n), pa.array(range(n), pa.int32()), pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts]),
+                     pa.array([packed(counts[a:b].astype("<u4")) for a, b in parts])], names=["block", "slice", "keys", "counts"])
     return send
 
 
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys of a slice, the place of each row's keys among them, and their total counts."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
-    every, place = np.unique(keys, return_inverse=True)
-    return every, place, np.bincount(place, counts, len(every)).astype("<i8")
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All keys of a slice, the place of each row's keys among them, where each row's end, and the total counts."""
+    rows = [_sorted_keys(k) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(c, "<u4") for c in table["counts"].to_pylist()])
+    every, place = np.unique(np.concatenate(rows), return_inverse=True)
+    return every, place, np.cumsum([len(k) for k in rows]), np.bincount(place, counts, len(every)).astype("<i8")
 
 
 def _total(table: pa.Table) -> pa.Table:
-    every, place, totals = _merged(table)
-    ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
-    back = [x.tobytes() for x in np.split(totals[place], ends[:-1])]
+    _, place, ends, totals = _merged(table)
+    back = [packed(x) for x in np.split(totals[place], ends[:-1])]
     distinct = np.zeros(len(back), np.int64)
     distinct[0] = np.count_nonzero(totals)
     return pa.table({"block": table["block"], "slice": table["slice"], "totals": back, "distinct": distinct})
@@ -162,7 +166,7 @@ def _total(table: pa.Table) -> pa.Table:
 
 def _filter_slice(size: int):
     def build(table: pa.Table) -> pa.Table:
-        keys, _, counts = _merged(table)
+        keys, _, _, counts = _merged(table)
         return pa.table({"slice": table["slice"][:1], "filter": [fill_filter(keys, counts, size).tobytes()]})
     return build
 
@@ -172,8 +176,8 @@ def _score(filters, n_train: int, n_distinct: int):
         seen = filters.value
         for batch in batches:
             for row in batch.to_pylist():
-                words, tokens, ends = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["ends"], "<i8")
-                of_word = np.frombuffer(b"".join(t["totals"] for t in sorted(row["totals"], key=lambda t: t["slice"])), "<i8")
+                words, tokens, ends = _sorted_keys(row["words"]), unpacked(row["tokens"], "<u4"), np.frombuffer(row["ends"], "<i8")
+                of_word = np.concatenate([unpacked(t["totals"], "<i8") for t in sorted(row["totals"], key=lambda t: t["slice"])])
                 end_count = of_word[-1]
                 share = (of_word + 0.5) / (n_train + 0.5 * (n_distinct + 1))
                 count = of_word[tokens]
