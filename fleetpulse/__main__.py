@@ -33,6 +33,16 @@ def jobs() -> dict:
     return found
 
 
+def typed_params(job, given: list[str]) -> dict:
+    """``name=value`` texts as the types that the job declares for them."""
+    declared = inspect.signature(job).parameters
+    found = {}
+    for name, value in (p.split("=", 1) for p in given):
+        kinds = str(declared[name].annotation).split(" | ") if name in declared else []
+        found[name] = int(value) if "int" in kinds else float(value) if "float" in kinds else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fleetpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -50,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.data_dir:
         parser.error("give a job from --list and a data folder")
-    params = dict(p.split("=", 1) for p in args.param)
+    params = typed_params(table[args.job], args.param)
     spark = SparkSession.builder.appName(f"fleetpulse-{args.job}").getOrCreate()
     df = table[args.job](spark, args.data_dir, **params)
     if args.out:

@@ -17,6 +17,7 @@ from fleetpulse.operators import board as bo
 from fleetpulse.operators import history as hi
 from fleetpulse.operators import positions as po
 from fleetpulse.operators import summaries as su
+from fleetpulse.operators import trips as tr
 from fleetpulse.operators import windows as wi
 from fleetpulse.operators.filters import time_range
 from fleetpulse.operators.ordering import sequence_by_time
@@ -471,3 +472,34 @@ def dashboard_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_board_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard key/value write decoded into typed fields, unreadable ones marked."""
     return bd.decode_board_payloads(table(spark, data_dir, "board_writes"))
+
+
+def vehicle_daily_mileage(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Kilometres driven per vehicle and day, along the archived track."""
+    return tr.vehicle_daily_mileage(archive_pings(spark, data_dir, cfg))
+
+
+def speeding_episodes(spark: SparkSession, data_dir: str, max_gap_seconds: int = 600, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Over-speed pings joined into episodes with their span and top speed."""
+    return tr.speeding_episodes(pings(spark, data_dir, cfg), max_gap_seconds, cfg)
+
+
+def true_offline_by_window(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Per one-minute window: vehicles in service by the roster that do not report."""
+    return tr.true_offline_by_window(pings(spark, data_dir, cfg), table(spark, data_dir, "vehicle_roster"), cfg)
+
+
+def daily_fleet_attendance(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG, out: str | None = None) -> DataFrame:
+    """Per day: rostered, reporting, offline and unlisted vehicles; writes who they are, partitioned by attendance."""
+    path = out or fresh_dir(spark, "fleet_attendance")
+    found = tr.vehicle_attendance(pings(spark, data_dir, cfg), table(spark, data_dir, "vehicle_roster"))
+    found.write.partitionBy("attendance").parquet(path)
+    kind = F.col("attendance")
+    return spark.read.schema(found.schema).parquet(path).groupBy("service_date").agg(
+        F.count_if(kind != "unlisted").alias("rostered"), F.count_if(kind == "reported").alias("reported"),
+        F.count_if(kind == "offline").alias("offline"), F.count_if(kind == "unlisted").alias("unlisted"))
+
+
+def playback_requests_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each instant is asked for, to prepare the popular ones."""
+    return valid_requests(table(spark, data_dir, "playback_requests")).groupBy("at").agg(F.count("*").alias("request_count"))

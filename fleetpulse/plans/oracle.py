@@ -30,6 +30,11 @@ _SPAN = ("instants", "SELECT unnest(generate_series(date_trunc('minute', min(gps
 _REQUESTS = [("playback_instants", "playback_instants"),
              ("instants", "SELECT DISTINCT \"at\" FROM playback_instants")]
 
+# The vehicles that the roster has in service on each day with pings.
+_ROSTER = _PINGS + [("in_service", "SELECT DISTINCT day, vehicle_id FROM (SELECT DISTINCT CAST(gps_time AS DATE) AS day FROM pings) "
+                                   "JOIN vehicle_roster ON in_service_from <= day AND (in_service_to IS NULL OR in_service_to >= day) "
+                                   "WHERE vehicle_id IS NOT NULL")]
+
 _ALERTS = [("decoded_alerts", "decoded_alerts")]
 _BOARD = [("decoded_board", "decoded_board")]
 
@@ -51,6 +56,11 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "feed_latency_profile": _PINGS,
     "resent_ping_report": _PINGS,
     "vehicle_offline_gaps": _PINGS,
+    "speeding_episodes": _PINGS,
+    "true_offline_by_window": _ROSTER,
+    "daily_fleet_attendance": _ROSTER,
+    "vehicle_daily_mileage": _ARCHIVE_PINGS,
+    "playback_requests_by_minute": [("playback_instants", "playback_instants")],
     "speed_alerts": _BD09,
     "reproject_wgs84_to_gcj02": _BD09,
     "reproject_wgs84_to_bd09": _BD09,

@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -81,9 +82,9 @@ def write_next_version(df: DataFrame, path: str) -> DataFrame:
 
 def write_date_partitions(df: DataFrame, path: str, date_col: str = "service_date") -> DataFrame:
     """Writes ``df`` partitioned by ``date_col``, replacing only the dates present in ``df``."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
-    return spark.read.parquet(path)
+    df.hint("rebalance", F.col(date_col)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.sinks.tables import latest_version, path_exists, version_path, write_version
 
@@ -30,8 +31,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "batch_id").parquet(path)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of the log; none if nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
@@ -97,14 +99,13 @@ class WindowedView:
                 merged = self.combine(batch_parts.unionByName(stored))
             else:
                 merged = batch_parts  # partials of one batch are already one row per key
-            # Clustering by hour before the partitioned write gives one file per hour and
-            # version; an hour holds one fleet-hour of partials, so no task gets more.
-            merged = merged.withColumn("bucket", hour_bucket(F.col("window_start"))).repartition("bucket").persist()
+            # Rebalancing by hour gives few files per hour, and splits an hour that is too much for one task.
+            merged = merged.withColumn("bucket", hour_bucket(F.col("window_start"))).hint("rebalance", F.col("bucket")).persist()
             try:
                 version_dir = f"{self._base(root)}/version={batch_id}"
                 merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=state")
                 rows = self.finalize(merged.drop("bucket")) \
-                    .withColumn("bucket", hour_bucket(F.col("window_start"))).repartition("bucket")
+                    .withColumn("bucket", hour_bucket(F.col("window_start"))).hint("rebalance", F.col("bucket"))
                 rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=rows")
             finally:
                 merged.unpersist()
@@ -116,16 +117,17 @@ class WindowedView:
             parts.unpersist()
 
     def _read_rows(self, spark: SparkSession, root: str, index: dict[str, int]) -> DataFrame | None:
+        # Every hour of the index has rows, so a snapshot that is gone must stop the job.
         paths = [self._snapshot(root, v, "rows", b) for b, v in sorted(index.items())]
-        paths = [p for p in paths if path_exists(spark, p)]
         if not paths:
             return None
         sample = spark.read.parquet(paths[0])
         return spark.read.schema(sample.schema).parquet(*paths)
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame | None:
-        """The final rows of every window, from the latest committed index."""
-        return self._read_rows(spark, root, self._index(spark, root))
+    def read(self, spark: SparkSession, root: str, no_pings: DataFrame) -> DataFrame:
+        """The final rows of every window, from the latest committed index; before the first, those of ``no_pings``."""
+        rows = self._read_rows(spark, root, self._index(spark, root))
+        return self.finalize(self.partials(no_pings)) if rows is None else rows
 
 
 def hour_bucket(window_start: Column) -> Column:

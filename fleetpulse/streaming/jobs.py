@@ -22,7 +22,7 @@ from fleetpulse.sinks.tables import latest_version, read_latest, version_path, w
 from fleetpulse.sinks.topics import encode_alert_messages
 from fleetpulse.sources.alerts import ALERT_COLUMNS, ALERT_MESSAGE_SCHEMA, decode_alert_messages
 from fleetpulse.sources.pings import (
-    PING_COLUMNS, REJECT_COLUMNS, classify_ping_messages, read_file_stream, read_ping_stream,
+    MESSAGE_SCHEMA, PING_COLUMNS, REJECT_COLUMNS, classify_ping_messages, read_file_stream, read_ping_stream,
 )
 from fleetpulse.streaming.batchlog import WindowedView, read_log, write_batch
 from fleetpulse.streaming.views import top_lines_view, window_metrics_view
@@ -63,6 +63,11 @@ def _accepted(classified: DataFrame) -> DataFrame:
 
 # --- ingest ----------------------------------------------------------------------------------
 
+def no_pings(spark: SparkSession, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accepted pings of an empty topic: the schema of every product follows from it."""
+    return _accepted(classified(spark.createDataFrame([], MESSAGE_SCHEMA), cfg))
+
+
 def ingest_batch(root: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> BatchFn:
     def fn(raw: DataFrame, batch_id: int) -> None:
         batch = classified(raw, cfg).persist()
@@ -79,12 +84,7 @@ def run_ping_ingest(spark: SparkSession, source: str, root: str, cfg: MonitorCon
                     **kw) -> DataFrame:
     """Decodes the ping topic into a ping table and a quarantine table; returns the ping table."""
     _run(_start(ping_stream(spark, source, cfg, **kw), ingest_batch(root, cfg), root, "ping_ingest"))
-    return read_table_log(spark, f"{root}/tables/pings", PING_COLUMNS)
-
-
-def read_table_log(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    log = read_log(spark, path)
-    return None if log is None else log.select(*columns)
+    return read_log(spark, f"{root}/tables/pings", no_pings(spark, cfg).schema)
 
 
 # --- windowed indicators ---------------------------------------------------------------------
@@ -106,7 +106,7 @@ def run_windowed(spark: SparkSession, source: str, root: str, views: list[Window
                  cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> dict[str, DataFrame | None]:
     """Maintains the given windowed views over the ping topic; returns each final view."""
     _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, cfg=cfg), root, "windows"))
-    return {v.name: v.read(spark, root) for v in views}
+    return {v.name: v.read(spark, root, no_pings(spark, cfg)) for v in views}
 
 
 # --- alerts ----------------------------------------------------------------------------------
@@ -154,7 +154,8 @@ def run_speed_alerts(spark: SparkSession, source: str, root: str, cfg: MonitorCo
             pings.unpersist()
 
     _run(_start(ping_stream(spark, source, cfg, **kw), fn, root, "speed_alerts"))
-    return read_table_log(spark, f"{root}/tables/alerts", STREAM_ALERT_COLUMNS)
+    return read_log(spark, f"{root}/tables/alerts",
+                    _alerts_with_arrival(no_pings(spark, cfg), cfg).select(*STREAM_ALERT_COLUMNS).schema)
 
 
 def read_alert_feed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -387,4 +388,4 @@ def run_alert_history_loader(spark: SparkSession, source: str, root: str, fmt: s
             batch.write.format("jdbc").options(batchsize="1000", **jdbc).mode("append").save()
 
     _run(_start(decoded, fn, root, "alert_history_loader"))
-    return read_table_log(spark, f"{root}/tables/alert_history_appended", ALERT_COLUMNS)
+    return read_log(spark, f"{root}/tables/alert_history_appended", decoded.select(*ALERT_COLUMNS).schema)

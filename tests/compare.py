@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["ping_messages", "gps_archive", "alert_messages", "alert_history", "vehicle_latest", "board_writes",
+TABLES = ["ping_messages", "gps_archive", "alert_messages", "alert_history", "vehicle_latest", "vehicle_roster", "board_writes",
           "playback_requests"]
 
 

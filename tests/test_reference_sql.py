@@ -27,6 +27,11 @@ JOBS = {
     "feed_latency_profile": B.feed_latency_profile,
     "resent_ping_report": B.resent_ping_report,
     "vehicle_offline_gaps": B.vehicle_offline_gaps,
+    "speeding_episodes": B.speeding_episodes,
+    "true_offline_by_window": B.true_offline_by_window,
+    "daily_fleet_attendance": B.daily_fleet_attendance,
+    "vehicle_daily_mileage": B.vehicle_daily_mileage,
+    "playback_requests_by_minute": B.playback_requests_by_minute,
     "speed_alerts": B.speed_alerts,
     "reproject_wgs84_to_gcj02": B.reproject_wgs84_to_gcj02_job,
     "reproject_wgs84_to_bd09": B.reproject_wgs84_to_bd09_job,

@@ -73,10 +73,10 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     batch = messages
     fn = jobs.monitor_batch(root, jobs.DEFAULT_CONFIG)
     fn(batch, 0)
-    first = {p: jobs.read_table_log(spark, f"{root}/tables/{p}", ["msg_offset"]).count()
+    first = {p: spark.read.parquet(f"{root}/tables/{p}").select("msg_offset").count()
              for p in ("alerts", "quarantine")}
     fn(batch, 0)  # the same micro-batch again, as after a failure
-    again = {p: jobs.read_table_log(spark, f"{root}/tables/{p}", ["msg_offset"]).count()
+    again = {p: spark.read.parquet(f"{root}/tables/{p}").select("msg_offset").count()
              for p in ("alerts", "quarantine")}
     assert first == again
     pings = decode_ping_messages(messages)
@@ -91,7 +91,7 @@ def test_ingest_stream_splits_every_message_once(spark, split_source, tmp_path):
     flat, messages = split_source
     root = str(tmp_path / "i")
     pings = jobs.run_ping_ingest(spark, flat, root, options={"maxFilesPerTrigger": "1"})
-    rejects = jobs.read_table_log(spark, f"{root}/tables/quarantine", ["msg_offset"])
+    rejects = spark.read.parquet(f"{root}/tables/quarantine").select("msg_offset")
     offsets = pings.select("msg_offset").union(rejects)
     assert offsets.count() == messages.count() == offsets.distinct().count()
     _same(decode_ping_messages(messages), pings)
@@ -140,3 +140,14 @@ def test_indicator_views_hold_the_newest_windows(spark, small_dir, tmp_path):
     expected = [{"line": r["line"], "count": r["vehicle_count"]}
                 for r in top.filter(F.col("window_start") == newest).orderBy("rank").collect()]
     assert json.loads(views["top5_lines"]["value"]) == expected
+
+
+def test_streams_without_a_valid_ping_return_no_rows(spark, scratch_dir):
+    from fleetpulse.plans import streams
+    from fleetpulse.sources.pings import MESSAGE_SCHEMA
+
+    # Made up for the test: a topic whose only message is cut short.
+    spark.createDataFrame([(1, 0, None, None, bytearray(b'{"chehao":'))], MESSAGE_SCHEMA) \
+        .write.parquet(f"{scratch_dir}/ping_messages.parquet")
+    for job in (streams.stream_online_count, streams.stream_top_lines, streams.ping_ingest_stream, streams.stream_speed_alerts):
+        assert job(spark, scratch_dir).count() == 0
