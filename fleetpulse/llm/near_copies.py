@@ -4,11 +4,14 @@ Words are runs of characters other than ASCII white space, and a text's k-mers
 are its five-word windows, each labelled with how many equal ones came before.
 For each of ``SKETCHES`` hash functions the two least k-mers are taken and kept
 in text order, so a sketch agrees only where two texts share k-mers in the same
-order. Texts that agree in a band of two sketches are sorted next to each
-other, with the following sketches as the finer order, and each is a candidate
-with the few texts before it and with the most typical texts of the bucket.
-Sorting splits large buckets over tasks, and the number of candidates is linear
-in the number of texts, however large a group is.
+order. Texts that agree in a band of two sketches form a bucket, and near copies
+share one all but surely. Buckets are compared in two passes. In the first, they
+are sorted with the following sketches as the finer order, and each text is a
+candidate with the few texts before it and with the most typical texts of its
+whole bucket. This joins most groups at a cost linear in the number of texts. In
+the second, texts of a bucket that are still in different classes are all
+compared, so no pair is left out for the size of its bucket. Large buckets are
+split over tasks in both.
 
 Candidates are verified on their whole texts: at least ``SIMILARITY`` of the
 distinct five-word windows of both are common, and a banded alignment puts at
@@ -43,6 +46,8 @@ BAND = 2
 #: How many texts before it in a sorted bucket a text is compared with.
 NEIGHBOURS = 4
 CENTRAL = 2
+#: So many texts of a bucket are compared at once with others.
+CHUNK = 512
 #: Two texts at ``SIMILARITY`` agree in about 0.64 of the sketches; fewer than this share is out of reach.
 AGREEING = 0.35
 STEP_BYTES = 8 << 20
@@ -119,29 +124,41 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "bands", "short"])
 
 
-def _with_central(key: np.ndarray, short: np.ndarray) -> np.ndarray:
-    """Pairs of the texts of a bucket with its ``CENTRAL`` most typical ones.
+def _typical(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the ``CENTRAL`` most typical texts, and in how many sketches each has the most common value.
 
     In a large group of copies that were each edited apart from the others, many are
     near only to the least edited ones. Those agree most with what is common in each sketch.
     """
     counts = np.bincount((short + 256 * np.arange(SKETCHES)).ravel(), minlength=256 * SKETCHES)
     typical = (short == counts.reshape(SKETCHES, 256).argmax(axis=1)).sum(axis=1)
-    out = []
-    for i in np.argsort(-typical, kind="stable")[:CENTRAL]:
-        near = ((short == short[i]).mean(axis=1) >= AGREEING) & (key != key[i])
-        out.append(np.stack([np.minimum(key[near], key[i]), np.maximum(key[near], key[i])]))
-    return np.concatenate(out, axis=1)
+    best = np.argsort(-typical, kind="stable")[:CENTRAL]
+    return best, typical[best]
+
+
+_FOUND = "a long, b long, band int, value long, short binary, typical long, size long"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among rows ``band, value, short, key`` in that order."""
+    """Candidate pairs ``a, b`` among rows ``band, value, short, key`` in that order.
+
+    Rows without ``b`` name typical texts of the buckets in which other pairs are left: those with
+    more texts than are compared here, and those that may go on in another batch. The sizes
+    in these rows add up to the size of the bucket.
+    """
     held = None
     for batch in batches:
         if batch.num_rows == 0:
             continue
         band, value, key = (batch[c].to_numpy() for c in ("band", "value", "key"))
         short = np.frombuffer(b"".join(batch["short"].to_pylist()), np.uint8).reshape(-1, SKETCHES)
+        ends = np.flatnonzero((np.diff(band) != 0) | (np.diff(value) != 0)) + 1
+        large = []
+        for a, b in zip([0, *ends], [*ends, len(key)]):
+            if b - a > NEIGHBOURS + 1 or a == 0 or b == len(key):
+                best, typical = _typical(short[a:b])
+                large += [(int(key[a + i]), None, int(band[a]), int(value[a]), short[a + i].tobytes(), int(t), 0 if n else int(b - a))
+                          for n, (i, t) in enumerate(zip(best, typical))]
         rows = [band, value, key, short]
         if held:
             rows = [np.concatenate(x) for x in zip(held, rows)]
@@ -151,13 +168,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = np.flatnonzero((a[0] == b[0]) & (a[1] == b[1]))
             near = same[(a[3][same] == b[3][same]).mean(axis=1) >= AGREEING]
             pairs.append(np.stack([np.minimum(a[2][near], b[2][near]), np.maximum(a[2][near], b[2][near])]))
-        ends = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)) + 1
-        for a, b in zip([0, *ends], [*ends, len(rows[0])]):
-            if b - a > NEIGHBOURS + 1:
-                pairs.append(_with_central(rows[2][a:b], rows[3][a:b]))
         held = [x[-NEIGHBOURS:] for x in rows]
         a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        columns = zip(*large)
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+        names = [c.split()[0] for c in _FOUND.split(", ")]
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *(pa.nulls(len(a), t) for t in types[2:])], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs between the lists ``chosen`` and ``texts`` of each row, unless both are in one class."""
+    def read(texts: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        key, root, short = texts.values.flatten()
+        return key.to_numpy(), root.to_numpy(), np.frombuffer(b"".join(short.to_pylist()), np.uint8).reshape(-1, SKETCHES)
+
+    for batch in batches:
+        for chosen, texts in zip(batch["chosen"], batch["texts"]):
+            key, root, short = read(texts)
+            for k, r, s in zip(*read(chosen)):
+                near = key[(root != r) & ((short == s).mean(axis=1) >= AGREEING)]
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, k)), pa.array(np.maximum(near, k))], names=["a", "b"])
 
 
 def aligned_words(a: list, b: list, band: int) -> int:
@@ -209,8 +241,32 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the keys of different texts that are near copies."""
+def _compared(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Candidates ``a, b`` between the ``chosen`` texts of each bucket and all its ``members``.
+
+    Both have ``band, value, part, parts, key, root, short``. Each part of a bucket meets each part
+    of its chosen texts in a row of its own.
+    """
+    texts = F.collect_list(F.struct("key", "root", "short"))
+    parts = chosen.groupBy("band", "value", "part", "parts").agg(texts.alias("chosen")).select(
+        "band", "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "chosen")
+    return (members.groupBy("band", "value", "part").agg(texts.alias("texts")).join(parts, ["band", "value", "part"])
+            .select("chosen", "texts").mapInArrow(_across, "a long, b long").distinct())
+
+
+def _near(keyed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the candidate ``pairs`` whose texts are near copies."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if pairs.count() <= MAX_BROADCAST_TEXTS:
+        keys = F.broadcast(keys)
+    wanted = keyed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    both = (pairs.join(wanted.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(wanted.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
+    return _stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "links")
+
+
+def near_copy_roots(docs: DataFrame) -> DataFrame:
+    """``key, root`` for the keys of texts that have near copies; those of a class have the same root."""
     keyed = docs.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = keyed.mapInArrow(_sketch, "key long, bands array<long>, short binary")
     texts = _stored(sketched.dropDuplicates(["key"]), "sketches")
@@ -219,15 +275,29 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     rows = texts.select("key", "short", F.posexplode("bands").alias("band", "value")).select(
         "band", "value", rolled.alias("short"), "key")
     order = ["band", "value", "short", "key"]
-    pairs = _stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(_neighbours, "a long, b long").distinct(), "candidates")
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if pairs.count() <= MAX_BROADCAST_TEXTS:
-        keys = F.broadcast(keys)
-    wanted = keyed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    both = (pairs.join(wanted.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(wanted.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
-    return _stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "links")
+    found = _stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND).distinct(), "found")
+
+    typical = F.sort_array(F.collect_list(F.struct("typical", F.col("a").alias("key"), "short")), asc=False)
+    buckets = _stored(found.where("b IS NULL").groupBy("band", "value").agg(F.sum("size").alias("size"), typical.alias("typical"))
+                      .where("size > 1").select("band", "value", F.ceil(F.col("size") / CHUNK).cast("int").alias("parts"),
+                                                F.slice("typical", 1, CENTRAL).alias("typical")), "buckets")
+    part = F.pmod(F.hash("key"), F.col("parts")).alias("part")
+    members = rows.join(buckets.drop("typical"), ["band", "value"]).select("band", "value", part, "parts", "key", "short")
+    central = buckets.select("band", "value", F.lit(0).alias("part"), "parts", F.explode("typical").alias("t")).select(
+        "band", "value", "part", "parts", "t.key", F.col("t.key").alias("root"), "t.short")
+    pairs = _stored(found.where("b IS NOT NULL").select("a", "b").union(
+        _compared(members.withColumn("root", F.col("key")), central)).distinct(), "candidates")
+    links = _near(keyed, pairs)
+    roots = components(links)
+
+    rooted = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    mixed = _stored(rooted.groupBy("band", "value", "root").count().groupBy("band", "value").agg(largest, F.count("*").alias("classes"))
+                    .where("classes > 1").drop("classes"), "mixed")
+    apart = rooted.join(mixed, ["band", "value"])
+    rest = _stored(_compared(apart, apart.where("root <> largest")).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    more = _near(keyed, rest)
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -251,7 +321,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``key, class_id, first_key`` for the key of every text; the class's first text is the one that has its id."""
-    roots = components(similar_texts(docs))
+    roots = near_copy_roots(docs)
     ids = docs.select(text_key().alias("key"), "doc_id").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     rooted = _stored(ids.join(roots, "key", "left").select("key", "doc_id", F.coalesce("root", "key").alias("root")), "texts")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")

@@ -55,6 +55,25 @@ def test_groups_are_found_and_kept_apart(spark):
     assert {r.doc_id for r in kept.collect()} == set(first.values())
 
 
+def test_copies_near_only_to_their_base_are_found_across_batches(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(400)]  # made-up words
+    rows = [(0, " ".join(base))]
+    for n in range(1, 200):
+        text = list(base)
+        for i in rng.sample(range(400), 7):
+            text[i] = f"edit{n}-{i}"
+        rows.append((n, " ".join(text)))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 20)
+    try:
+        classes = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.class_id for r in classes} == {0}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(30_000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (5, "b a"), (None, "x y z"), (6, long), (7, long + " end"),
