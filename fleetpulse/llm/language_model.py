@@ -3,7 +3,7 @@
 Words are lower-cased and counted over the training documents. Pairs of
 neighbouring words are kept in a Bloom filter that holds their counts on a
 logarithmic scale: a pair on level q is entered once for each level up to q.
-The filter is sent to the workers, and a pair's count is read back by probing
+The filter is sent to the workers, in parts if it is large, and a pair's count is read back by probing
 level after level until one is missing. Pairs are smoothed with the exact
 counts of single words:
 
@@ -12,9 +12,10 @@ counts of single words:
 Words are counted in hashed slices that each task can hold: documents are packed
 in blocks, a block sends each slice its distinct words once, and gets their
 totals back. So no word, however frequent, weighs on one task, and the counts
-follow the corpus. The filter takes ``BITS_PER_PAIR`` for each pair up to
-``MAX_FILTER_BITS``, which bounds what is broadcast; beyond that, more unseen
-pairs look as if seen once, unless one of their words is itself unseen.
+follow the corpus. The filter takes at least ``BITS_PER_PAIR`` for each distinct
+pair, however many there are. At most ``BROADCAST_BITS`` of it are sent at once;
+each part is probed in a pass of its own, and the levels of all passes come
+together before a text is scored.
 
 Defined results for odd rows: a null or empty text is one end of text; a null
 ``doc_id`` counts as not held out; repeated rows are scored and learned from
@@ -40,8 +41,9 @@ PRIOR = 300.0
 LEVEL_BASE = 1.5
 MAX_LEVEL = 60
 PROBES = 2
-BITS_PER_PAIR = 8
-MAX_FILTER_BITS = 1 << 29
+BITS_PER_PAIR = 16
+LEAST_FILTER_BITS = 1 << 13
+BROADCAST_BITS = 1 << 29
 BLOCK_BYTES = 8 << 20
 #: So many words of all blocks are merged by one task.
 SLICE_WORDS = 1 << 21
@@ -80,15 +82,15 @@ def fill_filter(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def read_levels(filters: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of every key, 0 if unseen; ``filters`` has a row for each slice of keys."""
-    n, size = len(filters), filters.shape[1] * 8
+def read_levels(filters: np.ndarray, keys: np.ndarray, n: int | None = None, first: int = 0) -> np.ndarray:
+    """The level of every key, 0 if unseen; ``filters`` has a row for each of ``n`` slices of keys, from ``first`` on."""
+    n, size = n or len(filters), filters.shape[1] * 8
     level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for q in range(1, MAX_LEVEL + 1):
         for probe in range(PROBES):
             k = keys[left]
             at = _bits(k, q, probe, size)
-            left = left[(filters[_slice(k, n), (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            left = left[(filters[_slice(k, n) - first, (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
         if len(left) == 0:
             break
         level[left] = q
@@ -164,14 +166,39 @@ def _total(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "slice": table["slice"], "totals": back, "distinct": distinct})
 
 
-def _filter_slice(size: int):
-    def build(table: pa.Table) -> pa.Table:
-        keys, _, _, counts = _merged(table)
-        return pa.table({"slice": table["slice"][:1], "filter": [fill_filter(keys, counts, size).tobytes()]})
-    return build
+def _filter_slice(table: pa.Table) -> pa.Table:
+    keys, _, _, counts = _merged(table)
+    size = max(LEAST_FILTER_BITS, 1 << (BITS_PER_PAIR * len(keys)).bit_length())
+    return pa.table({"slice": table["slice"][:1], "size": [size], "filter": [fill_filter(keys, counts, size).tobytes()]})
 
 
-def _score(filters, n_train: int, n_distinct: int):
+def _filter_part(filters: DataFrame, first: int, last: int, size: int) -> np.ndarray:
+    """The filters of the slices from ``first`` to before ``last``, each ``size`` bits wide.
+
+    Sizes are powers of two, so a smaller filter that is repeated answers like itself.
+    """
+    part = np.zeros((last - first, size // 8), np.uint8)
+    for row in filters.where(F.col("slice").between(first, last - 1)).toLocalIterator():
+        own = np.frombuffer(row["filter"], np.uint8)
+        part[row["slice"] - first] = np.tile(own, part.shape[1] // len(own))
+    return part
+
+
+def _probe(filters, n: int, first: int, last: int):
+    """The levels of those pairs of every block that are in the slices from ``first`` to before ``last``."""
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = _pairs(_sorted_keys(row["words"])[unpacked(row["tokens"], "<u4")])
+                of = _slice(keys, n)
+                levels = read_levels(filters.value, keys[(of >= first) & (of < last)], n, first)
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([first]), pa.array([last]), pa.array([packed(levels.astype(np.uint8))])],
+                                                 names=["block", "first", "last", "levels"])
+    return probe
+
+
+def _score(filters, n: int, first: int, n_train: int, n_distinct: int):
+    """Scores of all texts; the slices before ``first`` have been probed, the others are in ``filters``."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = filters.value
         for batch in batches:
@@ -183,8 +210,13 @@ def _score(filters, n_train: int, n_distinct: int):
                 count = of_word[tokens]
                 before = np.concatenate([[end_count], count[:-1]])
                 level = np.zeros(len(tokens), np.int64)
-                known = np.flatnonzero((count > 0) & (before > 0))  # other pairs can't have been seen
-                level[known] = read_levels(seen, _pairs(words[tokens])[known])
+                keys = _pairs(words[tokens])
+                of, known = _slice(keys, n), (count > 0) & (before > 0)  # other pairs can't have been seen
+                for part in row.get("probed", ()):
+                    level[(of >= part["first"]) & (of < part["last"])] = unpacked(part["levels"], np.uint8)
+                here = known & (of >= first)
+                level[here] = read_levels(seen, keys[here], n, first)
+                level[~known] = 0
                 # The middle of a level, on the logarithmic scale; level 1 is a single pair.
                 pair = np.where(level > 1, LEVEL_BASE ** (level - 0.5), level)
                 pair = np.minimum(pair, np.minimum(count, before))
@@ -205,21 +237,33 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     in_all = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     n = max(LEAST_SLICES, 1 << (in_all // SLICE_WORDS).bit_length())
-    size = min(MAX_FILTER_BITS, max(1 << 20, 1 << (BITS_PER_PAIR * in_all).bit_length())) // n
     sent = "block long, slice int, keys binary, counts binary"
     (blocks.mapInArrow(_send(n, False), sent).groupBy("slice").applyInArrow(_total, "block long, slice int, totals binary, distinct long")
      .write.parquet(f"{path}/totals"))
     totals = spark.read.schema("block long, slice int, totals binary, distinct long").parquet(f"{path}/totals")
     n_distinct = totals.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     n_train = blocks.select("trained", "ends").mapInArrow(_count_trained, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = (blocks.mapInArrow(_send(n, True), sent).groupBy("slice").applyInArrow(_filter_slice(size), "slice int, filter binary")
-             .collect())  # MAX_FILTER_BITS at most, whatever the corpus
-    filters = np.zeros((n, size // 8), np.uint8)
-    for p in parts:
-        filters[p["slice"]] = np.frombuffer(p["filter"], np.uint8)
+    built = "slice int, size long, filter binary"
+    blocks.mapInArrow(_send(n, True), sent).groupBy("slice").applyInArrow(_filter_slice, built).write.parquet(f"{path}/filters")
+    filters = spark.read.schema(built).parquet(f"{path}/filters")
+    size = filters.agg(F.coalesce(F.max("size"), F.lit(LEAST_FILTER_BITS))).first()[0]
+    at_once = min(n, max(1, BROADCAST_BITS // size))
+    firsts = range(0, n, at_once)
+    levels = "block long, first long, last long, levels binary"
+    for first in firsts[:-1]:
+        part = spark.sparkContext.broadcast(_filter_part(filters, first, first + at_once, size))
+        (blocks.select("block", "tokens", "words").mapInArrow(_probe(part, n, first, first + at_once), levels)
+         .write.mode("append").parquet(f"{path}/levels"))
+        part.destroy()
     back = totals.groupBy("block").agg(F.collect_list(F.struct("slice", "totals")).alias("totals"))
-    return blocks.join(back, "block").select("doc_ids", "ends", "tokens", "words", "totals").mapInArrow(
-        _score(spark.sparkContext.broadcast(filters), n_train, n_distinct),
+    ready, columns = blocks.join(back, "block"), ["doc_ids", "ends", "tokens", "words", "totals"]
+    if len(firsts) > 1:
+        probed = spark.read.schema(levels).parquet(f"{path}/levels").groupBy("block").agg(
+            F.collect_list(F.struct("first", "last", "levels")).alias("probed"))
+        ready, columns = ready.join(probed, "block"), [*columns, "probed"]
+    last_part = spark.sparkContext.broadcast(_filter_part(filters, firsts[-1], n, size))
+    return ready.select(*columns).mapInArrow(
+        _score(last_part, n, firsts[-1], n_train, n_distinct),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

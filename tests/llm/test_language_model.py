@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.llm import language_model
 from fleetpulse.llm.language_model import document_scores, fill_filter, level_of, mix, read_levels, score_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -61,3 +62,11 @@ def test_odd_rows(spark):
         got = [tuple(r)[:5] for r in score_documents(docs, F.expr(trained)).collect()]
         same(got, expected(rows, [trained != "false" and i is not None and i < 4 for i, _ in rows]))
     assert score_documents(docs.limit(0), docs.doc_id > 0).collect() == []
+
+
+def test_filter_grows_beyond_what_is_sent_at_once(spark, tiny_dir, monkeypatch):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    scores = lambda: sorted(map(tuple, score_documents(docs, docs.doc_id % 2 == 0).collect()))
+    whole = scores()
+    monkeypatch.setattr(language_model, "BROADCAST_BITS", 1 << 18)
+    assert scores() == whole
