@@ -15,7 +15,8 @@ named as on the web or not at all.
 
 Defined results for odd rows: a null or empty page has an empty text; markup
 that is cut short or badly nested is read as browsers do, an open paragraph ends
-where the next block begins; repeated rows each get their text; an empty table
+where the next block begins, and a skipped element without its end tag ends with
+its parent; repeated rows each get their text; an empty table
 gives an empty result.
 """
 
@@ -42,6 +43,10 @@ SPLIT_PRICE = 2.0
 BLOCKS = frozenset("""html body main article section header footer nav aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table
     thead tbody tfoot tr td th caption blockquote pre figure figcaption form fieldset details summary address hr center""".split())
 SKIPPED = frozenset("script style head noscript template svg iframe object select textarea button title".split())
+#: Skipped elements whose content is not markup: only their own end tag ends them.
+RAW = frozenset("script style title textarea".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that the start of the same or a related one ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -73,6 +78,7 @@ def read_page(html: str) -> tuple[Element, list[str]]:
     blocks: list[str] = []
     parts: list[str] = []
     at, links, within = 0, 0, root
+    hidden = 0  # where the outermost skipped element is in open_
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -83,19 +89,23 @@ def read_page(html: str) -> tuple[Element, list[str]]:
             blocks.append(text)
 
     def close(k: int) -> None:
-        nonlocal within, links
+        nonlocal within, links, hidden
         if any(e is not None for _, e in open_[k:]):
             end_block()
         links -= sum(t == "a" for t, _ in open_[k:])
         del open_[k:]
+        hidden = hidden if hidden < k else 0
         within = next(e for _, e in reversed(open_) if e is not None)
 
     while at < len(html):
         m = _MARKUP.search(html, at)
         text = html[at:m.start() if m else len(html)]
-        parts.append(text)
-        if links:
-            within.links += len(text)
+        if open_[-1][0] == "head" and text.strip():
+            close(len(open_) - 1)
+        if not hidden:
+            parts.append(text)
+            if links:
+                within.links += len(text)
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -106,10 +116,29 @@ def read_page(html: str) -> tuple[Element, list[str]]:
             if k:
                 close(k)
             continue
-        if tag in SKIPPED:
+        if open_[-1][0] == "head" and tag not in IN_HEAD:
+            close(len(open_) - 1)
+        in_svg = tag == "svg" or hidden and any(t == "svg" for t, _ in open_[hidden:])
+        if in_svg and m[3].endswith("/"):
+            continue
+        if tag in RAW and not in_svg:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
+        if hidden or tag in SKIPPED:
+            if hidden and open_[hidden][0] in ("button", "select"):  # the next item or cell ends the one around them
+                for i in range(len(open_) - 1, 0, -1):
+                    if tag in ENDED_BY.get(open_[i][0], ()):
+                        close(i)
+                        break
+                    if open_[i][0] in ("ul", "ol", "dl", "table"):
+                        break
+            if hidden or tag in SKIPPED:
+                if tag not in VOID:
+                    hidden = hidden or len(open_)
+                    links += tag == "a"
+                    open_.append((tag, None))
+                continue
         within.tags += 1
         if tag in VOID:
             parts.append(" ")

@@ -43,6 +43,16 @@ def test_reading(html, blocks):
     assert read_page(html)[1] == blocks
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<html><head><title>t</title><meta charset=utf-8><body><p>a</p>", ["a"]), ("<head><style>p{}</style><p>a<p>b", ["a", "b"]),
+    ("<head><title>t</title>a", ["a"]), ("<head><noscript><img src=x></noscript><link></head><p>a", ["a"]),
+    ("<div><button>no</div><p>a</p>", ["a"]), ("<div><select><option>no<option>no</div>a", ["a"]), ("<p>a<svg class=x />b</p>c", ["ab", "c"]),
+    ("<p><svg><title/><path d='M0'/><g></svg>a</p>", ["a"]), ("<ul><li>a<button>no<li>b</ul>c", ["a", "b", "c"]),
+    ("<button><div>no</div>no</button>a", ["a"]), ("<ul><li><template><li>no</li></template>a</ul>", ["a"]), ("a<textarea><p>no", ["a"])])
+def test_skipped_elements_end_with_their_parent(html, blocks):
+    assert read_page(html)[1] == blocks
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (1, None, "", 0), (None, "v", "<p>" * 3000 + "x", 0)], "page_id long, url string, html string, text int")
     assert [(r.page_id, r.url, r.n_chars) for r in extract_pages(pages.limit(2)).collect()] == [(1, "u", 0), (1, None, 0)]
