@@ -44,7 +44,7 @@ COVERED_PERCENT = 50
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 28
 BLOCK_BITS = 16
-STEP_BYTES = 8 << 20
+STEP_BYTES = 3 << 20
 
 _CHARACTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 
@@ -127,7 +127,7 @@ def _bits(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def _locally_frequent(texts: DataFrame) -> np.ndarray:
+def _locally_frequent(texts: DataFrame) -> bytes:
     """The table of phrases that are frequent in some shard: ``FILTER_BITS`` decide on the bit of a hash."""
     keys = texts.mapInArrow(_hashes, "key long").repartition("key").groupBy("key").count().where(F.col("count") >= local_support())
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
@@ -135,7 +135,7 @@ def _locally_frequent(texts: DataFrame) -> np.ndarray:
     table = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
     for row in blocks.distinct().groupBy("block").applyInArrow(_bits, "block long, bits binary").toLocalIterator():
         table[row.block] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
+    return table.tobytes()
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
@@ -145,9 +145,10 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     kept = docs.sparkSession.sparkContext.broadcast(_locally_frequent(texts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(kept.value, np.uint8)
         for lang, some in _by_language(batches):
             phrases = _Phrases(lang, some)
-            for n, (names, counts) in enumerate([([""], np.array([len(phrases.index)])), *phrases.counted(kept.value)]):
+            for n, (names, counts) in enumerate([([""], np.array([len(phrases.index)])), *phrases.counted(table)]):
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(lang, len(names)), pa.repeat(pa.scalar(n, pa.int32()), len(names)), pa.array(names, pa.string()), pa.array(counts)],
                     names=["lang", "n_words", "phrase", "count"])
