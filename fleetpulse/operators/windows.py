@@ -144,20 +144,24 @@ def _slices_to_windows(df: DataFrame, cfg: MonitorConfig) -> DataFrame:
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w", "_slice")
 
 
-def line_vehicle_counts(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
-                        time_col: str = "gps_time") -> DataFrame:
-    """Distinct vehicles per line in sliding windows (a ping lies in size/step windows).
-
-    Pings are first reduced to distinct (slice, line, vehicle) triples, where a
-    slice is the gcd of size and step, and only those are expanded into their
-    windows, so the expansion never multiplies raw pings.
-    """
+def line_sightings(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG, time_col: str = "gps_time") -> DataFrame:
+    """The distinct (slice, line, vehicle) triples of ``pings``; a slice is the gcd of window size and step."""
     sliced, _ = _sliding_slices(pings, cfg, time_col)
-    triples = sliced.select("_slice", "line", "vehicle_id").distinct()
-    return _slices_to_windows(triples, cfg).groupBy("window_start", "window_end", "line") \
+    return sliced.select("_slice", "line", "vehicle_id").dropDuplicates()
+
+
+def count_sightings(sightings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct vehicles per sliding window and line; only the triples are expanded into their windows, never raw pings."""
+    return _slices_to_windows(sightings, cfg).groupBy("window_start", "window_end", "line") \
         .agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
 
 
+def line_vehicle_counts(pings: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG,
+                        time_col: str = "gps_time") -> DataFrame:
+    """Distinct vehicles per line in sliding windows (a ping lies in size/step windows)."""
+    return count_sightings(line_sightings(pings, cfg, time_col), cfg)
+
+
 def rank_top_lines(counts: DataFrame, k: int) -> DataFrame:
     """Top ``k`` lines per window by count descending, then line text ascending."""
     w = Window.partitionBy("window_start").orderBy(F.desc("vehicle_count"), F.asc("line"))

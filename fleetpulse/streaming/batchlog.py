@@ -1,28 +1,18 @@
-"""Per-micro-batch result folders and windowed views kept exact under late data.
+"""Per-micro-batch result folders.
 
 A *batch log* is a Parquet folder partitioned by ``batch_id``. Writing batch
 ``n`` again (after a failure) replaces that partition only, so replays are
-idempotent. A keyed view over the log takes, for each key, the rows of the
+idempotent. A keyed view over the log takes, for each key, the row of the
 greatest batch that wrote it.
-
-A *windowed view* keeps small per-window partial aggregates as snapshots per
-hour of window start. Each micro-batch merges its partials into the latest
-snapshots of the hours it touched and rewrites only those hours, so a ping
-is never dropped as late: however old it is, its hour is merged and its
-windows replaced, and the work per batch is bounded by the hours it touches,
-not by the history kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.sinks.tables import latest_version, path_exists, version_path, write_version
+from fleetpulse.sinks.tables import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
@@ -32,104 +22,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of the log; none if nothing was written yet."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    """The columns of ``schema`` from all rows of the log; none if nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
-    """Rows written by the greatest batch for each key; the batch column is dropped."""
-    newest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [*key, "batch_id"], "left_semi").drop("batch_id")
-
-
-@dataclass
-class WindowedView:
-    """A windowed result maintained from mergeable partial aggregates.
-
-    ``partials`` turns a micro-batch of pings into partial rows carrying
-    ``window_start``; ``combine`` merges partial rows of the same key into
-    one (it must be idempotent); ``finalize`` turns the combined partials of
-    some windows into their final rows.
-
-    State and results are kept as snapshots per hour of ``window_start``:
-    ``<root>/state/<name>/version=<batch>/part=<state|rows>/bucket=<hour>``.
-    A small index (``.../index/version=<batch>``) maps every hour to the
-    version holding its latest snapshot. A micro-batch reads the latest
-    snapshots of only the hours it touches, merges its partials in, writes
-    those hours as version ``batch`` and then the new index, so replaying a
-    batch rewrites the same version and readers only ever see committed
-    indexes.
-    """
-
-    name: str
-    partials: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-    finalize: Callable[[DataFrame], DataFrame]
-
-    def _base(self, root: str) -> str:
-        return f"{root}/state/{self.name}"
-
-    def _index_path(self, root: str) -> str:
-        return f"{self._base(root)}/index"
-
-    def _snapshot(self, root: str, version: int, part: str, bucket: str) -> str:
-        return f"{self._base(root)}/version={version}/part={part}/bucket={bucket}"
-
-    def _index(self, spark: SparkSession, root: str, below: int | None = None) -> dict[str, int]:
-        v = latest_version(spark, self._index_path(root), below=below)
-        if v is None:
-            return {}
-        # The index has one row per hour of data, so it is small enough to hold on the driver.
-        return {r["bucket"]: r["version"] for r in spark.read.parquet(version_path(self._index_path(root), v)).collect()}
-
-    def update(self, pings: DataFrame, batch_id: int, root: str) -> DataFrame | None:
-        """Applies one micro-batch; returns the final rows of the hours it touched."""
-        spark = pings.sparkSession
-        parts = self.partials(pings).withColumn("bucket", hour_bucket(F.col("window_start"))).persist()
-        try:
-            buckets = [r[0] for r in parts.select("bucket").distinct().collect()]
-            if not buckets:
-                return None
-            index = self._index(spark, root, below=batch_id)
-            batch_parts = parts.drop("bucket")
-            previous = [self._snapshot(root, index[b], "state", b) for b in buckets if b in index]
-            if previous:
-                # One scan over the latest snapshot of every touched hour, merged with the batch.
-                stored = spark.read.schema(batch_parts.schema).parquet(*previous)
-                merged = self.combine(batch_parts.unionByName(stored))
-            else:
-                merged = batch_parts  # partials of one batch are already one row per key
-            # Rebalancing by hour gives few files per hour, and splits an hour that is too much for one task.
-            merged = merged.withColumn("bucket", hour_bucket(F.col("window_start"))).hint("rebalance", F.col("bucket")).persist()
-            try:
-                version_dir = f"{self._base(root)}/version={batch_id}"
-                merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=state")
-                rows = self.finalize(merged.drop("bucket")) \
-                    .withColumn("bucket", hour_bucket(F.col("window_start"))).hint("rebalance", F.col("bucket"))
-                rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{version_dir}/part=rows")
-            finally:
-                merged.unpersist()
-            index.update({b: batch_id for b in buckets})
-            table = spark.createDataFrame(sorted(index.items()), "bucket string, version long")
-            write_version(table.coalesce(1), self._index_path(root), batch_id)
-            return spark.read.parquet(f"{version_dir}/part=rows").drop("bucket")
-        finally:
-            parts.unpersist()
-
-    def _read_rows(self, spark: SparkSession, root: str, index: dict[str, int]) -> DataFrame | None:
-        # Every hour of the index has rows, so a snapshot that is gone must stop the job.
-        paths = [self._snapshot(root, v, "rows", b) for b, v in sorted(index.items())]
-        if not paths:
-            return None
-        sample = spark.read.parquet(paths[0])
-        return spark.read.schema(sample.schema).parquet(*paths)
-
-    def read(self, spark: SparkSession, root: str, no_pings: DataFrame) -> DataFrame:
-        """The final rows of every window, from the latest committed index; before the first, those of ``no_pings``."""
-        rows = self._read_rows(spark, root, self._index(spark, root))
-        return self.finalize(self.partials(no_pings)) if rows is None else rows
-
-
-def hour_bucket(window_start: Column) -> Column:
-    """The hour of a window start as ``yyyy-MM-dd-HH`` (the snapshot unit)."""
-    return F.date_format(window_start, "yyyy-MM-dd-HH")
+    """The row that the greatest batch wrote for each key; the batch column is dropped."""
+    rest = [c for c in log.columns if c not in (*key, "batch_id")]
+    return log.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("row")).select(*key, "row.*")

@@ -3,7 +3,7 @@
 Each ``start_*`` function starts a query and returns it; each ``run_*``
 function runs a query over everything available (``availableNow``), waits
 for it and returns the resulting table. Outputs live under ``root``:
-``root/checkpoint`` for progress, ``root/tables/<name>`` for results. Using
+``root/checkpoint/<query>`` for progress, ``root/tables/<name>`` for results. Using
 the same ``root`` again resumes from the checkpoint.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,15 +24,15 @@ from fleetpulse.sources.alerts import ALERT_COLUMNS, ALERT_MESSAGE_SCHEMA, decod
 from fleetpulse.sources.pings import (
     MESSAGE_SCHEMA, PING_COLUMNS, REJECT_COLUMNS, classify_ping_messages, read_file_stream, read_ping_stream,
 )
-from fleetpulse.streaming.batchlog import WindowedView, read_log, write_batch
-from fleetpulse.streaming.views import top_lines_view, window_metrics_view
+from fleetpulse.streaming.batchlog import read_log, write_batch
+from fleetpulse.streaming.views import WindowedView, top_lines_view, window_metrics_view
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
 def _start(stream: DataFrame, fn: BatchFn, root: str, name: str, available_now: bool = True,
-           processing_time: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", f"{root}/checkpoint").foreachBatch(fn)
+           processing_time: str | None = None, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", f"{root}/checkpoint/{name}").foreachBatch(fn)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -89,23 +89,21 @@ def run_ping_ingest(spark: SparkSession, source: str, root: str, cfg: MonitorCon
 
 # --- windowed indicators ---------------------------------------------------------------------
 
-def windows_batch(views: list[WindowedView], root: str, after: Callable | None = None,
-                  cfg: MonitorConfig = DEFAULT_CONFIG) -> BatchFn:
-    def fn(raw: DataFrame, batch_id: int) -> None:
-        pings = _accepted(classified(raw, cfg)).persist()
-        try:
-            emitted = {v.name: v.update(pings, batch_id, root) for v in views}
-            if after is not None:
-                after(pings, batch_id, emitted)
-        finally:
-            pings.unpersist()
-    return fn
+def start_windowed(spark: SparkSession, source: str, root: str, views: list[WindowedView],
+                   cfg: MonitorConfig = DEFAULT_CONFIG, processing_time: str | None = None, **kw) -> list[StreamingQuery]:
+    """One query with its own state and checkpoint for each view."""
+    def log_changes(view: WindowedView) -> BatchFn:
+        return lambda changed, batch_id: write_batch(changed, view.path(root), batch_id)
+
+    pings = _accepted(classified(ping_stream(spark, source, cfg, **kw), cfg))
+    return [_start(v.changes(pings), log_changes(v), root, v.name, processing_time=processing_time, mode="update") for v in views]
 
 
 def run_windowed(spark: SparkSession, source: str, root: str, views: list[WindowedView],
-                 cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> dict[str, DataFrame | None]:
+                 cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> dict[str, DataFrame]:
     """Maintains the given windowed views over the ping topic; returns each final view."""
-    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, cfg=cfg), root, "windows"))
+    for query in start_windowed(spark, source, root, views, cfg, **kw):
+        _run(query)
     return {v.name: v.read(spark, root, no_pings(spark, cfg)) for v in views}
 
 
@@ -235,128 +233,81 @@ def run_clock(spark: SparkSession, source: str, root: str, cfg: MonitorConfig =
 
 # --- indicator views -------------------------------------------------------------------------
 
-VIEW_COLUMNS = ["indicator", "window_start", "value", "expires_at"]
-
-
-def _indicator_rows(metrics: DataFrame | None, tops: DataFrame | None, cfg: MonitorConfig) -> DataFrame | None:
-    parts = []
-    ttl = F.expr(f"INTERVAL {cfg.indicator_ttl_seconds} SECONDS")
-    if metrics is not None:
-        parts.append(metrics.select(F.lit("online_count").alias("indicator"), "window_start",
-                                    F.col("online_count").cast("string").alias("value"),
-                                    (F.col("window_end") + ttl).alias("expires_at")))
-        parts.append(metrics.select(F.lit("status_dist").alias("indicator"), "window_start",
-                                    F.to_json(F.struct("moving", "parking", "offline")).alias("value"),
-                                    (F.col("window_end") + ttl).alias("expires_at")))
-        parts.append(metrics.filter(F.col("avg_speed").isNotNull()).select(
-            F.lit("avg_speed").alias("indicator"), "window_start",
-            speed_payload(F.col("avg_speed"), F.col("traffic_status")).alias("value"),
-            (F.col("window_end") + ttl).alias("expires_at")))
-    if tops is not None:
-        grouped = tops.groupBy("window_start", "window_end").agg(
-            F.sort_array(F.collect_list(F.struct("rank", "line", "vehicle_count"))).alias("r"))
-        parts.append(grouped.select(
-            F.lit("top5_lines").alias("indicator"), "window_start",
-            F.to_json(F.transform("r", lambda e: F.struct(e["line"].alias("line"),
-                                                           e["vehicle_count"].alias("count")))).alias("value"),
-            (F.col("window_end") + ttl).alias("expires_at")))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def views_batch_step(emitted: dict, batch_id: int, root: str, cfg: MonitorConfig) -> None:
-    """Keeps one row per indicator from the newest window that produced it."""
-    spark = None
-    fresh = _indicator_rows(emitted.get("window_metrics"), emitted.get("top_lines"), cfg)
-    if fresh is None:
-        return
-    spark = fresh.sparkSession
-    path = f"{root}/tables/indicator_views"
-    prev_v = latest_version(spark, path, below=batch_id)
-    rows = fresh.withColumn("newer", F.lit(1))
-    if prev_v is not None:
-        rows = rows.unionByName(spark.read.parquet(version_path(path, prev_v)).withColumn("newer", F.lit(0)))
-    # A window that gets more pings in a later batch replaces its own earlier value.
-    best = rows.groupBy("indicator") \
-        .agg(F.max_by(F.struct(*VIEW_COLUMNS[1:]), F.struct("window_start", "newer")).alias("v")) \
-        .select("indicator", "v.*")
-    write_version(best, path, batch_id)
+def _indicator_rows(metrics: DataFrame, tops: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    """The payload of every indicator for the windows in ``metrics`` and ``tops``."""
+    expires = (F.col("window_end") + F.expr(f"INTERVAL {cfg.indicator_ttl_seconds} SECONDS")).alias("expires_at")
 
+    def payload(rows: DataFrame, indicator: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(indicator).alias("indicator"), "window_start", value.alias("value"), expires)
 
-def read_indicator_views(spark: SparkSession, root: str, as_of=None) -> DataFrame | None:
-    """The kept indicator values; with ``as_of`` (local time), expired values are left out."""
-    v = read_latest(spark, f"{root}/tables/indicator_views")
-    if v is None:
-        return None
-    if as_of is not None:
-        v = v.filter(F.col("expires_at") > F.lit(as_of).cast(v.schema["expires_at"].dataType))
-    return v.select("indicator", "window_start", "value")
+    ranked = tops.groupBy("window_start", "window_end").agg(F.sort_array(F.collect_list(F.struct("rank", "line", "vehicle_count"))).alias("r"))
+    lines = F.transform("r", lambda e: F.struct(e["line"].alias("line"), e["vehicle_count"].alias("count")))
+    return (payload(metrics, "online_count", F.col("online_count").cast("string"))
+            .union(payload(metrics, "status_dist", F.to_json(F.struct("moving", "parking", "offline"))))
+            .union(payload(metrics.where("avg_speed IS NOT NULL"), "avg_speed", speed_payload(F.col("avg_speed"), F.col("traffic_status"))))
+            .union(payload(ranked, "top5_lines", F.to_json(lines))))
 
 
-def run_indicator_views(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
-                        **kw) -> DataFrame:
-    views = [window_metrics_view(cfg), top_lines_view(cfg)]
+def read_indicator_views(spark: SparkSession, root: str, as_of=None, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each indicator's value in the newest window that has one; with ``as_of`` (local time), expired values are left out.
 
-    def after(pings, batch_id, emitted):
-        views_batch_step(emitted, batch_id, root, cfg)
+    Only the windows that can hold such a value are read from the kept rows.
+    """
+    metrics, tops, none = window_metrics_view(cfg), top_lines_view(cfg), no_pings(spark, cfg)
 
-    _run(_start(ping_stream(spark, source, cfg, **kw), windows_batch(views, root, after, cfg), root,
-                "indicator_views"))
-    return read_indicator_views(spark, root)
+    def newest_windows(log: DataFrame) -> Column:
+        last = log.agg(F.max("window_start"), F.max(F.when(F.col("moving_pings") > 0, F.col("window_start")))).first()
+        return F.col("window_start").isin([t for t in last if t is not None])
 
+    def newest_slice(log: DataFrame) -> Column:
+        return F.col("_slice") == F.lit(log.agg(F.max("_slice")).first()[0]).cast("timestamp_ntz")
 
-# --- the whole monitor -----------------------------------------------------------------------
+    rows = _indicator_rows(metrics.result(metrics.newest_rows(spark, root, none, newest_windows)),
+                           tops.result(tops.newest_rows(spark, root, none, newest_slice)), cfg)
+    newest = rows.groupBy("indicator").agg(F.max_by(F.struct("window_start", "value", "expires_at"), "window_start").alias("v")).select("indicator", "v.*")
+    if as_of is not None:
+        newest = newest.where(F.col("expires_at") > F.lit(as_of).cast("timestamp_ntz"))
+    return newest.select("indicator", "window_start", "value")
 
-def monitor_batch(root: str, cfg: MonitorConfig, parallelism: int = 4) -> BatchFn:
-    """One micro-batch of the monitor: every product from one read of the source.
 
-    The products do not depend on each other (except the indicator views,
-    which follow the two windowed views), so their Spark jobs are submitted
-    from a small thread pool and run side by side on the cluster.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+def run_indicator_views(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
+                        **kw) -> DataFrame:
+    run_windowed(spark, source, root, [window_metrics_view(cfg), top_lines_view(cfg)], cfg, **kw)
+    return read_indicator_views(spark, root, cfg=cfg)
 
-    views = [window_metrics_view(cfg), top_lines_view(cfg)]
 
+# --- the whole monitor -----------------------------------------------------------------------
+
+def monitor_batch(root: str, cfg: MonitorConfig) -> BatchFn:
+    """One micro-batch of the products that need no windows: quarantine, alerts, positions and the clock."""
     def fn(raw: DataFrame, batch_id: int) -> None:
         batch = classified(raw, cfg).persist()
         try:
-            pings = _accepted(batch).persist()
-            try:
-                with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                    quarantine = pool.submit(
-                        write_batch, batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                        f"{root}/tables/quarantine", batch_id)
-                    updates = {v.name: pool.submit(v.update, pings, batch_id, root) for v in views}
-                    others = [pool.submit(alert_batch_step, pings, batch_id, root, cfg),
-                              pool.submit(position_batch_step, pings, batch_id, root),
-                              pool.submit(clock_batch_step, pings, batch_id, root)]
-                    emitted = {name: f.result() for name, f in updates.items()}
-                    views_batch_step(emitted, batch_id, root, cfg)
-                    for f in [quarantine, *others]:
-                        f.result()
-            finally:
-                pings.unpersist()
+            write_batch(batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{root}/tables/quarantine", batch_id)
+            pings = _accepted(batch)
+            alert_batch_step(pings, batch_id, root, cfg)
+            position_batch_step(pings, batch_id, root)
+            clock_batch_step(pings, batch_id, root)
         finally:
             batch.unpersist()
     return fn
 
 
 def start_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
-                  processing_time: str | None = None, **kw) -> StreamingQuery:
-    """Starts the monitor (``availableNow`` unless a processing-time trigger is given)."""
-    return _start(ping_stream(spark, source, cfg, **kw), monitor_batch(root, cfg), root, "monitor",
-                  processing_time=processing_time)
+                  processing_time: str | None = None, **kw) -> list[StreamingQuery]:
+    """Starts the monitor's queries (``availableNow`` unless a processing-time trigger is given).
+
+    Each windowed product has a query with its own state; all others share one.
+    """
+    others = _start(ping_stream(spark, source, cfg, **kw), monitor_batch(root, cfg), root, "monitor", processing_time=processing_time)
+    return [others, *start_windowed(spark, source, root, [window_metrics_view(cfg), top_lines_view(cfg)], cfg, processing_time, **kw)]
 
 
 def run_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
     """Runs the monitor over everything available; returns the indicator views."""
-    _run(start_monitor(spark, source, root, cfg, **kw))
-    return read_indicator_views(spark, root)
+    for query in start_monitor(spark, source, root, cfg, **kw):
+        _run(query)
+    return read_indicator_views(spark, root, cfg=cfg)
 
 
 # --- alert history loader --------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from fleetpulse.operators import windows as wi
 from fleetpulse.sources.pings import decode_ping_messages
 from fleetpulse.streaming import jobs
 from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
-from fleetpulse.sinks.tables import committed_versions
 from tests.compare import rows_of_spark
 
 PARTS = 4
@@ -48,23 +48,21 @@ def test_windowed_stream_equals_batch_with_restart(spark, split_source, tmp_path
     root = str(tmp_path / "w")
     views = [window_metrics_view(), top_lines_view(), arrival_metrics_view()]
     opts = {"maxFilesPerTrigger": "1"}
-    # First run stops after two files; the second resumes from the checkpoint.
-    stream = jobs.ping_stream(spark, flat, options=opts)
-    q = jobs._start(stream, jobs.windows_batch(views, root), root, "w1", available_now=False,
-                    processing_time="1 second")
-    import time
-
+    # The first run stops after a file or more; the second resumes from the checkpoints and their state.
+    queries = jobs.start_windowed(spark, flat, root, views, processing_time="1 second", options=opts)
     deadline = time.time() + 120
-    while time.time() < deadline and len(q.recentProgress) < 2:
-        time.sleep(0.5)
-    q.stop()
+    while time.time() < deadline and any(len(q.recentProgress) < 1 for q in queries):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
     out = jobs.run_windowed(spark, flat, root, views, options=opts)
     pings = decode_ping_messages(messages)
     _same(wi.window_metrics(pings), out["window_metrics"])
     _same(wi.top_lines_by_window(pings), out["top_lines"])
-    _same(wi.window_metrics(pings, time_col="arrival_time", order=("arrival_time", "msg_offset"))
-          .drop("window_start", "window_end").limit(0), out["arrival_metrics"].drop("window_start", "window_end").limit(0))
-    assert len(committed_versions(spark, f"{root}/state/window_metrics/index")) >= 2
+    per_window = wi.window_metrics(pings.withColumn("gps_time", F.col("arrival_time").cast("timestamp_ntz")))
+    _same(per_window.withColumns({c: F.col(c).cast("timestamp") for c in ("window_start", "window_end")}), out["arrival_metrics"])
+    batches = spark.read.parquet(f"{root}/tables/window_metrics").select("batch_id").distinct().count()
+    assert batches == PARTS
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
@@ -83,8 +81,6 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     assert again["alerts"] == al.speed_alerts(pings).count()
     _same(po.latest_positions(pings), jobs.read_positions(spark, root))
     _same(su.data_clock(pings), jobs.read_clock(spark, root))
-    views = {r["indicator"] for r in jobs.read_indicator_views(spark, root).collect()}
-    assert views == {"online_count", "status_dist", "avg_speed", "top5_lines"}
 
 
 def test_ingest_stream_splits_every_message_once(spark, split_source, tmp_path):
@@ -149,5 +145,6 @@ def test_streams_without_a_valid_ping_return_no_rows(spark, scratch_dir):
     # Made up for the test: a topic whose only message is cut short.
     spark.createDataFrame([(1, 0, None, None, bytearray(b'{"chehao":'))], MESSAGE_SCHEMA) \
         .write.parquet(f"{scratch_dir}/ping_messages.parquet")
-    for job in (streams.stream_online_count, streams.stream_top_lines, streams.ping_ingest_stream, streams.stream_speed_alerts):
+    for job in (streams.stream_online_count, streams.stream_top_lines, streams.ping_ingest_stream, streams.stream_speed_alerts,
+                streams.stream_indicator_views, streams.monitor_stream_job):
         assert job(spark, scratch_dir).count() == 0
