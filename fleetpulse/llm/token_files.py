@@ -45,7 +45,7 @@ BLOCK = 2048
 PACKED_SHARE = 0.95
 SEGMENT_TOKENS = 1 << 20
 #: Texts of about so many bytes are encoded at a time.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 8 << 20
 MAX_KNOWN_WORDS = 200_000
 #: Latin letters and at most one mark after them: the tokenizer lowers the letters and splits off the mark.
 SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)").fullmatch
@@ -113,6 +113,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges = self.tokenizer.model
         self.known = Remembered(MAX_KNOWN_WORDS)
+        self.whole = Remembered(MAX_KNOWN_WORDS)
 
     def _new_ids(self, words: list[str]) -> Iterator[bytes]:
         # Lower-case ASCII letters are one piece as they stand, so they go straight to the vocabulary's merges.
@@ -131,7 +132,7 @@ class WordEncoder:
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``END_ID``, and the number of ids per text."""
         names, index, starts = words_of(texts)
-        coded = self._ids_of_words(names)
+        coded = self.whole.look_up(names, self._ids_of_words)
         ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
         ids, word_ends = spread(np.frombuffer(b"".join(coded), "<u4"), ends, index)
         text_ends = np.concatenate([[0], word_ends])[starts]
