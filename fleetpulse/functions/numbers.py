@@ -30,6 +30,12 @@ def finite_number(text: Column) -> Column:
 
 
 def integer_text(text: Column) -> Column:
-    """Decimal text truncated toward zero to an integer, as text (``7.0`` -> ``7``), exact to 32 digits; else null."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("decimal(38,6)"))
-    return F.regexp_replace(F.regexp_replace(value.cast("string"), r"\..*$", ""), "^-0$", "0")
+    """Decimal text truncated toward zero to an integer, as text (``7.0`` -> ``7``), however long it is; else null.
+
+    Numbers with an exponent are exact to 32 digits, and longer ones to those that a double has; null if it is infinite.
+    """
+    whole = F.regexp_replace(text, r"^\s*\+?(-?)0*([0-9]*)[\s\S]*$", "$1$2")
+    scaled = F.coalesce(F.regexp_replace(F.trim(text).try_cast("decimal(38,6)").cast("string"), r"\..*$", ""),
+                        F.format_string("%.0f", finite(F.trim(text).try_cast("double"))))
+    value = F.when(text.rlike(DECIMAL_PATTERN), F.when(text.rlike("[eE]"), F.when(finite_number(text).isNotNull(), scaled)).otherwise(whole))
+    return F.regexp_replace(value, "^-?0?$", "0")

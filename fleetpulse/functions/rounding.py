@@ -34,3 +34,13 @@ def round_tenths_exact(x: Column, ties: str = "even") -> Column:
 def mean_of(total: Column, count: Column) -> Column:
     """The mean from a sum and a count; null without values."""
     return F.when(count > 0, total / count)
+
+
+def mean_in_tenths(total: Column, count: Column) -> Column:
+    """The mean from a decimal sum and a count, rounded to tenths as decimals with exact halves to even; null if none fits."""
+    tenths = total.try_cast("decimal(34,9)") * F.lit(10).cast("decimal(2,0)")
+    n = count.cast("decimal(20,0)")
+    floor = F.floor((tenths - tenths % n) / n).cast("double")
+    rest = (tenths % n) * 2
+    up = (rest > n) | ((rest == n) & (F.pmod(floor, F.lit(2.0)) == 1.0))
+    return F.when(count > 0, (floor + F.when(up, 1.0).otherwise(0.0)) / 10.0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import CONGESTED, DEFAULT_CONFIG, FREE_FLOW, SLOW, MonitorConfig
 from fleetpulse.functions.geo import reproject_wgs84_to_bd09
 from fleetpulse.functions.labels import marker_color, strip_route_suffix
-from fleetpulse.functions.rounding import mean_of, round_tenths_exact
+from fleetpulse.functions.rounding import mean_in_tenths, mean_of, round_tenths_exact
 from fleetpulse.functions.times import epoch_micros_local
 from fleetpulse.operators.alerts import alert_type
 from fleetpulse.operators.filters import around_instant
@@ -65,13 +65,14 @@ def _candidates_at(pings: DataFrame, at: Column, tol_seconds: int) -> DataFrame:
 def snapshots(candidates: DataFrame) -> DataFrame:
     """Per instant and vehicle, the nearest candidate (ties: earlier, slower, smaller lat, lng, line).
 
-    The route text is the last tie-break only so that repeated reports that
-    differ in nothing else resolve the same way on every run.
+    The route, as it is shown, is the last tie-break, so that repeated reports
+    that differ in nothing else resolve the same way on every run.
     """
     diff = F.abs(F.timestamp_diff("MICROSECOND", F.col("at"), F.col("gps_time")))
     nearest = candidates.groupBy("at", "vehicle_id").agg(F.min_by(
         F.struct("gps_time", "lat", "lng", "speed", "line"),
-        F.struct(diff.alias("d"), F.col("gps_time"), F.col("speed"), F.col("lat"), F.col("lng"), F.col("line")),
+        F.struct(diff.alias("d"), F.col("gps_time"), F.col("speed"), F.col("lat"), F.col("lng"),
+                 strip_route_suffix(F.col("line")).alias("line")),
     ).alias("p"))
     flat = nearest.select("at", "vehicle_id", "p.*")
     bd = reproject_wgs84_to_bd09(flat, "lng", "lat", "bd_lng", "bd_lat")
@@ -114,8 +115,8 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
         F.count("*").alias("online_count"),
         F.count_if(F.col("last_speed") > 0).alias("moving"),
         F.count_if(F.col("last_speed") == 0).alias("parking"),
-        mean_of(F.when(F.sum("_fit") == F.sum("_n"), F.sum("_written").cast("double")).otherwise(F.sum("_sum")),
-                F.sum("_n")).alias("_mean"),
+        F.when(F.sum("_fit") == F.sum("_n"), F.sum("_written")).alias("_written"),
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"),
     )
     lines = candidates.select("at", strip_route_suffix(F.col("line")).alias("line"), "vehicle_id") \
         .groupBy("at", "line").agg(F.count_distinct("vehicle_id").alias("count"))
@@ -123,7 +124,7 @@ def indicators_for(candidates: DataFrame, instants: DataFrame, cfg: MonitorConfi
     top = lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= cfg.top_k) \
         .groupBy("at").agg(F.sort_array(F.collect_list(F.struct("_r", "line", "count"))).alias("_top"))
     joined = instants.join(per_instant, "at", "left").join(top, "at", "left")
-    rounded = round_tenths_exact(F.col("_mean"))
+    rounded = F.coalesce(mean_in_tenths(F.col("_written"), F.col("_n")), round_tenths_exact(mean_of(F.col("_sum"), F.col("_n"))))
     avg = F.when(F.col("online_count").isNull(), F.lit(0.0)).otherwise(F.coalesce(rounded, F.lit(0.0)))
     status = (F.when(F.col("online_count").isNull(), F.lit(FREE_FLOW))
               .when(avg > cfg.free_flow_above, F.lit(FREE_FLOW))

@@ -255,7 +255,7 @@ def _instant(p: DataFrame, date: str | None, clock: str | None) -> str | None:
     """The local instant of a date and a clock text, whose seconds are ignored; null without a valid one."""
     first = F.date_format(F.to_date(F.min("gps_time")), "yyyy-MM-dd")
     date = date or p.agg(first).first()[0]
-    at = request_instant(F.lit(date).cast("string"), F.lit(clock or "08:00"))
+    at = request_instant(F.lit(date).cast("string"), F.lit(clock or "12:00"))
     return p.sparkSession.range(1).select(F.date_format(at, "yyyy-MM-dd HH:mm:ss")).first()[0]
 
 
@@ -268,7 +268,7 @@ def _span(p: DataFrame) -> tuple[str, str]:
 
 def snapshot_at_instant(spark: SparkSession, data_dir: str, date: str | None = None, clock: str | None = None,
                         cfg: MonitorConfig = CFG) -> DataFrame:
-    """Fleet snapshot at a past instant (default: 08:00 on the archive's first day)."""
+    """Fleet snapshot at a past instant (default: 12:00 on the archive's first day)."""
     p = archive_pings(spark, data_dir, cfg)
     return hi.snapshot_at(p, F.lit(_instant(p, date, clock)).cast("timestamp_ntz"), cfg)
 

@@ -22,8 +22,8 @@ _ARCHIVE_PINGS = _ARCHIVE + [
                       "WHERE reason IS NULL"),
     ("archive_bd09", "bd09:archive_pings"),
 ]
-# Instants: 08:00 on the archive's first day; every minute of its span; the stored requests.
-_FIRST_MORNING = ("instants", "SELECT CAST(CAST(min(gps_time) AS DATE) AS TIMESTAMP) + INTERVAL 8 HOUR AS \"at\" "
+# Instants: 12:00 on the archive's first day; every minute of its span; the stored requests.
+_FIRST_NOON = ("instants", "SELECT CAST(CAST(min(gps_time) AS DATE) AS TIMESTAMP) + INTERVAL 12 HOUR AS \"at\" "
                               "FROM archive_pings")
 _SPAN = ("instants", "SELECT unnest(generate_series(date_trunc('minute', min(gps_time)), "
                      "date_trunc('minute', max(gps_time)), INTERVAL 1 MINUTE)) AS \"at\" FROM archive_pings")
@@ -77,8 +77,8 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "current_indicators": [],
     "dashboard_clock": [],
     "stale_vehicle_positions": [],
-    "snapshot_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("snapshot_rows", "snapshot_rows")],
-    "alerts_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("alert_rows", "alert_rows")],
+    "snapshot_at_instant": _ARCHIVE_PINGS + [_FIRST_NOON, ("snapshot_rows", "snapshot_rows")],
+    "alerts_at_instant": _ARCHIVE_PINGS + [_FIRST_NOON, ("alert_rows", "alert_rows")],
     "snapshot_series": _ARCHIVE_PINGS + [_SPAN, ("snapshot_rows", "snapshot_rows")],
     "playback_snapshots": _ARCHIVE_PINGS + _REQUESTS + [("snapshot_rows", "snapshot_rows")],
     "playback_alerts": _ARCHIVE_PINGS + _REQUESTS + [("alert_rows", "alert_rows")],
@@ -97,7 +97,7 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "dashboard_vehicle_map": [],
     "arrival_time_metrics": _PINGS,
     "stream_alert_feed": _BD09,
-    "indicators_at_instant": _ARCHIVE_PINGS + [_FIRST_MORNING, ("legacy_indicator_rows", "legacy_indicator_rows")],
+    "indicators_at_instant": _ARCHIVE_PINGS + [_FIRST_NOON, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "indicator_series": _ARCHIVE_PINGS + [_SPAN, ("legacy_indicator_rows", "legacy_indicator_rows")],
     "playback_indicators": _ARCHIVE_PINGS + _REQUESTS + [("legacy_indicator_rows", "legacy_indicator_rows")],
 }

@@ -11,10 +11,12 @@ WITH cand AS (
          count(*) FILTER (WHERE speed = 0) AS parking
   FROM last GROUP BY "at"
 ), speeds AS (
-  SELECT "at", CAST(sum(CAST(speed AS DECIMAL(28, 9))) AS DOUBLE) / count(*) AS mean FROM cand WHERE speed > 0 GROUP BY "at"
+  -- Speeds in billionths, so that the mean is exact; "unit" is a tenth of the mean times the count.
+  SELECT "at", sum(CAST(CAST(speed AS DECIMAL(28, 9)) * 1000000000 AS HUGEINT)) AS total, count(*) * CAST(100000000 AS HUGEINT) AS unit
+  FROM cand WHERE speed > 0 GROUP BY "at"
 ), rounded AS (
-  -- Formatting rounds the double's exact value to the nearest tenth.
-  SELECT "at", CAST(format('{:.1f}', mean) AS DOUBLE) AS avg_speed FROM speeds
+  SELECT "at", (total // unit + CASE WHEN 2 * (total % unit) > unit OR (2 * (total % unit) = unit AND (total // unit) % 2 = 1)
+                                     THEN 1 ELSE 0 END) / 10e0 AS avg_speed FROM speeds
 ), lines AS (
   SELECT "at", regexp_replace(line, '路$', '') AS line, count(DISTINCT vehicle_id) AS cnt FROM cand GROUP BY 1, 2
 ), top AS (

@@ -7,4 +7,4 @@ FROM (
     ON p.gps_time >= i.at - INTERVAL 30 SECOND AND p.gps_time <= i.at + INTERVAL 30 SECOND
 )
 QUALIFY row_number() OVER (PARTITION BY "at", vehicle_id
-                           ORDER BY abs(epoch_us(gps_time) - epoch_us("at")), gps_time, speed, wgs_lat, wgs_lng, wgs_line) = 1
+                           ORDER BY abs(epoch_us(gps_time) - epoch_us("at")), gps_time, speed, wgs_lat, wgs_lng, regexp_replace(wgs_line, '路$', '')) = 1

@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.rounding import mean_of, round_tenths_exact
+from fleetpulse.functions.numbers import integer_text
+from fleetpulse.functions.rounding import mean_in_tenths, mean_of, round_tenths_exact
 from fleetpulse.operators.ordering import sequence_by_time
 
 
@@ -49,3 +50,18 @@ def test_means_keep_every_speed_and_round_their_own_value(spark):
         assert got[g] == (sum(speeds) / len(speeds), round(sum(speeds) / len(speeds), 1))
     assert got[4][1] == 10.3
 
+
+
+def test_means_of_decimals_round_halves_to_even(spark):
+    groups = {1: [1.0, 19.7], 2: [22.4, 22.5], 3: [30.0, 30.1], 4: [0.05], 5: [1e-7], 6: [33.3, 33.3, 33.4], 7: [9e12, 9e12]}
+    df = spark.createDataFrame([(g, s) for g, speeds in groups.items() for s in speeds], "g long, speed double")
+    mean = mean_in_tenths(F.sum(F.col("speed").cast("decimal(28,9)")), F.count("*"))
+    assert dict(df.groupBy("g").agg(mean).collect()) == {1: 10.4, 2: 22.4, 3: 30.0, 4: 0.0, 5: 0.0, 6: 33.3, 7: 9e12}
+
+
+def test_integers_keep_all_their_digits(spark):
+    long = "1234567890" * 4
+    texts = {" 1023.0": "1023", "007": "7", "-0.9": "0", ".5": "0", "-12.5 ": "-12", "+3": "3", long + ".75": long, "1.5e3": "1500", "0": "0",
+             "1e40": "1" + 40 * "0", "x": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert dict(df.select("t", integer_text(F.col("t"))).collect()) == texts
