@@ -18,11 +18,9 @@ def time_range(pings: DataFrame, start: str | None = None, end: str | None = Non
     return out
 
 
-def service_day(pings: DataFrame, date: str) -> DataFrame:
-    """Pings of one calendar day, as a half-open range so that it prunes date partitions."""
-    day = F.lit(date).cast("date")
-    return pings.filter((F.col("gps_time") >= day.cast("timestamp_ntz"))
-                        & (F.col("gps_time") < F.date_add(day, 1).cast("timestamp_ntz")))
+def service_day(stored: DataFrame, date: str) -> DataFrame:
+    """Pings of one day of a table that is partitioned by ``service_date``; no other partition is read."""
+    return stored.filter(F.col("service_date") == F.lit(date).cast("date"))
 
 
 def around_instant(pings: DataFrame, at: Column, tolerance_seconds: int = 30) -> DataFrame:

@@ -161,7 +161,7 @@ def indicator_series(spark: SparkSession, pings: DataFrame, start: str, end: str
 def alerts_for(candidates: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """The first ``feed_size`` alerts per instant, oldest first, without coordinates."""
     typed = candidates.withColumn("alert_type", alert_type(F.col("speed"), cfg)).filter(F.col("alert_type").isNotNull())
-    w = Window.partitionBy("at").orderBy("gps_time", "vehicle_id", "speed", "line")
+    w = Window.partitionBy("at").orderBy("gps_time", "vehicle_id", "speed", strip_route_suffix(F.col("line")))
     ranked = typed.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= cfg.feed_size)
     return ranked.select(
         "at", "position", F.date_format("gps_time", "yyyy-MM-dd HH:mm:ss").alias("time"), "alert_type",
@@ -220,3 +220,17 @@ def playback_feature_collections(snaps: DataFrame, requests: DataFrame) -> DataF
     joined = requests.select("request_id").join(grouped, "request_id", "left")
     features = F.coalesce(F.col("features"), F.array().cast(grouped.schema["features"].dataType))
     return joined.select("request_id", F.size(features).cast("long").alias("count"), features.alias("features"))
+
+
+def day_answers(spark: SparkSession, pings: DataFrame, date: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Every minute of one date answered at once: its indicators with its ``alerts``, and its fleet map.
+
+    Minutes without a ping within the tolerance have no row.
+    """
+    minutes = expand_to_grid(pings, F.lit(date).cast("timestamp_ntz"), 60, cfg.tolerance_seconds, F.lit(24 * 60 - 1))
+    columns = ["time", "alert_type", "plate", "speed", "line"]
+    alerts = alerts_for(minutes, cfg).groupBy("at").agg(F.sort_array(F.collect_list(F.struct("position", *columns))).alias("ranked"))
+    indicators = indicators_for(minutes, minutes.select("at").distinct(), cfg).join(alerts, "at", "left")
+    rows = F.transform("ranked", lambda a: F.struct(*[a[c].alias(c) for c in columns]))
+    none = F.array().cast("array<struct<time:string,alert_type:string,plate:string,speed:double,line:string>>")
+    return indicators.select("at", *INDICATOR_COLUMNS, F.coalesce(rows, none).alias("alerts")), snapshots(minutes).select("at", *SNAPSHOT_COLUMNS)

@@ -19,7 +19,7 @@ from fleetpulse.operators import positions as po
 from fleetpulse.operators import summaries as su
 from fleetpulse.operators import trips as tr
 from fleetpulse.operators import windows as wi
-from fleetpulse.operators.filters import time_range
+from fleetpulse.operators.filters import service_day, time_range
 from fleetpulse.operators.ordering import sequence_by_time
 from fleetpulse.plans.tables import archive_pings, classified_messages, pings, table
 from fleetpulse.sinks.tables import fresh_dir, path_exists, work_root, write_date_partitions, write_next_version
@@ -213,6 +213,26 @@ def archive_daily_partitions(spark: SparkSession, data_dir: str, cfg: MonitorCon
     return stored.select(*ar.PING_COLUMNS, "service_date")
 
 
+def service_day_playback(spark: SparkSession, data_dir: str, service_date: str | None = None, cfg: MonitorConfig = CFG,
+                         archive: str | None = None, target: str | None = None) -> DataFrame:
+    """Every minute of one stored service day answered at once, so that playback requests become lookups.
+
+    ``archive`` is the daily table that ``archive_daily_partitions`` keeps; it is built from ``data_dir`` if it isn't given.
+    Of it, only the wanted date is read. The answers go to ``target/answers`` and the fleet maps to ``target/maps``, by date.
+    """
+    if archive is None:
+        archive = fresh_dir(spark, "archive_by_date")
+        archive_daily_partitions(spark, data_dir, cfg, archive)
+    stored = spark.read.parquet(archive)
+    date = service_date or str(stored.agg(F.min("service_date")).first()[0] or "1970-01-01")
+    answers, maps = hi.day_answers(spark, service_day(stored, date), date, cfg)
+    path = target or fresh_dir(spark, "service_day_playback")
+    day = F.lit(date).cast("date").alias("service_date")
+    write_date_partitions(maps.select("*", day), f"{path}/maps")
+    kept = write_date_partitions(answers.select("*", day), f"{path}/answers")
+    return kept.where(F.col("service_date") == F.lit(date).cast("date")).drop("service_date")
+
+
 def time_ordered_export(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                         cfg: MonitorConfig = CFG, target: str | None = None) -> DataFrame:
     """Archive pings between two local instants in GPS-time order, numbered, written once."""

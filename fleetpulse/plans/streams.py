@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.sinks.tables import fresh_dir
 from fleetpulse.streaming import jobs
+from fleetpulse.streaming.board_store import board_entries
 from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
 
 CFG = DEFAULT_CONFIG
@@ -111,3 +112,16 @@ def alert_history_loader(spark: SparkSession, data_dir: str, root: str | None =
     """Appends every well-formed alert message to the alert history, resuming after restarts."""
     return jobs.run_alert_history_loader(spark, _source(data_dir, "alert_messages"),
                                          root or fresh_dir(spark, "alert_history_loader"))
+
+
+def alert_path_to_history(spark: SparkSession, data_dir: str, root: str | None = None, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Speed alerts of the live pings, published to the alert topic and appended to the history from there."""
+    return jobs.run_alert_path(spark, _source(data_dir), root or fresh_dir(spark, "alert_path"), cfg)
+
+
+def live_board_store(spark: SparkSession, data_dir: str, root: str | None = None, client_factory=None,
+                     cfg: MonitorConfig = CFG) -> DataFrame:
+    """What the dashboard's key/value store holds after the live pings; a client factory also gets every change."""
+    root = root or fresh_dir(spark, "board_store")
+    jobs.run_monitor(spark, _source(data_dir), root, cfg, client_factory=client_factory)
+    return board_entries(spark, root, cfg)

@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
 from fleetpulse.operators import alerts as al
 from fleetpulse.operators.board import speed_payload
+from fleetpulse.sinks.kv import KeyValueClient, publish_kv
 from fleetpulse.sinks.tables import latest_version, read_latest, version_path, write_version
 from fleetpulse.sinks.topics import encode_alert_messages
-from fleetpulse.sources.alerts import ALERT_COLUMNS, ALERT_MESSAGE_SCHEMA, decode_alert_messages
+from fleetpulse.sources.alerts import ALERT_COLUMNS, ALERT_MESSAGE_SCHEMA, HISTORY_COLUMNS, decode_alert_messages
 from fleetpulse.sources.pings import (
     MESSAGE_SCHEMA, PING_COLUMNS, REJECT_COLUMNS, classify_ping_messages, read_file_stream, read_ping_stream,
 )
@@ -90,10 +91,15 @@ def run_ping_ingest(spark: SparkSession, source: str, root: str, cfg: MonitorCon
 # --- windowed indicators ---------------------------------------------------------------------
 
 def start_windowed(spark: SparkSession, source: str, root: str, views: list[WindowedView],
-                   cfg: MonitorConfig = DEFAULT_CONFIG, processing_time: str | None = None, **kw) -> list[StreamingQuery]:
-    """One query with its own state and checkpoint for each view."""
+                   cfg: MonitorConfig = DEFAULT_CONFIG, processing_time: str | None = None,
+                   after: Callable[[WindowedView], None] | None = None, **kw) -> list[StreamingQuery]:
+    """One query with its own state and checkpoint for each view; ``after`` is called once a micro-batch is written."""
     def log_changes(view: WindowedView) -> BatchFn:
-        return lambda changed, batch_id: write_batch(changed, view.path(root), batch_id)
+        def fn(changed: DataFrame, batch_id: int) -> None:
+            write_batch(changed, view.path(root), batch_id)
+            if after is not None:
+                after(view)
+        return fn
 
     pings = _accepted(classified(ping_stream(spark, source, cfg, **kw), cfg))
     return [_start(v.changes(pings), log_changes(v), root, v.name, processing_time=processing_time, mode="update") for v in views]
@@ -278,8 +284,10 @@ def run_indicator_views(spark: SparkSession, source: str, root: str, cfg: Monito
 
 # --- the whole monitor -----------------------------------------------------------------------
 
-def monitor_batch(root: str, cfg: MonitorConfig) -> BatchFn:
+def monitor_batch(root: str, cfg: MonitorConfig, client_factory: Callable[[], KeyValueClient] | None = None) -> BatchFn:
     """One micro-batch of the products that need no windows: quarantine, alerts, positions and the clock."""
+    from fleetpulse.streaming.board_store import fleet_entries
+
     def fn(raw: DataFrame, batch_id: int) -> None:
         batch = classified(raw, cfg).persist()
         try:
@@ -288,19 +296,32 @@ def monitor_batch(root: str, cfg: MonitorConfig) -> BatchFn:
             alert_batch_step(pings, batch_id, root, cfg)
             position_batch_step(pings, batch_id, root)
             clock_batch_step(pings, batch_id, root)
+            if client_factory is not None:
+                publish_kv(fleet_entries(raw.sparkSession, root, cfg, pings), client_factory)
         finally:
             batch.unpersist()
     return fn
 
 
 def start_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
-                  processing_time: str | None = None, **kw) -> list[StreamingQuery]:
+                  processing_time: str | None = None, client_factory: Callable[[], KeyValueClient] | None = None,
+                  **kw) -> list[StreamingQuery]:
     """Starts the monitor's queries (``availableNow`` unless a processing-time trigger is given).
 
-    Each windowed product has a query with its own state; all others share one.
+    Each windowed product has a query with its own state; all others share one. With a ``client_factory``, every
+    micro-batch also delivers the dashboard entries that it changed.
     """
-    others = _start(ping_stream(spark, source, cfg, **kw), monitor_batch(root, cfg), root, "monitor", processing_time=processing_time)
-    return [others, *start_windowed(spark, source, root, [window_metrics_view(cfg), top_lines_view(cfg)], cfg, processing_time, **kw)]
+    from fleetpulse.streaming.board_store import indicator_entries
+
+    def deliver(view: WindowedView) -> None:
+        if client_factory is not None:
+            lines = F.col("kv_key") == "bus:indicators:top5_lines"
+            publish_kv(indicator_entries(spark, root, cfg).where(lines if view.name == "top_lines" else ~lines), client_factory)
+
+    others = _start(ping_stream(spark, source, cfg, **kw), monitor_batch(root, cfg, client_factory), root, "monitor",
+                    processing_time=processing_time)
+    windowed = [window_metrics_view(cfg), top_lines_view(cfg)]
+    return [others, *start_windowed(spark, source, root, windowed, cfg, processing_time, deliver, **kw)]
 
 
 def run_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
@@ -310,6 +331,34 @@ def run_monitor(spark: SparkSession, source: str, root: str, cfg: MonitorConfig
     return read_indicator_views(spark, root, cfg=cfg)
 
 
+# --- alert topic -----------------------------------------------------------------------------
+
+def start_alert_publisher(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG,
+                          kafka: dict[str, str] | None = None, processing_time: str | None = None, **kw) -> StreamingQuery:
+    """Publishes every speed alert of the ping stream to the alert topic.
+
+    The topic is the folder ``root/topics/alerts``, written exactly once, or with ``kafka`` (``kafka.bootstrap.servers``
+    and ``topic``) a Kafka topic, to which Spark writes at least once.
+    """
+    alerts = _alerts_with_arrival(_accepted(classified(ping_stream(spark, source, cfg, **kw), cfg)), cfg)
+    messages = encode_alert_messages(alerts).select("msg_offset", F.lit(0).alias("src_partition"), "arrival_time",
+                                                    F.col("value").cast("binary").alias("payload"))
+    writer = messages.writeStream.format("parquet").option("path", f"{root}/topics/alerts")
+    if kafka:
+        writer = messages.select(F.col("payload").alias("value")).writeStream.format("kafka").options(**kafka)
+    writer = writer.queryName("alert_publisher").option("checkpointLocation", f"{root}/checkpoint/alert_publisher")
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+
+
+def run_alert_path(spark: SparkSession, source: str, root: str, cfg: MonitorConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
+    """Alerts from the pings to the topic, and from the topic to the history; returns the appended rows.
+
+    Both halves have a checkpoint of their own, so either can stop and go on without losing or repeating an alert.
+    """
+    _run(start_alert_publisher(spark, source, root, cfg, **kw))
+    return run_alert_history_loader(spark, f"{root}/topics/alerts", root).select(*HISTORY_COLUMNS)
+
+
 # --- alert history loader --------------------------------------------------------------------
 
 def run_alert_history_loader(spark: SparkSession, source: str, root: str, fmt: str = "parquet",
