@@ -104,3 +104,18 @@ def vehicle_offline_gaps(pings: DataFrame, min_gap_seconds: int = 600) -> DataFr
     gap = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gps_time"))
     return paired.filter(F.col("gap_start").isNotNull() & (gap >= min_gap_seconds)).select(
         "vehicle_id", "service_date", "gap_start", F.col("gps_time").alias("gap_end"), gap.cast("long").alias("gap_s"))
+
+
+def feed_archive_reconciliation(feed: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per vehicle and day, how many pings both sources hold and how many only one of them.
+
+    A ping is told by its vehicle and GPS time. Feed pings whose time was replaced have none and are left out.
+    """
+    def of(source: str, pings: DataFrame) -> DataFrame:
+        return pings.select("vehicle_id", "gps_time", *[F.lit(name == source).alias(name) for name in ("in_feed", "in_archive")])
+
+    known = of("in_feed", feed.filter(~F.col("time_replaced"))).union(of("in_archive", archive)) \
+        .groupBy("vehicle_id", "gps_time").agg(F.max("in_feed").alias("in_feed"), F.max("in_archive").alias("in_archive"))
+    return known.groupBy("vehicle_id", F.to_date("gps_time").alias("service_date")).agg(
+        F.count_if(F.col("in_feed") & F.col("in_archive")).alias("in_both"),
+        F.count_if(~F.col("in_archive")).alias("feed_only"), F.count_if(~F.col("in_feed")).alias("archive_only"))

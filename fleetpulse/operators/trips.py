@@ -1,11 +1,11 @@
-"""What vehicles did over a day: the way driven, speeding episodes, attendance against the roster."""
+"""What vehicles did over a day: the way driven, speeding episodes, station visits, attendance against the roster."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
+from fleetpulse.config import DEFAULT_CONFIG, UNKNOWN, MonitorConfig
 from fleetpulse.functions.times import floor_to_step
 
 EARTH_RADIUS_KM = 6371.0
@@ -67,6 +67,23 @@ def speeding_episodes(pings: DataFrame, max_gap_seconds: int = 600, cfg: Monitor
         .select("vehicle_id", "started_at", "ended_at", "top_speed", "ping_count")
 
 
+def station_headways(pings: DataFrame) -> DataFrame:
+    """Every visit of a bus to a station, with the seconds since the route's last one there that day (null for the first).
+
+    A visit is an unbroken run of a vehicle's pings with the same route and station; pings without either don't part it.
+    """
+    known = pings.filter((F.col("line") != UNKNOWN) & (F.col("station") != UNKNOWN)) \
+        .select("vehicle_id", F.to_date("gps_time").alias("service_date"), "gps_time", "line", "station").distinct()
+    track = Window.partitionBy("vehicle_id", "service_date").orderBy("gps_time", "line", "station")
+    stays = (F.lag("line").over(track) == F.col("line")) & (F.lag("station").over(track) == F.col("station"))
+    visits = known.withColumn("starts", F.when(stays, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(track)) \
+        .groupBy("vehicle_id", "service_date", "visit", "line", "station") \
+        .agg(F.min("gps_time").alias("arrived_at"), F.max("gps_time").alias("left_at"))
+    arrivals = Window.partitionBy("line", "station", "service_date").orderBy("arrived_at", "vehicle_id")
+    return visits.select("line", "station", "vehicle_id", "arrived_at", "left_at",
+                         F.timestamp_diff("SECOND", F.lag("arrived_at").over(arrivals), F.col("arrived_at")).alias("headway_s"))
+
+
 def in_service(roster: DataFrame, days: DataFrame) -> DataFrame:
     """Each ``vehicle_id`` and ``service_date`` of ``days`` on which the roster has it in service, once."""
     dates = days.agg(F.collect_set("service_date")).scalar()  # one entry for each day of data

@@ -26,7 +26,7 @@ from fleetpulse.sinks.tables import fresh_dir, path_exists, work_root, write_dat
 from fleetpulse.sources import archive as ar
 from fleetpulse.sources.alerts import decode_alert_messages
 from fleetpulse.sources import board as bd
-from fleetpulse.sources.pings import pings_from_classified, rejects_from_classified
+from fleetpulse.sources.pings import PING_COLUMNS, REJECT_COLUMNS, rejects_from_classified
 from fleetpulse.sources.playback import request_instant, valid_requests
 
 CFG = DEFAULT_CONFIG
@@ -34,9 +34,22 @@ CFG = DEFAULT_CONFIG
 
 # --- ping topic: decoding and quarantine -------------------------------------------------
 
-def decode_ping_messages(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
-    """Every accepted ping message as a typed ping, replacements flagged."""
-    return pings_from_classified(classified_messages(spark, data_dir, cfg))
+def _stored_by_outcome(classified: DataFrame, pings: list[str], raw: list[str], path: str) -> DataFrame:
+    """Writes accepted and rejected rows of one scan to ``path/accepted=true`` and ``=false``; returns the accepted pings.
+
+    Only rejected rows keep their raw columns.
+    """
+    accepted = F.col("reason").isNull()
+    kept = [F.when(~accepted, F.col(c)).alias(c) for c in raw if c not in pings]
+    classified.select(*pings, *kept, accepted.alias("accepted")).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    schema = classified.select(*pings, F.lit(True).alias("accepted")).schema
+    return classified.sparkSession.read.schema(schema).parquet(path).where("accepted").select(*pings)
+
+
+def decode_ping_messages(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG, target: str | None = None) -> DataFrame:
+    """Every accepted ping message as a typed ping, replacements flagged; rejects are stored beside them with a reason."""
+    return _stored_by_outcome(classified_messages(spark, data_dir, cfg), PING_COLUMNS, REJECT_COLUMNS,
+                              target or fresh_dir(spark, "decoded_pings"))
 
 
 def ping_message_rejects(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG,
@@ -190,9 +203,10 @@ def resent_ping_report(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
 
 # --- archive ---------------------------------------------------------------------------------
 
-def normalize_gps_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
-    """Archive lines as typed pings; lines that do not parse go to the quarantine."""
-    return archive_pings(spark, data_dir, cfg)
+def normalize_gps_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG, target: str | None = None) -> DataFrame:
+    """Archive lines as typed pings; lines that do not parse are stored beside them with a reason."""
+    return _stored_by_outcome(ar.classify_archive(table(spark, data_dir, "gps_archive"), cfg), ar.PING_COLUMNS, ["reason", *ar.RAW_COLUMNS],
+                              target or fresh_dir(spark, "normalized_archive"))
 
 
 def gps_archive_rejects(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
@@ -499,6 +513,16 @@ def vehicle_daily_mileage(spark: SparkSession, data_dir: str, cfg: MonitorConfig
     return tr.vehicle_daily_mileage(archive_pings(spark, data_dir, cfg))
 
 
+def station_headways(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """How long passengers wait: the time between successive buses of a route at each station."""
+    return tr.station_headways(archive_pings(spark, data_dir, cfg))
+
+
+def feed_archive_reconciliation(spark: SparkSession, data_dir: str, cfg: MonitorConfig = CFG) -> DataFrame:
+    """Which pings only the live feed or only the archive holds, per vehicle and day."""
+    return su.feed_archive_reconciliation(pings(spark, data_dir, cfg), archive_pings(spark, data_dir, cfg))
+
+
 def speeding_episodes(spark: SparkSession, data_dir: str, max_gap_seconds: int = 600, cfg: MonitorConfig = CFG) -> DataFrame:
     """Over-speed pings joined into episodes with their span and top speed."""
     return tr.speeding_episodes(pings(spark, data_dir, cfg), max_gap_seconds, cfg)

@@ -60,6 +60,8 @@ NEEDS: dict[str, list[tuple[str, str | None]]] = {
     "true_offline_by_window": _ROSTER,
     "daily_fleet_attendance": _ROSTER,
     "vehicle_daily_mileage": _ARCHIVE_PINGS,
+    "station_headways": _ARCHIVE_PINGS,
+    "feed_archive_reconciliation": _PINGS + _ARCHIVE_PINGS,
     "playback_requests_by_minute": [("playback_instants", "playback_instants")],
     "speed_alerts": _BD09,
     "reproject_wgs84_to_gcj02": _BD09,
@@ -111,6 +113,7 @@ SAME_AS = {
     "stream_window_metrics": "window_metrics",
     "stream_top_lines": "top_lines_by_window",
     "stream_speed_alerts": "speed_alerts",
+    "alert_path_to_history": "speed_alerts",
     "stream_latest_positions": "latest_positions",
     "stream_data_clock": "data_clock",
     "alert_history_loader": "decode_alert_messages",

@@ -31,6 +31,8 @@ JOBS = {
     "true_offline_by_window": B.true_offline_by_window,
     "daily_fleet_attendance": B.daily_fleet_attendance,
     "vehicle_daily_mileage": B.vehicle_daily_mileage,
+    "station_headways": B.station_headways,
+    "feed_archive_reconciliation": B.feed_archive_reconciliation,
     "playback_requests_by_minute": B.playback_requests_by_minute,
     "speed_alerts": B.speed_alerts,
     "reproject_wgs84_to_gcj02": B.reproject_wgs84_to_gcj02_job,
@@ -81,6 +83,7 @@ STREAMS = {
     "stream_window_metrics": S.stream_window_metrics,
     "stream_top_lines": S.stream_top_lines,
     "stream_speed_alerts": S.stream_speed_alerts,
+    "alert_path_to_history": S.alert_path_to_history,
     "stream_latest_positions": S.stream_latest_positions,
     "stream_data_clock": S.stream_data_clock,
     "alert_history_loader": S.alert_history_loader,
