@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_CONFIG, MonitorConfig
-from fleetpulse.sinks.tables import fresh_dir
+from fleetpulse.operators.windows import WINDOW_METRIC_COLUMNS
+from fleetpulse.sinks.tables import fresh_dir, write_next_version
 from fleetpulse.streaming import jobs
 from fleetpulse.streaming.board_store import board_entries
-from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
+from fleetpulse.streaming.views import arrival_metrics_view, bounded_metrics_view, top_lines_view, window_metrics_view
 
 CFG = DEFAULT_CONFIG
 
@@ -74,6 +75,14 @@ def stream_arrival_time_metrics(spark: SparkSession, data_dir: str, root: str |
                       "parking", "offline")
 
 
+def stream_window_metrics_bounded(spark: SparkSession, data_dir: str, root: str | None = None, max_lateness_seconds: int = 120,
+                                  cfg: MonitorConfig = CFG) -> DataFrame:
+    """The window metrics from pings that arrive in time, so that a job that runs for months can forget closed windows."""
+    root, view = root or fresh_dir(spark, "bounded_metrics"), bounded_metrics_view(cfg, max_lateness_seconds)
+    rows = jobs.run_windowed(spark, _source(data_dir), root, [view], cfg)[view.name]
+    return write_next_version(rows.select(*WINDOW_METRIC_COLUMNS), f"{root}/tables/closed_windows")
+
+
 def stream_speed_alerts(spark: SparkSession, data_dir: str, root: str | None = None, cfg: MonitorConfig = CFG) -> DataFrame:
     """Alerts raised as pings stream in, published to the alert topic, with the rolling feed."""
     return jobs.run_speed_alerts(spark, _source(data_dir), root or fresh_dir(spark, "speed_alerts"), cfg)

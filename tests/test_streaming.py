@@ -14,7 +14,7 @@ from fleetpulse.operators import summaries as su
 from fleetpulse.operators import windows as wi
 from fleetpulse.sources.pings import decode_ping_messages
 from fleetpulse.streaming import jobs
-from fleetpulse.streaming.views import arrival_metrics_view, top_lines_view, window_metrics_view
+from fleetpulse.streaming.views import arrival_metrics_view, bounded_metrics_view, top_lines_view, window_metrics_view
 from tests.compare import rows_of_spark
 
 PARTS = 4
@@ -65,6 +65,20 @@ def test_windowed_stream_equals_batch_with_restart(spark, split_source, tmp_path
     assert batches == PARTS
 
 
+def test_late_pings_are_told_alike_in_any_portions(spark, split_source, tmp_path):
+    flat, messages = split_source
+    view = bounded_metrics_view()
+    whole = jobs.run_windowed(spark, flat, str(tmp_path / "a"), [view])[view.name]
+    parts = jobs.run_windowed(spark, flat, str(tmp_path / "b"), [view], options={"maxFilesPerTrigger": "1", "latestFirst": "true"})[view.name]
+    end = F.date_trunc("minute", F.col("gps_time")).cast("timestamp_ntz") + F.expr("INTERVAL 60 SECONDS")
+    in_time = F.col("arrival_time").cast("timestamp_ntz") + F.expr("INTERVAL 8 HOURS") < end + F.expr("INTERVAL 120 SECONDS")
+    pings = decode_ping_messages(messages)
+    want = wi.window_metrics(pings.where(in_time))
+    assert pings.where(~in_time).count() > 0
+    _same(want, whole)
+    _same(want, parts)
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     root = str(tmp_path / "r")
     messages = spark.read.parquet(os.path.join(small_dir, "ping_messages.parquet"))
