@@ -35,11 +35,12 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure and the range in which a document passes."""
+    """A measure and the range in which a document passes; texts of fewer than ``from_words`` words pass anyway."""
 
     measure: str
     low: float
     high: float
+    from_words: int = 0
 
 
 #: The ranges are wide enough for ordinary prose in any of the four languages.
@@ -48,7 +49,7 @@ RULES = (
     Rule("symbols_per_word", 0.0, 0.1),
     Rule("marks_per_word", 0.0, 0.5),
     Rule("upper_ratio", 0.0, 0.35),
-    Rule("stop_word_ratio", 0.06, 1.0),
+    Rule("stop_word_ratio", 0.06, 1.0, from_words=30),  # in a short text, one word would decide
     Rule("stutter_ratio", 0.0, 0.3),
     Rule("dup_line_ratio", 0.0, 0.4),
 )
@@ -124,7 +125,7 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     """One boolean expression that holds if every rule of the table does."""
     passed = F.lit(True)
     for r in rules:
-        passed = passed & F.col(r.measure).between(r.low, r.high)
+        passed = passed & (F.col(r.measure).between(r.low, r.high) | (F.col("n_words") < r.from_words))
     return passed
 
 

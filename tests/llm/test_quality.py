@@ -51,6 +51,12 @@ def test_verdict_follows_the_quality_labels(spark, small_dir):
     assert sum(bad) <= 0.1 * len(bad)
 
 
+def test_short_texts_need_no_stop_words(spark):
+    """Made-up lists of ten and of sixty different words without a stop word."""
+    docs = spark.createDataFrame([(n, " ".join(f"plain{chr(97 + k // 8)}{chr(97 + k % 8)}" for k in range(n))) for n in (10, 60)], "doc_id long, text string")
+    assert [r.doc_id for r in keep_good_documents(docs).collect()] == [10]
+
+
 def test_keep_leaves_columns_and_takes_empty_tables(spark):
     docs = spark.createDataFrame([(1, "word " * 3)], "doc_id long, text string")
     assert keep_good_documents(docs.limit(0)).collect() == []
