@@ -4,18 +4,19 @@ Words are runs of characters other than ASCII white space, and a text's k-mers
 are its five-word windows, each labelled with how many equal ones came before.
 For each of ``SKETCHES`` hash functions the two least k-mers are taken and kept
 in text order, so a sketch agrees only where two texts share k-mers in the same
-order. Texts that agree in a band of two sketches form a bucket, and near copies
-share one all but surely. Buckets are compared in two passes. In the first, they
-are sorted with the following sketches as the finer order, and each text is a
-candidate with the few texts before it and with the most typical texts of its
-whole bucket. This joins most groups at a cost linear in the number of texts. In
-the second, texts of a bucket that are still in different classes are all
-compared, so no pair is left out for the size of its bucket. Large buckets are
-split over tasks in both.
-
-Candidates are verified on their whole texts: at least ``SIMILARITY`` of the
-distinct five-word windows of both are common, and a banded alignment puts at
-least half of the words in the same order. Linked texts form classes.
+order. Texts that agree in a band of three sketches form a bucket, and near
+copies share one all but surely. Buckets are compared in two passes. In the
+first, they are sorted with the following sketches as the finer order, and each
+text is a candidate with the most similar of the few texts before it. This joins
+most groups at a cost linear in the number of texts. The second takes the buckets
+whose texts are still in different classes. The task that holds such a bucket
+compares them all and returns only links that join two classes, so no pair is
+left out for the size of its bucket, and n texts give fewer than n links. Large
+buckets are split over tasks.
+
+Candidates are verified on the k-mers of their whole texts: at least
+``SIMILARITY`` of the distinct ones of both are common, and a banded alignment
+finds at least half of them in the same order. Linked texts form classes.
 
 Exact copies count as one text throughout and get the class of that text; texts
 are told apart by a 64-bit hash. Defined results for odd rows: a text of fewer
@@ -26,6 +27,7 @@ only if all its ids are; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,16 +43,15 @@ from fleetpulse.sinks.tables import fresh_dir, work_root
 WINDOW = 5
 SIMILARITY = 0.8
 ALIGNED = 0.5
-SKETCHES = 48
-BAND = 2
+SKETCHES = 60
+BAND = 3
 #: How many texts before it in a sorted bucket a text is compared with.
 NEIGHBOURS = 4
-CENTRAL = 2
-#: So many texts of a bucket are compared at once with others.
-CHUNK = 512
+#: About so many k-mers of a bucket are compared at once with as many others.
+PART_KMERS = 100_000
 #: Two texts at ``SIMILARITY`` agree in about 0.64 of the sketches; fewer than this share is out of reach.
 AGREEING = 0.35
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 MAX_BROADCAST_TEXTS = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
@@ -113,121 +114,137 @@ def order_sketches(kmers: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _steps(batches):
+        kmers = kmers_of(texts_of(part["text"]))
+        sketches = np.array([order_sketches(k) for k in kmers])
+        bands = sketches[:, ::BAND]
+        for k in range(1, BAND):
+            bands = _mix(bands + _mix(sketches[:, k::BAND] + np.uint64(k)))
+        short = (sketches >> np.uint64(56)).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [part["key"], pa.array([len(k) for k in kmers], pa.int64()), pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+             pa.array([s.tobytes() for s in short], pa.binary())], names=["key", "n", "bands", "short"])
+
+
+def _pack_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The k-mers of each text in text order, 32 bits of each hash."""
+    for part in _steps(batches):
+        kmers = [(k >> np.uint64(32)).astype(np.uint32).tobytes() for k in kmers_of(texts_of(part["text"]))]
+        yield pa.RecordBatch.from_arrays([part["key"], pa.array(kmers, pa.binary())], names=["key", "kmers"])
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        for part in slices(batch, sizes, STEP_BYTES):
-            sketches = np.array([order_sketches(k) for k in kmers_of(texts_of(part["text"]))])
-            bands = _mix(sketches[:, ::BAND] + _mix(sketches[:, 1::BAND])).view(np.int64)
-            short = (sketches >> np.uint64(56)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays(
-                [part["key"], pa.array(list(bands), pa.list_(pa.int64())), pa.array([s.tobytes() for s in short], pa.binary())],
-                names=["key", "bands", "short"])
+        yield from slices(batch, sizes, STEP_BYTES)
 
 
-def _typical(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the ``CENTRAL`` most typical texts, and in how many sketches each has the most common value.
-
-    In a large group of copies that were each edited apart from the others, many are
-    near only to the least edited ones. Those agree most with what is common in each sketch.
-    """
-    counts = np.bincount((short + 256 * np.arange(SKETCHES)).ravel(), minlength=256 * SKETCHES)
-    typical = (short == counts.reshape(SKETCHES, 256).argmax(axis=1)).sum(axis=1)
-    best = np.argsort(-typical, kind="stable")[:CENTRAL]
-    return best, typical[best]
-
-
-_FOUND = "a long, b long, band int, value long, short binary, typical long, size long"
+def _short(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCHES)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs ``a, b`` among rows ``band, value, short, key`` in that order.
-
-    Rows without ``b`` name typical texts of the buckets in which other pairs are left: those with
-    more texts than are compared here, and those that may go on in another batch. The sizes
-    in these rows add up to the size of the bucket.
-    """
+    """Candidate pairs ``a, b`` among rows ``band, value, short, key`` in that order: each text and the most similar before it."""
     held = None
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        band, value, key = (batch[c].to_numpy() for c in ("band", "value", "key"))
-        short = np.frombuffer(b"".join(batch["short"].to_pylist()), np.uint8).reshape(-1, SKETCHES)
-        ends = np.flatnonzero((np.diff(band) != 0) | (np.diff(value) != 0)) + 1
-        large = []
-        for a, b in zip([0, *ends], [*ends, len(key)]):
-            if b - a > NEIGHBOURS + 1 or a == 0 or b == len(key):
-                best, typical = _typical(short[a:b])
-                large += [(int(key[a + i]), None, int(band[a]), int(value[a]), short[a + i].tobytes(), int(t), 0 if n else int(b - a))
-                          for n, (i, t) in enumerate(zip(best, typical))]
-        rows = [band, value, key, short]
+        rows = [*(batch[c].to_numpy() for c in ("band", "value", "key")), _short(batch["short"])]
         if held:
             rows = [np.concatenate(x) for x in zip(held, rows)]
-        pairs = []
-        for lag in range(1, NEIGHBOURS + 1):
-            a, b = ([x[s] for x in rows] for s in (slice(None, -lag), slice(lag, None)))
-            same = np.flatnonzero((a[0] == b[0]) & (a[1] == b[1]))
-            near = same[(a[3][same] == b[3][same]).mean(axis=1) >= AGREEING]
-            pairs.append(np.stack([np.minimum(a[2][near], b[2][near]), np.maximum(a[2][near], b[2][near])]))
+        band, value, key, short = rows
+        best, partner = np.full(len(key), AGREEING), np.full(len(key), -1)
+        for lag in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
+            same = np.flatnonzero((band[lag:] == band[:-lag]) & (value[lag:] == value[:-lag]))
+            alike = (short[same + lag] == short[same]).mean(axis=1)
+            better = alike > best[same + lag]
+            best[same[better] + lag], partner[same[better] + lag] = alike[better], same[better]
         held = [x[-NEIGHBOURS:] for x in rows]
-        a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        columns = zip(*large)
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-        names = [c.split()[0] for c in _FOUND.split(", ")]
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *(pa.nulls(len(a), t) for t in types[2:])], names=names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        found = np.flatnonzero(partner >= 0)
+        pairs = np.sort(np.stack([key[found], key[partner[found]]]), axis=0)
+        a, b = np.unique(pairs, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs between the lists ``chosen`` and ``texts`` of each row, unless both are in one class."""
-    def read(texts: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        key, root, short = texts.values.flatten()
-        return key.to_numpy(), root.to_numpy(), np.frombuffer(b"".join(short.to_pylist()), np.uint8).reshape(-1, SKETCHES)
+def labelled(kmers: np.ndarray) -> np.ndarray:
+    """32-bit ``kmers`` with how many equal ones came before in the high bits, so that all differ."""
+    order = np.argsort(kmers, kind="stable")
+    ranked = kmers[order]
+    at = np.arange(len(kmers))
+    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    out = np.empty(len(kmers), np.uint64)
+    out[order] = ranked + ((at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64) << np.uint64(32))
+    return out
 
-    for batch in batches:
-        for chosen, texts in zip(batch["chosen"], batch["texts"]):
-            key, root, short = read(texts)
-            for k, r, s in zip(*read(chosen)):
-                near = key[(root != r) & ((short == s).mean(axis=1) >= AGREEING)]
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, k)), pa.array(np.maximum(near, k))], names=["a", "b"])
+
+def aligned(at_a: np.ndarray, at_b: np.ndarray, band: int) -> int:
+    """How many partners, at places ``at_a`` and ``at_b`` of two texts, can be kept in the same order and at most ``band`` apart.
+
+    This is the longest rising run of places in the second text, taken in the order of the first.
+    """
+    near = np.abs(at_a - at_b) <= band
+    places = at_b[near][np.argsort(at_a[near])]
+    if (places[1:] > places[:-1]).all():
+        return len(places)
+    ends: list[int] = []
+    for p in places.tolist():
+        i = bisect_left(ends, p)
+        ends[i:i + 1] = [p]
+    return len(ends)
 
 
-def aligned_words(a: list, b: list, band: int) -> int:
-    """The length of the longest common subsequence of two lists whose partners are at most ``band`` apart.
+def is_near_copy(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts are near copies, by their 32-bit k-mers in text order.
 
-    One bit per position of ``a`` tells whether the length grows there; adding carries a match along.
+    Where a fifth of the k-mers differ, partners are at most a quarter of the longer text apart, which is the band.
     """
-    at: dict = {}
-    for i, w in enumerate(a):
-        at[w] = at.get(w, 0) | 1 << i
-    every, window = (1 << len(a)) - 1, (1 << 2 * band + 1) - 1
-    row = every
-    for j, w in enumerate(b):
-        if w in at:
-            near = window << j - band if j >= band else window >> band - j
-            match = row & at[w] & near
-            row = (row + match | row - match) & every
-    return len(a) - row.bit_count()
-
-
-def is_near_copy(a: np.ndarray, b: np.ndarray, words_a: list, words_b: list) -> bool:
-    """Whether two texts with k-mers ``a`` and ``b`` are near copies."""
-    a, b = np.unique(a), np.unique(b)
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    if common < SIMILARITY * (len(a) + len(b) - common):
+    a, b = labelled(a), labelled(b)
+    common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    in_a, in_b, in_both = (np.count_nonzero(x < 2**32) for x in (a, b, common))
+    if in_both < SIMILARITY * (in_a + in_b - in_both):
         return False
-    longer = max(len(words_a), len(words_b))
-    return aligned_words(words_a, words_b, longer // 2 + 1) >= ALIGNED * longer
+    longer = max(len(a), len(b))
+    return aligned(at_a, at_b, longer // 4 + 1) >= ALIGNED * longer
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = pc.add(pc.binary_length(batch["text_a"]), pc.binary_length(batch["text_b"])).to_numpy().astype(np.int64)
-        for part in slices(batch, sizes, STEP_BYTES):
-            a, b = texts_of(part["text_a"]), texts_of(part["text_b"])
-            split = [[t.split() for t in x.to_pylist()] for x in (a, b)]
-            near = [is_near_copy(*x) for x in zip(kmers_of(a), kmers_of(b), *split)]
-            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        near = [is_near_copy(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32))
+                for a, b in zip(batch["kmers_a"], batch["kmers_b"])]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def _joining(texts: pa.Table) -> pa.Table:
+    """Links ``a, b`` that join different classes among ``texts`` of one bucket, by the roots of the classes.
+
+    Texts of the bucket's largest class are not compared with each other, nor are those of one part if there are two.
+    """
+    root, part, largest = (texts[c].to_numpy() for c in ("root", "part", "largest"))
+    short = _short(texts["short"])
+    kmers = [np.frombuffer(k.as_buffer(), np.uint32) for k in texts["kmers"]]
+    sets = [np.unique(k) for k in kmers]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    chosen = np.zeros(len(ids), bool)
+    across = part.min() != part.max()
+    now, links = root.copy(), []
+    for i in np.flatnonzero(root != largest):
+        others = (now != now[i]) & ((short == short[i]).mean(axis=1) >= AGREEING)
+        if across:
+            others &= part != part[i]
+        if not others.any():
+            continue
+        own = ids[starts[i]:starts[i] + sizes[i]]
+        chosen[own] = True
+        common = np.add.reduceat(chosen[ids], starts, dtype=np.int64)
+        chosen[own] = False
+        for j in np.flatnonzero(others & (common >= SIMILARITY * (sizes + sizes[i] - common))):
+            if now[j] != now[i] and is_near_copy(kmers[i], kmers[j]):
+                links.append((root[i], root[j]))
+                now[now == now[j]] = now[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -241,63 +258,59 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _compared(members: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Candidates ``a, b`` between the ``chosen`` texts of each bucket and all its ``members``.
-
-    Both have ``band, value, part, parts, key, root, short``. Each part of a bucket meets each part
-    of its chosen texts in a row of its own.
-    """
-    texts = F.collect_list(F.struct("key", "root", "short"))
-    parts = chosen.groupBy("band", "value", "part", "parts").agg(texts.alias("chosen")).select(
-        "band", "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "chosen")
-    return (members.groupBy("band", "value", "part").agg(texts.alias("texts")).join(parts, ["band", "value", "part"])
-            .select("chosen", "texts").mapInArrow(_across, "a long, b long").distinct())
+def _kmers(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, kmers`` for the texts of the distinct ``keys``."""
+    keys = _stored(keys, "keys")
+    if keys.count() <= MAX_BROADCAST_TEXTS:
+        keys = F.broadcast(keys)
+    texts = keyed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    return texts.mapInArrow(_pack_kmers, "key long, kmers binary")
 
 
 def _near(keyed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` whose texts are near copies."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if pairs.count() <= MAX_BROADCAST_TEXTS:
-        keys = F.broadcast(keys)
-    wanted = keyed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    both = (pairs.join(wanted.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(wanted.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
-    return _stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "links")
+    kmers = _stored(_kmers(keyed, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "kmers")
+    both = pairs.join(kmers.toDF("b", "kmers_b"), "b").join(kmers.toDF("a", "kmers_a"), "a")
+    return _stored(both.select("a", "b", "kmers_a", "kmers_b").mapInArrow(_verify, "a long, b long"), "links")
+
+
+def _apart(rooted: DataFrame) -> DataFrame:
+    """The rows ``band, value, key, root, n, short`` of buckets with texts of several classes, in cells to be compared.
+
+    A bucket is dealt into parts of about ``PART_KMERS`` k-mers, and each two parts meet in a cell.
+    """
+    bucket = ["band", "value"]
+    classes = rooted.groupBy(*bucket, "root").agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
+    mixed = (classes.groupBy(*bucket).agg(F.max(F.struct("texts", "root"))["root"].alias("largest"),
+                                          F.count("*").alias("classes"), F.sum("n").alias("all"))
+             .where("classes > 1").select(*bucket, "largest", F.ceil(F.col("all") / PART_KMERS).cast("int").alias("parts")))
+    dealt = rooted.drop("n").join(mixed, bucket).withColumn("part", F.pmod(F.hash("key"), F.col("parts")))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                    "part", "largest", "key", "root", "short"))
 
 
 def near_copy_roots(docs: DataFrame) -> DataFrame:
     """``key, root`` for the keys of texts that have near copies; those of a class have the same root."""
     keyed = docs.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    sketched = keyed.mapInArrow(_sketch, "key long, bands array<long>, short binary")
+    sketched = keyed.mapInArrow(_sketch, "key long, n long, bands array<long>, short binary")
     texts = _stored(sketched.dropDuplicates(["key"]), "sketches")
     # The short sketches start behind their own band, which all texts of a bucket share.
     rolled = F.concat(F.expr(f"substring(short, {BAND} * band + 1)"), F.expr(f"substring(short, 1, {BAND} * band)"))
     rows = texts.select("key", "short", F.posexplode("bands").alias("band", "value")).select(
         "band", "value", rolled.alias("short"), "key")
     order = ["band", "value", "short", "key"]
-    found = _stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND).distinct(), "found")
-
-    typical = F.sort_array(F.collect_list(F.struct("typical", F.col("a").alias("key"), "short")), asc=False)
-    buckets = _stored(found.where("b IS NULL").groupBy("band", "value").agg(F.sum("size").alias("size"), typical.alias("typical"))
-                      .where("size > 1").select("band", "value", F.ceil(F.col("size") / CHUNK).cast("int").alias("parts"),
-                                                F.slice("typical", 1, CENTRAL).alias("typical")), "buckets")
-    part = F.pmod(F.hash("key"), F.col("parts")).alias("part")
-    members = rows.join(buckets.drop("typical"), ["band", "value"]).select("band", "value", part, "parts", "key", "short")
-    central = buckets.select("band", "value", F.lit(0).alias("part"), "parts", F.explode("typical").alias("t")).select(
-        "band", "value", "part", "parts", "t.key", F.col("t.key").alias("root"), "t.short")
-    pairs = _stored(found.where("b IS NOT NULL").select("a", "b").union(
-        _compared(members.withColumn("root", F.col("key")), central)).distinct(), "candidates")
-    links = _near(keyed, pairs)
-    roots = components(links)
-
-    rooted = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    mixed = _stored(rooted.groupBy("band", "value", "root").count().groupBy("band", "value").agg(largest, F.count("*").alias("classes"))
-                    .where("classes > 1").drop("classes"), "mixed")
-    apart = rooted.join(mixed, ["band", "value"])
-    rest = _stored(_compared(apart, apart.where("root <> largest")).join(pairs, ["a", "b"], "left_anti"), "candidates")
-    more = _near(keyed, rest)
-    return roots if more.isEmpty() else components(links.union(more))
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    pairs = _stored(sorted_rows.mapInArrow(_neighbours, "a long, b long").distinct(), "candidates")
+    roots = components(_near(keyed, pairs))
+
+    rooted = texts.join(roots, "key", "left").select(
+        "key", F.coalesce("root", "key").alias("root"), "n", "short", F.posexplode("bands").alias("band", "value"))
+    apart = _stored(_apart(rooted), "apart")
+    cells = apart.join(_kmers(keyed, apart.select("key").distinct()), "key").groupBy("band", "value", "low", "high")
+    joined = components(_stored(cells.applyInArrow(_joining, "a long, b long"), "links"))
+    moved = roots.join(joined.toDF("root", "top"), "root", "left").select("key", F.coalesce("top", "root").alias("root"))
+    return moved.union(joined.join(roots, "key", "left_anti"))
 
 
 def components(links: DataFrame) -> DataFrame:

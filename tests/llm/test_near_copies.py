@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from fleetpulse.llm.near_copies import aligned_words, components, document_classes, keep_first_copies, near_copy_classes
+from fleetpulse.llm.near_copies import (aligned, components, document_classes, keep_first_copies, labelled, near_copy_classes,
+                                         text_key)
 
 
 def longest_common(a, b, band):
+    """The longest common subsequence in which the n-th of equal items meets the n-th, at most ``band`` apart."""
+    a, b = ([(w, x[:i].count(w)) for i, w in enumerate(x)] for x in (a, b))
     t = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a)):
         for j in range(len(b)):
@@ -20,9 +24,37 @@ def longest_common(a, b, band):
 def test_alignment():
     rng = random.Random(1)
     for _ in range(300):
-        a, b = ([rng.choice("abcd") for _ in range(rng.randrange(30))] for _ in range(2))
+        a, b = (np.array([rng.randrange(6) for _ in range(rng.randrange(1, 30))], np.uint32) for _ in range(2))
         band = rng.randrange(12)
-        assert aligned_words(a, b, band) == longest_common(a, b, band)
+        _, at_a, at_b = np.intersect1d(labelled(a), labelled(b), return_indices=True)
+        assert aligned(at_a, at_b, band) == longest_common(a.tolist(), b.tolist(), band)
+
+
+def test_classes_are_those_of_all_pairs(spark):
+    """Made-up copies edited so differently that many are near only to a few others, or to none."""
+    rng = random.Random(5)
+    rows = []
+    for group in range(12):
+        base = [f"g{group}w{i}" for i in range(rng.randrange(40, 250))]
+        for n in range(120 if group == 0 else 12):
+            text = list(base)
+            for _ in range(rng.randrange(1 + len(base) // 15)):
+                text[rng.randrange(len(text))] = f"edit{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(text)))
+    windows = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for _, t in rows]
+    least = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if least[i] != least[j] and len(windows[i] & windows[j]) >= 0.8 * len(windows[i] | windows[j]):
+                new, old = sorted((least[i], least[j]))
+                least = [new if x == old else x for x in least]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", text_key().alias("key")).join(near_copy_classes(docs), "key").collect()
+    of = {r.doc_id: r.class_id for r in found}
+    assert len(set(least)) > 30
+    assert all(least[i] == least[c] for i, c in of.items())
+    links = len(rows) - len(set(least))
+    assert len(rows) - len(set(of.values())) >= 0.98 * links
 
 
 def corpus():
