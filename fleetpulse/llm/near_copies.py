@@ -275,7 +275,7 @@ def _near(keyed: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _apart(rooted: DataFrame) -> DataFrame:
-    """The rows ``band, value, key, root, n, short`` of buckets with texts of several classes, in cells to be compared.
+    """The rows ``band, value, key, root, n`` of buckets with texts of several classes, in cells to be compared.
 
     A bucket is dealt into parts of about ``PART_KMERS`` k-mers, and each two parts meet in a cell.
     """
@@ -287,7 +287,7 @@ def _apart(rooted: DataFrame) -> DataFrame:
     dealt = rooted.drop("n").join(mixed, bucket).withColumn("part", F.pmod(F.hash("key"), F.col("parts")))
     return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                    "part", "largest", "key", "root", "short"))
+                    "part", "largest", "key", "root"))
 
 
 def near_copy_roots(docs: DataFrame) -> DataFrame:
@@ -305,9 +305,10 @@ def near_copy_roots(docs: DataFrame) -> DataFrame:
     roots = components(_near(keyed, pairs))
 
     rooted = texts.join(roots, "key", "left").select(
-        "key", F.coalesce("root", "key").alias("root"), "n", "short", F.posexplode("bands").alias("band", "value"))
+        "key", F.coalesce("root", "key").alias("root"), "n", F.posexplode("bands").alias("band", "value"))
     apart = _stored(_apart(rooted), "apart")
-    cells = apart.join(_kmers(keyed, apart.select("key").distinct()), "key").groupBy("band", "value", "low", "high")
+    compared = _kmers(keyed, apart.select("key").distinct()).join(texts.select("key", "short"), "key")
+    cells = apart.join(compared, "key").groupBy("band", "value", "low", "high")
     joined = components(_stored(cells.applyInArrow(_joining, "a long, b long"), "links"))
     moved = roots.join(joined.toDF("root", "top"), "root", "left").select("key", F.coalesce("top", "root").alias("root"))
     return moved.union(joined.join(roots, "key", "left_anti"))
