@@ -28,16 +28,20 @@ BAD_COORDINATE = "bad_coordinate"
 BAD_SPEED = "bad_speed"
 
 
-def read_archive_csv(spark: SparkSession, path: str, encoding: str = "GB18030") -> DataFrame:
-    """Reads archive CSV files with a header, every column as text, selected by name.
+def read_archive_csv(spark: SparkSession, path: str | list[str], encoding: str = "GB18030",
+                     header: list[str] | None = None) -> DataFrame:
+    """Reads archive CSV files with the same header, every column as text, selected by name.
 
     Column names are matched case-insensitively; a missing optional column
-    (station, driver) becomes null. GB18030 needs
-    ``spark.sql.legacy.javaCharsets=true`` on the session.
+    (station, driver) becomes null. Quoted texts may hold commas, line breaks and
+    doubled quotes. GB18030 needs ``spark.sql.legacy.javaCharsets=true`` on the session.
+    With the names of the ``header`` given, Spark needn't look for them first.
     """
-    raw = spark.read.option("header", True).option("encoding", encoding) \
-        .option("inferSchema", False).csv(path)
-    by_lower = {c.lower().strip(): c for c in raw.columns}
+    reader = spark.read.option("header", True).option("encoding", encoding).option("multiLine", True).option("escape", '"')
+    if header:
+        reader = reader.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))]))
+    raw = reader.csv(path)
+    by_lower = {name.lower().strip("\ufeff "): c for name, c in zip(header or raw.columns, raw.columns)}
     cols = []
     for name in RAW_COLUMNS:
         if name in by_lower:
