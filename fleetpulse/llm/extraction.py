@@ -9,13 +9,13 @@ whole, or leave the choice to its children at a price. So an element is never
 taken from a dropped one, and a short paragraph goes with its article.
 
 The pages have no labels. The trees are trained on pages composed for that from
-paragraphs of up to ``MAX_SAMPLE`` of the given pages: main text in containers
+paragraphs of up to ``MAX_SAMPLE`` of the given pages, none longer than ``MAX_SAMPLE_CHARS``: main text in containers
 of many kinds among menus, sidebars, notices, adverts, forms and comments,
 named as on the web or not at all.
 
 Defined results for odd rows: a null or empty page has an empty text; markup
 that is cut short or badly nested is read as browsers do, an open paragraph ends
-where the next block begins, and a skipped element without its end tag ends with
+where the next block begins, a tag without its ``>`` ends where the next one begins, and a skipped element without its end tag ends with
 its parent; repeated rows each get their text; an empty table
 gives an empty result.
 """
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.boosting import BoostedTrees, train
 
 MAX_SAMPLE = 200
+MAX_SAMPLE_CHARS = 200_000
 TRAINING_PAGES = 500
 PAGES_AT_ONCE = 256
 #: What leaving the choice to the children costs, in log odds.
@@ -55,7 +57,8 @@ MAIN_NAMES = "article main content post entry story body text blog news page pro
 OTHER_NAMES = """nav menu header footer sidebar aside ad ads advert banner cookie notice consent comment comments reply form
     login search share social related promo sponsored widget breadcrumb pagination tags newsletter subscribe popup modal toolbar copyright""".split()
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Whatever begins like markup matches, if only to the next "<" or the end, so that broken pages are read once as well.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*'|["'])*+)>?|<[!?][^>]*+>?""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -75,6 +78,8 @@ def read_page(html: str) -> tuple[Element, list[str]]:
     """The tree of block elements, and the page's text blocks in order."""
     root = Element("html", set(), 0)
     open_: list[tuple[str, Element | None]] = [("html", root)]
+    block_at = [0]  # where the block elements are in open_
+    count: Counter[str] = Counter()  # the open elements but the first, by tag
     blocks: list[str] = []
     parts: list[str] = []
     at, links, within = 0, 0, root
@@ -93,9 +98,12 @@ def read_page(html: str) -> tuple[Element, list[str]]:
         if any(e is not None for _, e in open_[k:]):
             end_block()
         links -= sum(t == "a" for t, _ in open_[k:])
+        count.subtract(t for t, _ in open_[k:])
         del open_[k:]
+        while block_at[-1] >= k:
+            block_at.pop()
         hidden = hidden if hidden < k else 0
-        within = next(e for _, e in reversed(open_) if e is not None)
+        within = open_[block_at[-1]][1]
 
     while at < len(html):
         m = _MARKUP.search(html, at)
@@ -112,13 +120,12 @@ def read_page(html: str) -> tuple[Element, list[str]]:
         if not tag:
             continue
         if m[1]:
-            k = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
-            if k:
-                close(k)
+            if count[tag] > 0:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag))
             continue
         if open_[-1][0] == "head" and tag not in IN_HEAD:
             close(len(open_) - 1)
-        in_svg = tag == "svg" or hidden and any(t == "svg" for t, _ in open_[hidden:])
+        in_svg = tag == "svg" or count["svg"] > 0
         if in_svg and m[3].endswith("/"):
             continue
         if tag in RAW and not in_svg:
@@ -126,7 +133,8 @@ def read_page(html: str) -> tuple[Element, list[str]]:
             at = end.end() if end else len(html)
             continue
         if hidden or tag in SKIPPED:
-            if hidden and open_[hidden][0] in ("button", "select"):  # the next item or cell ends the one around them
+            if hidden and open_[hidden][0] in ("button", "select") and any(count[t] > 0 for t, by in ENDED_BY.items() if tag in by):
+                # The next item or cell ends the one around them.
                 for i in range(len(open_) - 1, 0, -1):
                     if tag in ENDED_BY.get(open_[i][0], ()):
                         close(i)
@@ -137,6 +145,7 @@ def read_page(html: str) -> tuple[Element, list[str]]:
                 if tag not in VOID:
                     hidden = hidden or len(open_)
                     links += tag == "a"
+                    count[tag] += 1
                     open_.append((tag, None))
                 continue
         within.tags += 1
@@ -144,21 +153,20 @@ def read_page(html: str) -> tuple[Element, list[str]]:
             parts.append(" ")
             continue
         if tag in BLOCKS:
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i][0] == "p" or tag in ENDED_BY.get(open_[i][0], ()):
-                    close(i)
-                    break
-                if open_[i][1] is not None:
-                    break
+            i = block_at[-1]
+            if i and (open_[i][0] == "p" or tag in ENDED_BY.get(open_[i][0], ())):
+                close(i)
             end_block()
             names = {w for v in _NAMES.findall(m[3]) for w in re.findall("[a-z]+", v.lower())}
             new = Element(tag, names, within.depth + 1)
             within.children.append(new)
             within = new
+            block_at.append(len(open_))
             open_.append((tag, new))
         else:
             links += tag == "a"
             open_.append((tag, None))
+        count[tag] += 1
     end_block()
     return root, blocks
 
@@ -277,10 +285,16 @@ def main_texts(pages: list[str | None], trees: BoostedTrees) -> list[str]:
     return out
 
 
+def sample_pages(pages: DataFrame) -> list[str]:
+    """Up to ``MAX_SAMPLE`` pages, the same ones on every run. The ids are picked first, so that few pages travel."""
+    short = pages.where(F.length("html") <= MAX_SAMPLE_CHARS).where("page_id IS NOT NULL")
+    ids = [r.page_id for r in short.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(MAX_SAMPLE).collect()]
+    return [r.html for r in short.where(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min("html").alias("html")).collect()]
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for ``pages`` (``page_id, url, html``)."""
-    sample = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("page_id"), "page_id").limit(MAX_SAMPLE)
-    trees = pages.sparkSession.sparkContext.broadcast(fit([r.html for r in sample.collect()]))
+    trees = pages.sparkSession.sparkContext.broadcast(fit(sample_pages(pages)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

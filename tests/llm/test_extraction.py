@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from html import unescape
 
 import numpy as np
 import pytest
 
 from fleetpulse.llm.boosting import train
-from fleetpulse.llm.extraction import compose_page, extract_pages, fit, main_texts, page_texts, read_page
+from fleetpulse.llm.extraction import (MAX_SAMPLE_CHARS, compose_page, extract_pages, fit, main_texts, page_texts, read_page,
+                                       sample_pages)
 
 
 def article(html: str) -> str:
@@ -64,3 +66,20 @@ def test_boosted_trees():
     x = np.random.default_rng(0).normal(size=(4000, 4))
     y = ((x[:, 0] > 0.3) ^ (x[:, 2] > 0)).astype(float)
     assert ((train(x[:3000], y[:3000]).log_odds(x[3000:]) > 0) == y[3000:]).mean() > 0.95
+
+
+def test_broken_pages_are_read_once():
+    """Made-up pages of markup that never closes; reading each tag to the end again would take minutes."""
+    begun = time.process_time()
+    for html in ("<a " * 100_000, '<a "<a" ' * 50_000 + "<b", "<!" * 100_000, "<b>" * 20_000 + "</i>" * 20_000 + "<div></div>" * 20_000,
+                 "<button>" + "<b>" * 20_000):
+        assert read_page(html)[1] == []
+    assert time.process_time() - begun < 30
+    assert read_page("<p>one<b two</p><p>three")[1] == ["one", "three"]
+
+
+def test_the_sample_leaves_out_very_long_pages(spark):
+    rows = [(1, "<p>a</p>"), (1, "<p>b</p>"), (2, "<p>" + "x" * MAX_SAMPLE_CHARS), (3, None), (None, "<p>c</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    assert sample_pages(pages) == ["<p>a</p>"]
+    assert sample_pages(pages.limit(0)) == []
