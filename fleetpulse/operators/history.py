@@ -211,15 +211,30 @@ def playback_alerts(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig =
     return requests.join(alerts_for(cands, cfg), "at").select("request_id", *ALERT_COLUMNS)
 
 
-def playback_feature_collections(snaps: DataFrame, requests: DataFrame) -> DataFrame:
+def feature_collections(snaps: DataFrame) -> DataFrame:
+    """One GeoJSON collection per instant of ``snaps``, its features ordered by vehicle, and their count."""
+    fields = ["plate", "lng", "lat", "speed", "line", "color"]
+    vehicles = F.sort_array(F.collect_list(F.struct(*fields)))
+    features = F.transform(vehicles, lambda v: geojson_feature(*[v[c] for c in fields]))
+    return snaps.groupBy("at").agg(F.count("*").alias("count"), features.alias("features"))
+
+
+def with_collections(instants: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Adds ``count`` and ``features`` of its instant to every row (0 and empty without vehicles).
+
+    A collection holds the whole fleet, so it is built once per instant, however many rows ask for it. The rows
+    are hashed and the collections pass by them, which needs no sorting or copying of collections.
+    """
+    collections = feature_collections(snaps)
+    empty = F.array().cast(collections.schema["features"].dataType)
+    return instants.hint("shuffle_hash").join(collections, "at", "left").select(
+        *instants.columns, F.coalesce("count", F.lit(0).cast("long")).alias("count"), F.coalesce("features", empty).alias("features"))
+
+
+def playback_feature_collections(pings: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """One GeoJSON collection per valid request (empty for requests without vehicles)."""
-    feats = snaps.select("request_id", "plate", geojson_feature(
-        F.col("plate"), F.col("lng"), F.col("lat"), F.col("speed"), F.col("line"), F.col("color")).alias("f"))
-    grouped = feats.groupBy("request_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("plate", "f"))), lambda e: e["f"]).alias("features"))
-    joined = requests.select("request_id").join(grouped, "request_id", "left")
-    features = F.coalesce(F.col("features"), F.array().cast(grouped.schema["features"].dataType))
-    return joined.select("request_id", F.size(features).cast("long").alias("count"), features.alias("features"))
+    snaps = snapshots(candidates_for_requests(pings, requests, cfg))
+    return with_collections(requests, snaps).select("request_id", "count", "features")
 
 
 def day_answers(spark: SparkSession, pings: DataFrame, date: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
