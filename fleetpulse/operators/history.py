@@ -237,6 +237,17 @@ def playback_feature_collections(pings: DataFrame, requests: DataFrame, cfg: Mon
     return with_collections(requests, snaps).select("request_id", "count", "features")
 
 
+def playback_answers(candidates: DataFrame, requests: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every valid request with the collection, indicators and ``alerts`` of its instant, each made once per instant."""
+    columns = ["time", "alert_type", "plate", "speed", "line"]
+    alerts = alerts_for(candidates, cfg).groupBy("at").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("position", *columns))), lambda e: e.dropFields("position")).alias("alerts"))
+    none = F.array().cast(alerts.schema["alerts"].dataType)
+    told = indicators_for(candidates, requests.select("at").distinct(), cfg).join(alerts, "at", "left") \
+        .withColumn("alerts", F.coalesce("alerts", none))
+    return requests.hint("shuffle_hash").join(with_collections(told, snapshots(candidates)), "at")
+
+
 def day_answers(spark: SparkSession, pings: DataFrame, date: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """Every minute of one date answered at once: its indicators with its ``alerts``, and its fleet map.
 

@@ -11,7 +11,7 @@ from fleetpulse.plans import batch as B
 from tests.helpers import pings
 
 
-@pytest.mark.parametrize("job", [B.playback_feature_collections])
+@pytest.mark.parametrize("job", [B.playback_feature_collections, B.legacy_playback_query])
 def test_fleet_maps_are_not_shuffled_per_request(spark, tiny_dir, job):
     plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(at" in plan
@@ -26,3 +26,7 @@ def test_requests_for_one_minute_share_its_answer(spark):
     maps = {r["request_id"]: r for r in hi.playback_feature_collections(seen, requests).collect()}
     assert [(i, maps[i]["count"], [f["properties"]["plate"] for f in maps[i]["features"]]) for i in sorted(maps)] == [
         (1, 2, ["a", "b"]), (2, 2, ["a", "b"]), (3, 0, [])]
+    answers = {r["request_id"]: r for r in hi.playback_answers(hi.candidates_for_requests(seen, requests), requests).collect()}
+    assert {i: a["features"] for i, a in answers.items()} == {i: m["features"] for i, m in maps.items()}
+    assert [(answers[i]["online_count"], len(answers[i]["alerts"])) for i in (1, 2, 3)] == [(2, len(answers[1]["alerts"]))] * 2 + [(0, 0)]
+    assert answers[1]["alerts"]
