@@ -8,7 +8,7 @@ from fleetpulse.streaming import jobs
 from tests.helpers import messages, ping_json
 
 
-@pytest.mark.parametrize("product", [jobs.ingest_batch])
+@pytest.mark.parametrize("product", [jobs.ingest_batch, lambda root: jobs.monitor_batch(root, jobs.DEFAULT_CONFIG)])
 def test_payloads_of_accepted_pings_are_not_held(spark, tmp_path, monkeypatch, product):
     # Made up for the test: pings with a long field that nothing reads, and one message that is cut short.
     good = [ping_json(chehao=str(i), gpsTime="2026-09-07 08:00:00", lat=37.6, lng=116.8, speed=70, line="7", note=f"{i}" * 9000)
