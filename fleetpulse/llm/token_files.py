@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import zlib
 from array import array
@@ -37,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.batches import Remembered, slices, spread, texts_of, words_of
+from fleetpulse.llm.batches import SPACES, Remembered, slices, spread, texts_of
 from fleetpulse.sinks.tables import fresh_dir
 
 END_ID = 1
@@ -47,8 +48,18 @@ SEGMENT_TOKENS = 1 << 20
 #: Texts of about so many bytes are encoded at a time.
 STEP_BYTES = 4 << 20
 MAX_KNOWN_WORDS = 200_000
-#: Latin letters and at most one mark after them: the tokenizer lowers the letters and splits off the mark.
-SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)").fullmatch
+#: Latin letters, which the tokenizer keeps together and lowers one by one.
+LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+ONLY_LETTERS = re.compile(f"[{LETTERS.lower()}]+").fullmatch
+
+
+def _bytes_in(characters: str) -> np.ndarray:
+    """Whether each byte is one of some ASCII characters."""
+    return np.isin(np.arange(256), list(characters.encode("ascii")))
+
+
+IS_SPACE = _bytes_in(" " + SPACES)
+IS_LETTER = _bytes_in(string.ascii_letters)
 
 _HEADER = struct.Struct("<4sIQ")
 _BLOCK_HEADER = struct.Struct("<IHB")
@@ -101,9 +112,9 @@ def unpack_ids(segment: bytes, blocks: range | None = None) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each distinct word
-    is encoded once, whatever its case and the mark after it. The last
-    ``MAX_KNOWN_WORDS`` to twice as many words are remembered.
+    Such a tokenizer gives a text the ids of its words in turn. It also parts letters from
+    the marks after them, so texts are cut there as well, and each distinct part is encoded
+    once, whatever its case. The last ``MAX_KNOWN_WORDS`` to twice as many are remembered.
     """
 
     def __init__(self, definition: str):
@@ -113,25 +124,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges = self.tokenizer.model
         self.known = Remembered(MAX_KNOWN_WORDS)
+        # An apostrophe can begin an ending such as 's, and added tokens are found before texts are parted.
+        whole = "'" + "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.is_mark = _bytes_in("".join(set(string.punctuation) - set(whole)))
+        # Letters as the vocabulary spells them, which is by byte.
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS.lower()}
 
     def _new_ids(self, words: list[str]) -> Iterator[bytes]:
-        # Lower-case ASCII letters are one piece as they stand, so they go straight to the vocabulary's merges.
-        others = [w for w in words if not (w.isascii() and w.isalpha() and w.islower())]
+        # Lower-case letters are one piece as they stand, so they go straight to the vocabulary's merges.
+        letters = [ONLY_LETTERS(w) is not None for w in words]
+        others = [w for w, plain in zip(words, letters) if not plain]
         encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for w in words:
-            letters = w.isascii() and w.isalpha() and w.islower()
-            yield array("I", [t.id for t in self.merges.tokenize(w)] if letters else next(encoded).ids).tobytes()
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        parts = [(m[1].lower(), m[2]) if (m := SIMPLE_WORD(w)) else (w, "") for w in words]
-        letters = self.known.look_up([p[0] for p in parts], self._new_ids)
-        marks = {m: b"".join(self._new_ids([m])) for m in {p[1] for p in parts}}
-        return [ids + marks[mark] for ids, (_, mark) in zip(letters, parts)]
+        merge, spelling = self.merges.tokenize, self.spelling
+        for w, plain in zip(words, letters):
+            yield array("I", [t.id for t in merge(w.translate(spelling))] if plain else next(encoded).ids).tobytes()
+
+    def _parts_of(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
+        """The distinct parts of a batch, the index of every part in text order, and where each text's parts start."""
+        text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        solid = ~IS_SPACE[data]
+        first = solid.copy()
+        first[1:] &= ~solid[:-1]
+        inner = text_starts[text_starts < len(data)]
+        first[inner] = solid[inner]
+        marks = np.flatnonzero(self.is_mark[data])
+        lead, last = data[np.maximum(marks - 2, 0)], data[marks - 1]
+        # The byte C3 leads the accented letters, and the signs × and ÷.
+        first[marks[IS_LETTER[last] | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)]] = True
+        # White space gives no ids, so the parts are laid side by side without it.
+        cuts = np.append(np.flatnonzero(first[solid]), np.count_nonzero(solid))
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data[solid]))
+        coded = parts.dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(np.flatnonzero(first), text_starts)
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``END_ID``, and the number of ids per text."""
-        names, index, starts = words_of(texts)
-        coded = self._ids_of_words(names)
+        names, index, starts = self._parts_of(texts)
+        names = pc.if_else(pc.match_substring_regex(names, f"^[{LETTERS}]+$"), pc.utf8_lower(names), names)
+        coded = self.known.look_up(names.to_numpy(zero_copy_only=False).tolist(), self._new_ids)
         ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
         ids, word_ends = spread(np.frombuffer(b"".join(coded), "<u4"), ends, index)
         text_ends = np.concatenate([[0], word_ends])[starts]

@@ -49,6 +49,25 @@ def test_ids_of_words_are_the_ids_of_the_text(encoder, texts):
     assert ids.tolist() == [i for w in want for i in w]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_the_marks_after_it():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    encoder.encode(pa.array(["Größe größe, größe) GRÖSSE", "größe% größe..."], pa.large_string()))
+    assert set(encoder.known.recent) == {"größe", "grösse", ",", ")", "%", "..."}
+
+
+# Odd texts made up for the test: signs beside letters, marks that combine, endings, and added tokens in either case.
+@pytest.mark.parametrize("text", [
+    "a×. é÷. é. ª. µ! ǆ. 中. …. x.y,z", "H\u0331. h\u0331. e\u0301. E\u0301, =\u0338", "don't. it's, 's. x'S! rock'n.'s",
+    "x<|endoftext|>. <|ENDOFTEXT|>. a<|startoftext|>b|>", " \u00a0.\u2003a.\u0085b. ", ".", "é", "\n"])
+def test_ids_of_texts_that_are_cut_at_marks(encoder, text):
+    for texts in [text], ["", text, "", ". x", text, ""]:
+        ids, lengths = encoder.encode(pa.array(texts, pa.large_string()))
+        want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        assert lengths.tolist() == [len(w) for w in want]
+        assert ids.tolist() == [i for w in want for i in w]
+
+
 def test_files_of_a_corpus(spark, small_dir, encoder):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     rows = sorted(document_token_files(spark, small_dir).collect())
